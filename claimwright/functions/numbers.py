@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 CELLS_PER_LOG_UNIT = 256
 
 
+def round_half_up(value: Column, decimals: int) -> Column:
+    """The result of `round`, for use on every row of a large table.
+
+    `round` takes each double through its decimal text. Here only values next to a half, and very
+    large ones, go that way.
+    """
+    scaled = value * 10.0**decimals
+    is_clear = F.abs(scaled - F.rint(scaled)) + F.abs(scaled) * 1e-12 < 0.499
+    return F.when(is_clear, F.rint(scaled) / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+
+
 def percent(part: Column, whole: Column, decimals: int) -> Column:
     """`part` as a percent of `whole`, with halves away from zero; null if `whole` is 0."""
     return F.round(F.try_divide(part * 100.0, whole), decimals)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def named(**columns: Column) -> list[Column]:
@@ -24,10 +27,10 @@ def stacked(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames."""
+def side_by_side(*summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns of several frames that have one row, or one row per group, in one frame."""
     rows = union_all(summaries)
-    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+    return rows.groupBy(*by).agg(*(F.max(c).alias(c) for c in rows.columns if c not in by))
 
 
 def aggregate_rows(frame: DataFrame, rows: Iterable[list[Column]]) -> DataFrame:
@@ -38,3 +41,10 @@ def aggregate_rows(frame: DataFrame, rows: Iterable[list[Column]]) -> DataFrame:
 def with_copies(frame: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
     """The distinct rows of some columns, each with the number of rows that it stands for."""
     return frame.groupBy(*columns).agg(F.count("*").alias(name))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: str) -> DataFrame:
+    """A few Python rows as a table of known size, which Spark reads without a Python worker."""
+    schema = StructType.fromDDL(layout)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

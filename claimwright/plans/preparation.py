@@ -40,6 +40,11 @@ def _base(spark: SparkSession, data_dir: str, noise: float = labels.LABEL_NOISE)
     return features.claim_base(labelled, providers, diagnoses, costs)
 
 
+def feature_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of all raw claims, those with gaps included."""
+    return materialize(features.model_features(materialize(_base(spark, data_dir))))
+
+
 def store_labels(workspace: Workspace, claims: DataFrame, costs: DataFrame) -> DataFrame:
     """Label cleaned claims, overwrite the labelled table, and log its class sizes."""
     stored = workspace.save_table(LABELLED_TABLE, labels.labelled_claims(claims, costs))
@@ -49,9 +54,8 @@ def store_labels(workspace: Workspace, claims: DataFrame, costs: DataFrame) -> D
     return stored
 
 
-def store_features(workspace: Workspace, base: DataFrame) -> DataFrame:
+def store_features(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     """Overwrite the feature table with the complete rows, and report those that are left out."""
-    candidates = materialize(features.model_features(base))
     report = partial(
         workspace.reports,
         "features",
@@ -102,8 +106,7 @@ def claim_features(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Write the model's input: twelve features and the label of every claim that has them all."""
-    workspace = workspace or Workspace(spark)
-    return store_features(workspace, claim_base(spark, data_dir, workspace))
+    return store_features(workspace or Workspace(spark), feature_candidates(spark, data_dir))
 
 
 def provider_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Str
 LOAD_TIME = "ingestion_time"
 LABEL = "denial_flag"
 
+PRECHECK_TABLE = "precheck_claims"
+MODEL_TABLE = "model_trees"
+REASON_TABLE = "reason_catalog"
+DEPLOYED_RUN = "production"
+
 # The label has two polarities. Rule labels and models use 0 for a denial ...
 DENIED = 0
 APPROVED = 1

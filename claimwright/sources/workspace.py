@@ -54,9 +54,13 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """A table that an earlier job finished writing, even if the catalog has forgotten it."""
-        if not self.has_table(name):
-            raise MissingInputError(f"{self.root} has no finished table {name}")
-        return self.spark.read.format(self.file_format).load(self.path("tables", name))
+        return self.folder(f"tables/{name}")
+
+    def folder(self, name: str) -> DataFrame:
+        """A folder that an earlier job finished writing. A broken-off write counts as missing."""
+        if not filesystem.is_committed(self.spark, self.path(name)):
+            raise MissingInputError(f"{name} has not been written to {self.root}")
+        return self.spark.read.load(self.path(name), self.file_format)
 
     def save_table(
         self, name: str, frame: DataFrame, schema_mode: SchemaMode = "replace"
