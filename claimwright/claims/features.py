@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.labels import billing_ratio
-from claimwright.functions.numbers import money_mean
+from claimwright.functions.numbers import money_mean, round_half_up
 from claimwright.functions.rules import first_match
 from claimwright.operators.checks import check_no_nulls
 from claimwright.operators.cleaning import flag_sentinel
@@ -93,11 +93,11 @@ def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
     records = base.groupBy("provider_id").agg(
         *named(
             provider_claim_count=F.count("claim_id").cast("int"),
-            provider_denial_rate=F.round(denials / F.count("*"), 4),
-            provider_avg_billed=F.round(money_mean(F.col("billed_amount")), 4),
+            provider_denial_rate=round_half_up(denials / F.count("*"), 4),
+            provider_avg_billed=round_half_up(money_mean(F.col("billed_amount")), 4),
         )
     )
-    risk = F.round(F.col("provider_claim_count") * F.col("provider_denial_rate"), 4)
+    risk = round_half_up(F.col("provider_claim_count") * F.col("provider_denial_rate"), 4)
     return measured(records.withColumn("provider_risk_score", risk))
 
 

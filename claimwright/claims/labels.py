@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import keyed_uniform, percent
+from claimwright.functions.numbers import keyed_uniform, percent, round_half_up
 from claimwright.functions.rules import first_match
 from claimwright.operators.joins import enrich
 from claimwright.operators.shaping import with_copies
@@ -39,7 +39,7 @@ LABELLED_COLUMNS = (
 def billing_ratio() -> Column:
     """The bill over its benchmark, to 4 decimals; null unless the benchmark is positive."""
     expected = F.col("expected_cost")
-    return F.when(expected > 0, F.round(F.try_divide("billed_amount", expected), 4))
+    return F.when(expected > 0, round_half_up(F.try_divide("billed_amount", expected), 4))
 
 
 def risk_tier(score: Column, tiers: Mapping[str, int] = RISK_TIERS) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import money_mean, money_sum, percent, sum_or_zero
+from claimwright.functions.numbers import money_mean, money_sum, percent, round_half_up, sum_or_zero
 from claimwright.functions.parsing import iso_date, iso_month
 from claimwright.functions.rules import first_match
 from claimwright.operators.execution import measured
@@ -86,7 +86,7 @@ def _mean_billed() -> Column:
 def _summarise(matched: DataFrame, by: Sequence[str], **further: Column) -> DataFrame:
     """Roll `_matched_totals` up into claim counts, mean bills and any further measures."""
     return matched.groupBy(*by).agg(
-        *named(total_claims=_total(F.col("claims")), avg_billed=F.round(_mean_billed(), 2)),
+        *named(total_claims=_total(F.col("claims")), avg_billed=round_half_up(_mean_billed(), 2)),
         *named(**further),
     )
 
@@ -111,8 +111,8 @@ def kpi_summary(claims: DataFrame) -> DataFrame:
             total_claims=rows,
             unique_patients=F.count_distinct("patient_id"),
             unique_providers=F.count_distinct("provider_id"),
-            total_billed=F.round(money_sum(_billed())),
-            avg_billed_per_claim=F.round(money_mean(_billed())),
+            total_billed=round_half_up(money_sum(_billed())),
+            avg_billed_per_claim=round_half_up(money_mean(_billed())),
             missing_billed_count=null_count("billed_amount"),
             missing_billed_pct=percent(null_count("billed_amount"), rows, 1),
             data_completeness_pct=percent(F.count(_billed()), rows, 1),
@@ -123,7 +123,7 @@ def kpi_summary(claims: DataFrame) -> DataFrame:
 def claims_per_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
     matched = _matched_totals(claims, providers, "provider_id", PROVIDER_DETAILS)
     by = ["provider_id", *PROVIDER_DETAILS]
-    return _summarise(matched, by, total_billed=F.round(_total_billed(), 2))
+    return _summarise(matched, by, total_billed=round_half_up(_total_billed(), 2))
 
 
 def claims_per_diagnosis(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def claims_by_specialty(claims: DataFrame, providers: DataFrame) -> DataFrame:
     return _summarise(
         _matched_totals(claims, providers, "provider_id", ["specialty"]),
         ["specialty"],
-        total_billed=F.round(_total_billed(), 2),
+        total_billed=round_half_up(_total_billed(), 2),
         missing_amount_count=_total(F.col("rows") - F.col("amounts")),
     )
 
@@ -148,8 +148,8 @@ def claims_by_region(claims: DataFrame, costs: DataFrame) -> DataFrame:
     return _summarise(
         _matched_totals(claims, costs, "procedure_code", ["region", "expected_cost"]),
         ["region"],
-        avg_expected=F.round(mean_expected, 2),
-        total_billed=F.round(_total_billed(), 2),
+        avg_expected=round_half_up(mean_expected, 2),
+        total_billed=round_half_up(_total_billed(), 2),
         gap_pct=percent(_mean_billed() - mean_expected, mean_expected, 1),
     )
 
@@ -174,7 +174,7 @@ def monthly_trend(claims: DataFrame) -> DataFrame:
             *named(
                 total_claims=F.count("claim_id"),
                 missing_amount_count=null_count("billed_amount"),
-                total_billed=F.round(money_sum(_billed())),
+                total_billed=round_half_up(money_sum(_billed())),
             )
         )
         .where(F.col("claim_month").isNotNull())
@@ -228,7 +228,7 @@ def overpricing_by_specialty(claims: DataFrame, costs: DataFrame, providers: Dat
         .agg(
             *named(
                 total_claims=total_claims,
-                avg_billing_ratio=F.round(mean_ratio, 2),
+                avg_billing_ratio=round_half_up(mean_ratio, 2),
                 overpriced_count=overpriced,
                 overpriced_pct=percent(overpriced, total_claims, 1),
             )
@@ -285,7 +285,7 @@ def _checked_against(claims: DataFrame, prices: DataFrame, factor: float) -> Dat
     bills = claims.select("claim_id", "procedure_code", "billed_amount")
     priced = enrich(bills, prices.where(F.col("expected_cost") > 0), "procedure_code", how="inner")
     flag = F.when(_is_overpriced(factor), "OVERPRICED").otherwise("NORMAL")
-    return priced.withColumns({"billing_ratio": F.round(_ratio(), 2), "pricing_flag": flag})
+    return priced.withColumns({"billing_ratio": round_half_up(_ratio(), 2), "pricing_flag": flag})
 
 
 def price_check(claims: DataFrame, costs: DataFrame, factor: float = OVERPRICING_FACTOR) -> DataFrame:
@@ -309,9 +309,9 @@ def top_providers(claims: DataFrame, by_volume: int = 20, by_amount: int = 15) -
         .agg(
             *named(
                 total_claims=F.count("*"),
-                avg_billed=F.round(money_mean(_billed()), 2),
-                min_billed=F.round(F.min(_billed()), 2),
-                max_billed=F.round(F.max(_billed()), 2),
+                avg_billed=round_half_up(money_mean(_billed()), 2),
+                min_billed=round_half_up(F.min(_billed()), 2),
+                max_billed=round_half_up(F.max(_billed()), 2),
             )
         )
     )
@@ -348,7 +348,7 @@ def high_cost_claims(raw: ClaimTables, share: float = 0.9, exact: bool = True) -
             "procedure_code",
             "billed_amount",
             "expected_cost",
-            F.round(_ratio(), 2).alias("billing_ratio"),
+            round_half_up(_ratio(), 2).alias("billing_ratio"),
             "claim_date",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from claimwright.functions.numbers import money_mean, money_sum, percent
+from claimwright.functions.numbers import money_mean, money_sum, percent, round_half_up
 from claimwright.functions.parsing import iso_date
 from claimwright.functions.rules import Rule, first_match, first_rule, total_points
 from claimwright.operators import cleaning
@@ -165,7 +165,7 @@ def decision_report(prepared: DataFrame, raw: ClaimTables) -> DataFrame:
                 row_count=F.sum(rows),
                 missing_diagnosis=F.sum(rows * F.col("is_diagnosis_missing")),
                 missing_procedure=F.sum(rows * F.col("is_procedure_missing")),
-                avg_billed=F.round(money_sum(rows * F.col("billed_amount")) / F.sum(rows), 2),
+                avg_billed=round_half_up(money_sum(rows * F.col("billed_amount")) / F.sum(rows), 2),
             )
         )
     )
@@ -188,6 +188,6 @@ def layer_report(claims: DataFrame, denied_value: int = RECORDED_DENIED) -> Data
             unique_procedures=distinct_with_null("procedure_code"),
             unknown_diagnoses=F.count_if(F.col("diagnosis_code") == UNKNOWN_CODE),
             unknown_procedures=F.count_if(F.col("procedure_code") == UNKNOWN_CODE),
-            avg_billed=F.round(money_mean(F.col("billed_amount")), 2),
+            avg_billed=round_half_up(money_mean(F.col("billed_amount")), 2),
         )
     )

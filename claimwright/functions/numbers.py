@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 CELLS_PER_LOG_UNIT = 256
 
 
-def round_half_up(value: Column, decimals: int) -> Column:
-    """The result of `round`, for use on every row of a large table.
+def round_half_up(value: Column, decimals: int = 0) -> Column:
+    """Round halves away from zero, as decimal arithmetic would.
 
-    `round` takes each double through its decimal text. Here only values next to a half, and very
-    large ones, go that way.
+    A quotient of two amounts can be exactly half way in decimal while its double falls a last
+    digit short, and `round` would then go down. A nudge of a few last digits settles that. It also
+    avoids `round`'s detour through decimal text, which only huge values still take.
     """
-    scaled = value * 10.0**decimals
-    is_clear = F.abs(scaled - F.rint(scaled)) + F.abs(scaled) * 1e-12 < 0.499
-    return F.when(is_clear, F.rint(scaled) / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+    scale = 10.0**decimals
+    nudged = F.rint(value * (scale * (1 + 2e-15))) / scale + 0.0
+    return F.when(F.abs(value) < 1e12 / scale, nudged).otherwise(F.round(value, decimals))
 
 
 def percent(part: Column, whole: Column, decimals: int) -> Column:
     """`part` as a percent of `whole`, with halves away from zero; null if `whole` is 0."""
-    return F.round(F.try_divide(part * 100.0, whole), decimals)
+    return round_half_up(F.try_divide(part * 100.0, whole), decimals)
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:

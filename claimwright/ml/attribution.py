@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.numbers import round_half_up
 from claimwright.ml.trees import FEATURE_INDEX, BoostedModel, Tree, over_features
 from claimwright.operators.ranking import top_k
 from claimwright.operators.shaping import aggregate_rows, named
@@ -92,7 +93,7 @@ def global_importance(attributed: DataFrame) -> DataFrame:
     means = aggregate_rows(
         attributed,
         (
-            named(feature=F.lit(name), mean_abs_attribution=F.round(F.avg(F.abs(F.col("attributions")[i])), 6))
+            named(feature=F.lit(name), mean_abs_attribution=round_half_up(F.avg(F.abs(F.col("attributions")[i])), 6))
             for i, name in enumerate(FEATURES)
         ),
     )

@@ -3,96 +3,64 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.ml.examples import SEED, ClassSizes
-from claimwright.operators.execution import concurrently
-from claimwright.operators.shaping import small_table
-from claimwright.schemas import APPROVED, DENIED, FEATURES, LABEL
+from claimwright.ml.scoring import importance_table, with_prediction
+from claimwright.operators.execution import spread
+from claimwright.schemas import DENIED, FEATURES, LABEL
 
 # The greatest depth that Spark ML allows.
 DEEPEST = 30
-# A forest is fitted in groves of this many trees, which larger forests can share.
-GROVE_TREES = 100
 SPLIT_FEATURES = {"sqrt": math.sqrt, "log2": math.log2}
+CLASSIFIER_COLUMNS = {
+    "labelCol": LABEL,
+    "weightCol": "_weight",
+    "probabilityCol": "_probability",
+    "rawPredictionCol": "_raw_prediction",
+    "predictionCol": "_prediction",
+}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """A `max_depth` of None lets the trees grow as deep as they can."""
+
     trees: int = 200
     max_depth: int | None = 8
     min_leaf: int = 4
     split_features: str = "sqrt"
 
-    def groves(self) -> list[Grove]:
-        tried = math.ceil(SPLIT_FEATURES[self.split_features](len(FEATURES)))
-        return [
-            Grove(first, min(GROVE_TREES, self.trees - first), self.max_depth or DEEPEST, self.min_leaf, tried)
-            for first in range(0, self.trees, GROVE_TREES)
-        ]
-
-
-@dataclass(frozen=True)
-class Grove:
-    """A run of a forest's trees. Forests that differ only in size start with the same groves."""
+    @property
+    def depth_limit(self) -> int:
+        return self.max_depth or DEEPEST
 
-    first_tree: int
-    trees: int
-    max_depth: int
-    min_leaf: int
-    features_tried: int
-
-
-def flag_from(denial_probability: Column) -> Column:
-    return F.when(denial_probability >= 0.5, DENIED).otherwise(APPROVED)
+    @property
+    def features_tried(self) -> int:
+        return math.ceil(SPLIT_FEATURES[self.split_features](len(FEATURES)))
 
 
 @dataclass(frozen=True)
 class MllibModel:
-    """Feature preparation followed by one classifier, or by several whose votes are averaged."""
+    """A classifier together with the stages that prepare its features."""
 
     stages: PipelineModel
 
-    def _voters(self) -> tuple[list, np.ndarray]:
-        voters = [stage for stage in self.stages.stages if stage.hasParam("probabilityCol")]
-        votes = np.array([getattr(voter, "getNumTrees", 1) for voter in voters])
-        return voters, votes / votes.sum()
-
-    def denial_probability(self) -> Column:
-        """The probability, in terms of the columns that `stages.transform` adds."""
-        return F.least(
-            F.lit(1.0),
-            sum(
-                vector_to_array(F.col(voter.getProbabilityCol()))[DENIED] * float(share)
-                for voter, share in zip(*self._voters())
-            ),
-        )
-
     def score(self, claims: DataFrame) -> DataFrame:
-        probability = self.denial_probability().alias("denial_probability")
-        scored = self.stages.transform(claims).select(*claims.columns, probability)
-        return scored.withColumn("predicted_flag", flag_from(F.col("denial_probability")))
-
-    def first_voters(self, count: int) -> MllibModel:
-        """The smaller forest made of the first groves."""
-        surplus = self._voters()[0][count:]
-        return MllibModel(PipelineModel([s for s in self.stages.stages if s not in surplus]))
+        scored = self.stages.transform(claims).select(*claims.columns, "_probability")
+        probability = vector_to_array(F.col("_probability"))[DENIED]
+        return with_prediction(scored, probability).drop("_probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """A forest's mean decrease in impurity per feature."""
-        groves, shares = self._voters()
-        means = shares @ np.array([grove.featureImportances.toArray() for grove in groves])
-        return small_table(spark, zip(FEATURES, means), "feature string, importance double")
+        return importance_table(spark, self.stages.stages[-1].featureImportances.toArray())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.stages.save(folder)
@@ -102,19 +70,10 @@ class MllibModel:
         return cls(PipelineModel.load(folder))
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="_vector")
-
-
-def _columns(features: str, probability: str) -> dict[str, str]:
-    return {
-        "featuresCol": features,
-        "labelCol": LABEL,
-        "weightCol": "_weight",
-        "probabilityCol": probability,
-        "rawPredictionCol": "",
-        "predictionCol": f"{probability}_flag",
-    }
+def _fit_balanced(train: DataFrame, sizes: ClassSizes, *stages: Estimator) -> MllibModel:
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_vector")
+    weighted = train.withColumn("_weight", sizes.weight_column())
+    return MllibModel(Pipeline(stages=[assembler, *stages]).fit(weighted))
 
 
 def fit_logistic(train: DataFrame, c: float = 1.0, max_iterations: int = 1000) -> MllibModel:
@@ -125,35 +84,29 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iterations: int = 1000) -
     """
     sizes = ClassSizes.of(train).require_both()
     rows = sum(sizes)
+    scaler = StandardScaler(inputCol="_vector", outputCol="_scaled", withMean=True)
     regression = LogisticRegression(
+        featuresCol="_scaled",
         regParam=(rows - 1) / rows / (c * rows),
         standardization=False,
         maxIter=max_iterations,
-        tol=1e-12,
-        **_columns("_scaled", "_probability"),
+        tol=1e-7,
+        **CLASSIFIER_COLUMNS,
     )
-    scaler = StandardScaler(inputCol="_vector", outputCol="_scaled", withMean=True)
-    stages = Pipeline(stages=[_assembler(), scaler, regression])
-    return MllibModel(stages.fit(train.withColumn("_weight", sizes.weight_column())))
-
-
-def fit_forest(
-    train: DataFrame, settings: ForestSettings = ForestSettings(), parallelism: int = 4
-) -> MllibModel:
-    """Fit a class-balanced random forest, up to `parallelism` groves at a time."""
-    assembler = _assembler()
-    weight = ClassSizes.of(train).require_both().weight_column()
-    rows = assembler.transform(train).select("_vector", LABEL, weight.alias("_weight"))
-    fits = (partial(_fit_grove, rows, grove) for grove in settings.groves())
-    return MllibModel(PipelineModel([assembler, *concurrently(train.sparkSession, fits, parallelism)]))
-
-
-def _fit_grove(rows: DataFrame, grove: Grove):
-    return RandomForestClassifier(
-        numTrees=grove.trees,
-        maxDepth=grove.max_depth,
-        minInstancesPerNode=grove.min_leaf,
-        featureSubsetStrategy=str(grove.features_tried),
-        seed=SEED + 1_000_003 * grove.first_tree,
-        **_columns("_vector", f"_probability_{grove.first_tree}"),
-    ).fit(rows)
+    return _fit_balanced(train, sizes, scaler, regression)
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> MllibModel:
+    """Fit a random forest in which both classes weigh the same."""
+    forest = RandomForestClassifier(
+        featuresCol="_vector",
+        numTrees=settings.trees,
+        maxDepth=settings.depth_limit,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=settings.split_features,
+        seed=SEED,
+        **CLASSIFIER_COLUMNS,
+    )
+    # Bootstrap samples follow the row order, which therefore has to survive a retry.
+    rows = spread(train, "claim_id").sortWithinPartitions("claim_id")
+    return _fit_balanced(rows, ClassSizes.of(train).require_both(), forest)

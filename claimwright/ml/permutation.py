@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import keyed_uniform
+from claimwright.functions.numbers import keyed_uniform, round_half_up
 from claimwright.ml.examples import SEED
 from claimwright.ml.scoring import Classifier
 from claimwright.ml.trees import BoostedModel, over_features
@@ -50,7 +50,7 @@ def model_attributions(
     credits = [F.col("sums")[index] for index in range(len(FEATURES))]
     approval = F.col("sums")[len(FEATURES)]
     # Rounding hides the last digits, which depend on the order of summation.
-    *means, base = estimates.agg(*(F.round(F.avg(c), 10) for c in [*credits, approval])).first()
+    *means, base = estimates.agg(*(round_half_up(F.avg(c), 10) for c in [*credits, approval])).first()
     return estimates.select(
         "claim_id",
         F.array(*(c - F.lit(mean) for c, mean in zip(credits, means))).alias("attributions"),

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from claimwright.errors import MissingInputError
+from claimwright.ml.groves import GroveModel
 from claimwright.ml.mllib import MllibModel
 from claimwright.ml.scoring import Classifier
 from claimwright.ml.trees import BoostedModel
@@ -20,7 +21,7 @@ from claimwright.sources.workspace import Workspace
 RECORD_LAYOUT = (
     "run_id string, model_type string, parameters map<string, string>, metrics map<string, double>"
 )
-MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, MllibModel)}
+MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, GroveModel, MllibModel)}
 
 
 def save_run(

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.errors import DataQualityError
 from claimwright.functions.rules import first_match
 from claimwright.operators.checks import require_columns
-from claimwright.schemas import DENIED, FEATURES
+from claimwright.operators.shaping import small_table
+from claimwright.schemas import APPROVED, DENIED, FEATURES
 
 DENIED_STATUS = "DENIED"
 APPROVED_STATUS = "APPROVED"
@@ -28,6 +33,39 @@ class Classifier(Protocol):
         """Store all that scoring needs."""
 
 
+def over_features(compute: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:
+    """A column computed from Arrow batches of the features.
+
+    `compute` gets a matrix with one row per feature and one column per claim. It returns one
+    number per claim, or a matrix like its input, whose columns become arrays.
+    """
+
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        for name, column in zip(FEATURES, columns):
+            if column.null_count:
+                raise DataQualityError(f"A claim cannot be scored without its {name}")
+        result = compute(np.array([column.to_numpy() for column in columns], dtype=np.float64))
+        if result.ndim == 1:
+            return pa.array(result)
+        offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, result.T.ravel())
+
+    return F.arrow_udf(evaluate, returns)(*FEATURES)
+
+
+def with_prediction(claims: DataFrame, denial_probability: Column) -> DataFrame:
+    """Add a probability, and the flag that predicts a denial from one half."""
+    flag = F.when(F.col("denial_probability") >= 0.5, DENIED).otherwise(APPROVED)
+    scored = claims.withColumn("denial_probability", denial_probability)
+    return scored.withColumn("predicted_flag", flag)
+
+
+def importance_table(spark: SparkSession, gains: np.ndarray) -> DataFrame:
+    """Each feature's share of the gains, which are given in feature order."""
+    shares = gains / (gains.sum() or 1)
+    return small_table(spark, zip(FEATURES, shares), "feature string, importance double")
+
+
 def score_claims(model: Classifier, claims: DataFrame) -> DataFrame:
     """Add the model's denial probability, its decision and a risk level. Works on streams."""
     require_columns(claims, FEATURES, "the claims to score")

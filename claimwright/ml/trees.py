@@ -6,17 +6,17 @@ to its margin, the log-odds of approval.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwright.errors import DataQualityError, MissingInputError
+from claimwright.ml.scoring import over_features
 from claimwright.operators.shaping import named, small_table
 from claimwright.schemas import APPROVED, DENIED, FEATURES
 
@@ -47,26 +47,6 @@ class Node(NamedTuple):
 Tree = Sequence[Node]
 
 
-def over_features(compute: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:
-    """A column computed from Arrow batches of the features.
-
-    `compute` gets a matrix with one row per feature and one column per claim. It returns one
-    number per claim, or a matrix like its input, whose columns become arrays.
-    """
-
-    def evaluate(*columns: pa.Array) -> pa.Array:
-        for name, column in zip(FEATURES, columns):
-            if column.null_count:
-                raise DataQualityError(f"A claim cannot be scored without its {name}")
-        result = compute(np.array([column.to_numpy() for column in columns], dtype=np.float64))
-        if result.ndim == 1:
-            return pa.array(result)
-        offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, result.T.ravel())
-
-    return F.arrow_udf(evaluate, returns)(*FEATURES)
-
-
 def predicted_flag(margin: Column) -> Column:
     return F.when(margin <= 0, DENIED).otherwise(APPROVED)
 

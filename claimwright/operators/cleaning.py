@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from claimwright.functions.numbers import round_half_up
 from claimwright.functions.parsing import parse
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import clean_code, clean_name
@@ -85,7 +86,7 @@ def impute_group_median(
         overall = measured(quantile(frame, name, 0.5)).scalar()
         filled = (
             enrich(filled, medians, by, null_safe=True)
-            .withColumn(name, F.round(F.coalesce(name, "_median", overall), decimals))
+            .withColumn(name, round_half_up(F.coalesce(name, "_median", overall), decimals))
             .drop("_median")
         )
     return filled

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from claimwright.functions.numbers import money_mean, percent
+from claimwright.functions.numbers import money_mean, percent, round_half_up
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import has_lowercase, is_padded
 from claimwright.operators.quantiles import SKETCH_ACCURACY, exact_quantile
@@ -117,10 +117,10 @@ def numeric_distribution(
             missing=null_count(column),
             negative=F.count_if(value < 0),
             extreme=F.count_if(value > extreme),
-            min=F.round(F.min(value), 2),
-            mean=F.round(money_mean(value), 2),
-            max=F.round(F.max(value), 2),
-            **{name: F.round(cuts[index], 2) for index, name in enumerate(PERCENTILES)},
+            min=round_half_up(F.min(value), 2),
+            mean=round_half_up(money_mean(value), 2),
+            max=round_half_up(F.max(value), 2),
+            **{name: round_half_up(cuts[index], 2) for index, name in enumerate(PERCENTILES)},
         )
     )
 
@@ -222,7 +222,7 @@ def label_balance(
             invalid_flags=F.count("*") - denied - approved,
             denial_rate=rate,
             rate_warning=~rate.between(*band),
-            imbalance=F.round(imbalance, 2),
+            imbalance=round_half_up(imbalance, 2),
         )
     )
 

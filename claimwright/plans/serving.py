@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.claims import features
+from claimwright.functions.numbers import round_half_up
 from claimwright.ml import examples, metrics, trees
 from claimwright.ml.scoring import DECISION_COLUMNS, score_claims
 from claimwright.operators.checks import require_columns
@@ -61,7 +62,7 @@ def compare_stored_models(
     scored = materialize(_scored_by_all(spark, data_dir))
     results = materialize(metrics.evaluate(scored, ["run_id"], F.col("margin")))
     comparison = metrics.mark_best(results, "roc_auc", "run_id").withColumns(
-        {name: F.round(name, 4) for name in metrics.SCORES}
+        {name: round_half_up(F.col(name), 4) for name in metrics.SCORES}
     )
     (workspace or Workspace(spark)).export_csv("stored_model_comparison", comparison)
     return comparison

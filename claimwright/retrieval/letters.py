@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.numbers import round_half_up
 from claimwright.ml.reasons import SLOTS, Wording
 from claimwright.ml.scoring import DENIED_STATUS, denied_only
 from claimwright.operators.execution import materialize
@@ -94,7 +95,7 @@ def retrieval_quality(letters: DataFrame, threshold: float = GOOD_SIMILARITY) ->
         return named(
             reason_slot=F.lit(slot),
             denied_claims=F.count("*"),
-            avg_similarity=F.round(mean, 4),
+            avg_similarity=round_half_up(mean, 4),
             verdict=F.when(mean > threshold, "Good").otherwise("Review"),
         )
 
