@@ -20,7 +20,7 @@ from claimwright.operators.joins import enrich
 from claimwright.operators.profiling import null_count
 from claimwright.operators.quantiles import approximate_quantile, exact_quantile
 from claimwright.operators.ranking import top_k
-from claimwright.operators.shaping import named, stacked, with_copies
+from claimwright.operators.shaping import named, small_table, stacked, with_copies
 from claimwright.sources.tables import ClaimTables
 
 OVERPRICING_FACTOR = 1.5
@@ -196,10 +196,12 @@ def monthly_reach_estimates(claims: DataFrame) -> DataFrame:
     estimates = {
         name: F.theta_sketch_estimate(F.theta_union_agg(name, REACH_SKETCH_BITS)) for name in ids
     }
+    no_rows = small_table(claims.sparkSession, [("all", 0)], "period string, rows bigint")
     return (
         claims.groupBy(month.alias("month"))
         .agg(*named(rows=F.count("*"), **sketches))
         .withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        .unionByName(no_rows, allowMissingColumns=True)
         .groupBy("period")
         .agg(*named(row_count=F.sum("rows"), **estimates))
     )

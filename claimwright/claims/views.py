@@ -18,13 +18,13 @@ from claimwright.sources.workspace import Workspace
 CLAIMS_BY_SPECIALTY = """
 WITH totals AS (
   SELECT provider_id, count(*) AS all_rows, count(claim_id) AS claims,
-         count(billed_amount) AS amounts, sum(billed_amount) AS billed
+         count(billed_amount) AS amounts, sum(billed_amount)::decimal(28, 6) AS billed
   FROM {claims} GROUP BY provider_id
 )
 SELECT specialty,
        sum(claims) AS total_claims,
-       round(try_divide(sum(billed), sum(amounts)), 2) AS avg_billed,
-       round(sum(billed), 2) AS total_billed,
+       round(try_divide(sum(billed), sum(amounts)), 2)::double AS avg_billed,
+       round(sum(billed), 2)::double AS total_billed,
        sum(all_rows - amounts) AS missing_amount_count
 FROM totals LEFT JOIN {providers} USING (provider_id)
 GROUP BY specialty
@@ -33,22 +33,22 @@ GROUP BY specialty
 CLAIMS_BY_REGION = """
 WITH totals AS (
   SELECT procedure_code, count(*) AS all_rows, count(claim_id) AS claims,
-         count(billed_amount) AS amounts, sum(billed_amount) AS billed
+         count(billed_amount) AS amounts, sum(billed_amount)::decimal(28, 6) AS billed
   FROM {claims} GROUP BY procedure_code
 ),
 regions AS (
   SELECT region, sum(claims) AS total_claims, sum(billed) AS billed,
          try_divide(sum(billed), sum(amounts)) AS mean_billed,
-         try_divide(sum(expected_cost * all_rows),
+         try_divide(sum(expected_cost * all_rows)::decimal(28, 6),
                     sum(all_rows) FILTER (WHERE expected_cost IS NOT NULL)) AS mean_expected
   FROM totals LEFT JOIN {procedure_costs} USING (procedure_code)
   GROUP BY region
 )
 SELECT region, total_claims,
-       round(mean_billed, 2) AS avg_billed,
-       round(mean_expected, 2) AS avg_expected,
-       round(billed, 2) AS total_billed,
-       round(try_divide(100 * (mean_billed - mean_expected), mean_expected), 1) AS gap_pct
+       round(mean_billed, 2)::double AS avg_billed,
+       round(mean_expected, 2)::double AS avg_expected,
+       round(billed, 2)::double AS total_billed,
+       round(try_divide(100 * (mean_billed - mean_expected), mean_expected), 1)::double AS gap_pct
 FROM regions
 """
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwright.ml.binning import MAX_BINS, NO_FOLD, Bins, Block
 from claimwright.ml.examples import SEED
@@ -60,7 +61,7 @@ def _votes(
     votes = np.zeros((len(sizes), values.shape[1]))
     by_depth = sorted(zip(sizes, votes), key=lambda pair: pair[0].depth_limit)
     for number, nodes in enumerate(groves):
-        at, rows = np.indices((np.count_nonzero(nodes["depth"] == 0), values.shape[1]))
+        at, rows = np.indices((GROVE_TREES, values.shape[1]))
         depth = 0
         for size, own_votes in by_depth:
             if (trees := size.trees - number * GROVE_TREES) > 0:
@@ -116,8 +117,8 @@ class Grove:
         self.settings, self.held_out = settings, held_out
         self.weights = np.array(weights, np.float32)[:, None]
         self.random = np.random.default_rng([SEED, number])
-        self.salts = self.random.integers(2**64, size=settings.trees, dtype=np.uint64)
-        self.nodes = _new_leaves(0, np.zeros(settings.trees), 0.5)
+        self.salts = self.random.integers(2**64, size=GROVE_TREES, dtype=np.uint64)
+        self.nodes = _new_leaves(0, np.zeros(GROVE_TREES), 0.5)
         self.settled = 0
         self.tried = None
 
@@ -177,10 +178,10 @@ class GroveModel:
     """The forest that won a search, as one array of nodes per grove."""
 
     groves: Sequence[np.ndarray]
+    trees: int
 
     def score(self, claims: DataFrame) -> DataFrame:
-        trees = sum(np.count_nonzero(nodes["depth"] == 0) for nodes in self.groves)
-        whole = [ForestSettings(trees, max_depth=None)]
+        whole = [ForestSettings(self.trees, max_depth=None)]
         votes = over_features(lambda features: _votes(self.groves, whole, features)[0], "double")
         return with_prediction(claims, votes)
 
@@ -191,23 +192,24 @@ class GroveModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         columns = {name: [nodes[name] for nodes in self.groves] for name in MODEL_NODE.names}
         table = pa.table({"grove": range(len(self.groves)), **columns})
-        spark.createDataFrame(table).write.parquet(folder)
+        spark.createDataFrame(table).withColumn("trees", F.lit(self.trees)).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> GroveModel:
-        table = spark.read.parquet(folder).toArrow().sort_by("grove").select(MODEL_NODE.names)
-        groves = ([cell.values.to_numpy() for cell in row] for row in zip(*table.columns))
-        return cls([np.rec.fromarrays(fields, MODEL_NODE).view(np.ndarray) for fields in groves])
+        table = spark.read.parquet(folder).toArrow().sort_by("grove")
+        groves = [
+            np.rec.fromarrays([cell.values.to_numpy() for cell in row], MODEL_NODE).view(np.ndarray)
+            for row in zip(*table.select(MODEL_NODE.names).columns)
+        ]
+        return cls(groves, table["trees"][0].as_py())
 
 
 def _grow(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) -> list[Grove]:
     """Enough groves for the largest size, each as deep as any size that uses it."""
     weights, groves = data.class_sizes(held_out).weights(), []
-    most = max(size.trees for size in sizes)
-    for first in range(0, most, GROVE_TREES):
+    for first in range(0, max(size.trees for size in sizes), GROVE_TREES):
         deepest = max((s for s in sizes if s.trees > first), key=lambda size: size.depth_limit)
-        settings = replace(deepest, trees=min(GROVE_TREES, most - first))
-        groves.append(Grove(len(groves), settings, held_out, weights))
+        groves.append(Grove(len(groves), deepest, held_out, weights))
     return data.train(groves)
 
 
@@ -224,4 +226,5 @@ def forest_outcomes(data: TrainingSet, sizes: Sequence[ForestSettings], held_out
 
 def refit_forest(data: TrainingSet, settings: ForestSettings) -> GroveModel:
     """Grow one candidate on all folds."""
-    return GroveModel([grove.model_nodes(data.bins) for grove in _grow(data, [settings], NO_FOLD)])
+    groves = _grow(data, [settings], NO_FOLD)
+    return GroveModel([grove.model_nodes(data.bins) for grove in groves], settings.trees)

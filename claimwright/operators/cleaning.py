@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -12,7 +13,7 @@ from claimwright.functions.numbers import round_half_up
 from claimwright.functions.parsing import parse
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import clean_code, clean_name
-from claimwright.operators.execution import measured
+from claimwright.operators.execution import concurrently, measured
 from claimwright.operators.joins import enrich
 from claimwright.operators.quantiles import approximate_quantile, exact_quantile
 
@@ -80,13 +81,21 @@ def impute_group_median(
     Null is a group of its own. The frame is read more than once, so store a costly one first.
     """
     quantile = exact_quantile if exact else approximate_quantile
+
+    def group_medians(name: str) -> DataFrame:
+        return measured(quantile(frame, name, 0.5, [by]).withColumnRenamed(name, "_median"))
+
+    def table_median(name: str) -> Column:
+        found = quantile(frame, name, 0.5).collect()
+        return F.lit(found[0][name] if found else None)
+
+    steps = (partial(step, name) for name in columns for step in (group_medians, table_median))
+    medians = concurrently(frame.sparkSession, steps)
     filled = frame
-    for name in columns:
-        medians = measured(quantile(frame, name, 0.5, [by]).withColumnRenamed(name, "_median"))
-        overall = measured(quantile(frame, name, 0.5)).scalar()
+    for name, of_group, of_table in zip(columns, medians[::2], medians[1::2]):
         filled = (
-            enrich(filled, medians, by, null_safe=True)
-            .withColumn(name, round_half_up(F.coalesce(name, "_median", overall), decimals))
+            enrich(filled, of_group, by, null_safe=True)
+            .withColumn(name, round_half_up(F.coalesce(name, "_median", of_table), decimals))
             .drop("_median")
         )
     return filled

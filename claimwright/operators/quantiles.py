@@ -30,18 +30,19 @@ def exact_quantile(
 
     A share of 0.5 gives the lower median. Null is a group; a group without values has no row.
 
-    A first scan counts rows per narrow cell of magnitude and finds the cell that holds the
-    position. A second scan counts the distinct values in that cell only. Both are aggregated
-    before the shuffle, so the windows see a few thousand cells, and then the distinct cent
-    amounts of one cell, however many rows a group has.
+    Spark's own exact percentile holds a group's values in memory, so only small inputs use it. For
+    the others, a first scan counts rows per narrow cell of magnitude and finds the cell that holds
+    the position, and a second counts the distinct values in that cell only. The windows thus see a
+    few thousand cells, and then the cent amounts of one cell, however many rows a group has.
     """
     values = frame.select(*by, column).where(F.col(column).isNotNull())
-    size = F.sum("count").over(Window.partitionBy(*by))
-    position = F.greatest(F.ceil(share_of(size, share)).cast("long"), F.lit(1))
     if is_small(values):
-        counts = values.groupBy(*by, column).count()
-        return _holder(counts, by, column, position).drop("_position")
+        direct = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY `{column}`)")
+        direct = direct.cast(values.schema[column].dataType).alias(column)
+        return values.groupBy(*by).agg(direct).where(F.col(column).isNotNull())
 
+    size = F.sum("count").over(Window.partitionBy(*by))
+    position = F.greatest(F.ceil(share_of(size, share)).cast("long"), F.lit(1))
     values = values.withColumn("_cell", magnitude_cell(F.col(column)))
     cells = materialize(_holder(values.groupBy(*by, "_cell").count(), by, "_cell", position))
     inside = enrich(values, cells, [*by, "_cell"], how="inner", null_safe=True)

@@ -1,5 +1,5 @@
 """Runnable jobs. Each takes `(spark, data_dir)` and returns its main result as a DataFrame.
 
-Jobs that write tables or side reports also take a `workspace`. Without one they write to a new
-folder inside `spark.checkpoint.dir`.
+A module's `__all__` lists its jobs. Those that write tables or side reports also take a
+`workspace`. Without one they write to a new folder inside `spark.checkpoint.dir`.
 """

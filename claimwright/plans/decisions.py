@@ -16,6 +16,8 @@ from claimwright.schemas import LABEL, RECORDED_DENIED
 from claimwright.sources.tables import read_raw_tables
 from claimwright.sources.workspace import Workspace
 
+__all__ = ["wide_claims", "wide_join_audit", "wide_decision_report", "wide_layer_report"]
+
 log = logging.getLogger(__name__)
 
 WIDE_FOLDER = "wide_claims"

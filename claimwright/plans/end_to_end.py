@@ -25,6 +25,8 @@ from claimwright.sources.deliveries import Landing
 from claimwright.sources.tables import ClaimTables
 from claimwright.sources.workspace import Workspace
 
+__all__ = ["files_to_features", "files_to_letters"]
+
 log = logging.getLogger(__name__)
 
 CURRENT_RUN_TABLE = "current_run"

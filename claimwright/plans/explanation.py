@@ -19,6 +19,15 @@ from claimwright.schemas import DEPLOYED_RUN, FEATURES, REASON_TABLE
 from claimwright.sources.tables import read_table
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "explain_claims",
+    "tree_attributions",
+    "model_agnostic_attributions",
+    "global_attribution_ranking",
+    "primary_denial_reasons",
+    "most_confident_decisions",
+]
+
 log = logging.getLogger(__name__)
 
 EXPLANATION_TABLE = "claim_explanations"

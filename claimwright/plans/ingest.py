@@ -18,6 +18,14 @@ from claimwright.sources import filesystem
 from claimwright.sources.deliveries import Landing, read_inferred
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "ingest_inferred_tables",
+    "ingest_claims_typed",
+    "ingest_providers_typed",
+    "ingest_diagnoses_typed",
+    "ingest_costs_typed",
+]
+
 log = logging.getLogger(__name__)
 
 INFERRED_LAYOUT = (

@@ -26,6 +26,19 @@ from claimwright.sources.documents import read_policies
 from claimwright.sources.tables import read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "chunk_policies",
+    "retrieve_policies_for_reasons",
+    "policy_letters",
+    "policy_source_share",
+    "retrieval_quality",
+    "build_policy_index",
+    "search_policy_index",
+    "embed_policies_pretrained",
+    "nearest_passages",
+    "nearest_passages_approx",
+]
+
 log = logging.getLogger(__name__)
 
 WORD_INDEX_TABLE = "policy_word_index"

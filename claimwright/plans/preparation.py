@@ -15,6 +15,16 @@ from claimwright.schemas import CLAIMS, COSTS, DENIED, DIAGNOSES, FEATURES, LABE
 from claimwright.sources.tables import ClaimTables, read_tables
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "final_risk_scores",
+    "risk_score_distribution",
+    "label_claims",
+    "claim_base",
+    "claim_features",
+    "provider_risk_features",
+    "category_codes",
+]
+
 log = logging.getLogger(__name__)
 
 LABELLED_TABLE = "labelled_claims"

@@ -18,6 +18,21 @@ from claimwright.schemas import CLAIMS, DATASETS, LABEL, LOAD_TIME, RECORDED_DEN
 from claimwright.sources.tables import ClaimTables, read_raw_tables, read_table, register_views
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "profile_raw_tables",
+    "explore_raw_claims",
+    "audit_raw_claims",
+    "key_uniqueness",
+    "null_profile",
+    "duplicate_claim_ids",
+    "duplicate_claim_rows",
+    "billed_histogram",
+    "billed_distribution",
+    "code_format_audit",
+    "join_coverage",
+    "unlisted_keys",
+]
+
 log = logging.getLogger(__name__)
 
 CODE_COLUMNS = ("diagnosis_code", "procedure_code")

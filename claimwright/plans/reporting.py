@@ -21,6 +21,29 @@ from claimwright.sources.tables import (
 )
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "analyze_raw_claims",
+    "publish_report_views",
+    "refresh_dashboard",
+    "claims_per_provider",
+    "claims_per_diagnosis",
+    "claims_by_specialty",
+    "claims_by_region",
+    "claims_by_category",
+    "claims_by_severity",
+    "monthly_trend",
+    "monthly_reach_estimates",
+    "overpricing_by_specialty",
+    "raw_risk_distribution",
+    "imputation_readiness",
+    "claims_with_provider",
+    "price_check",
+    "missing_billed_claims",
+    "high_cost_claims",
+    "top_overpriced_claims",
+    "top_providers",
+]
+
 DASHBOARD_KEY_COLUMNS = ("claim_id", "patient_id", "provider_id", "procedure_code", "billed_amount")
 DASHBOARD_COSTLIEST = 20
 

@@ -16,6 +16,15 @@ from claimwright.schemas import DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PREC
 from claimwright.sources.tables import read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "score_new_claims",
+    "score_raw_claims",
+    "compare_stored_models",
+    "model_confusion_matrix",
+    "model_class_report",
+    "model_feature_importance",
+]
+
 
 def model_and_claims(
     spark: SparkSession, data_dir: str, run_id: str

@@ -14,6 +14,17 @@ from claimwright.schemas import CLAIMS, COSTS, DATASETS, DIAGNOSES, PROVIDERS, U
 from claimwright.sources.tables import ClaimTables, read_raw_tables, read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
+__all__ = [
+    "build_clean_layer",
+    "clean_providers",
+    "clean_diagnoses",
+    "clean_costs",
+    "clean_claims",
+    "imputation_summary",
+    "procedure_median_estimates",
+    "procedure_key_overlap",
+]
+
 
 def _store(workspace: Workspace, dataset: Dataset, cleaned: DataFrame) -> DataFrame:
     stored = workspace.save_table(f"clean_{dataset.table}", stamp_clean_table(cleaned))

@@ -16,6 +16,8 @@ from claimwright.sources.deliveries import Landing
 from claimwright.sources.tables import read_table
 from claimwright.sources.workspace import Workspace
 
+__all__ = ["upsert_claim_deliveries"]
+
 
 def stored_claims(workspace: Workspace) -> ChangeLogTable:
     """The table of each claim's current version, which deliveries are merged into."""

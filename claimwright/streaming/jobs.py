@@ -32,6 +32,14 @@ from claimwright.sources.tables import read_table, stream_table
 from claimwright.sources.workspace import Workspace
 from claimwright.streaming.runner import append_to_folder, catch_up, state_on_disk
 
+__all__ = [
+    "stream_ingest_claim_files",
+    "stream_latest_claims",
+    "stream_denial_alerts",
+    "stream_monthly_trend",
+    "stream_score_claims",
+]
+
 ALERT_COLUMNS = (
     "claim_id",
     "provider_id",
