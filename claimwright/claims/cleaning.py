@@ -102,25 +102,27 @@ def clean_costs(raw: DataFrame) -> DataFrame:
     return (
         current_rows(raw, COSTS)
         .transform(cleaning.normalize_names, ["region"])
-        .transform(materialize)
         .transform(cleaning.impute_group_median, ["average_cost", "expected_cost"], by="region")
         .transform(cleaning.fill_sentinel, ["region"], UNKNOWN_NAME)
         .select(*COSTS.columns)
     )
 
 
-def flagged_claims(raw: DataFrame) -> DataFrame:
-    """Each claim's current version with tidy codes, a parsed date and gap flags; nothing filled."""
+def tidy_claims(raw: DataFrame) -> DataFrame:
+    """Each claim's current version with tidy codes. Unusable dates and amounts are null."""
     return (
         current_rows(raw, CLAIMS)
         .drop(LABEL, LOAD_TIME)
         .transform(cleaning.normalize_codes, ["patient_id", *LOOKUP_KEYS])
         .transform(cleaning.cast_columns, {"claim_date": DateType()})
         .transform(cleaning.null_negative, "billed_amount")
-        .transform(cleaning.flag_missing, GAP_FLAGS)
     )
 
 
+def flag_gaps(claims: DataFrame) -> DataFrame:
+    return cleaning.flag_missing(claims, GAP_FLAGS)
+
+
 def pre_risk_score(claims: DataFrame) -> DataFrame:
     """Add the points for missing fields, from 0 to 11."""
     rules = [Rule(flag, points, F.col(flag)) for flag, points in GAP_POINTS.items()]
@@ -130,7 +132,8 @@ def pre_risk_score(claims: DataFrame) -> DataFrame:
 def imputed_claims(raw: DataFrame) -> DataFrame:
     """`clean_claims` without its two region columns, and so without a join to the providers."""
     return (
-        materialize(flagged_claims(raw))
+        materialize(tidy_claims(raw))
+        .transform(flag_gaps)
         .transform(cleaning.impute_group_median, ["billed_amount"], by="procedure_code")
         .transform(cleaning.fill_sentinel, LOOKUP_KEYS, UNKNOWN_CODE)
         .transform(pre_risk_score)
@@ -170,7 +173,7 @@ def imputation_summary(claims: DataFrame) -> DataFrame:
 
 
 def procedure_median_estimates(claims: DataFrame) -> DataFrame:
-    """Sketched fill values per procedure of the flagged claims, from one scan."""
+    """Sketched fill values per procedure of the tidy claims, from one scan."""
     estimates = materialize(
         claims.rollup("procedure_code").agg(
             *named(

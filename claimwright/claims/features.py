@@ -6,18 +6,21 @@ have the diagnosis UNKNOWN, and a window would send them to one task.
 
 from __future__ import annotations
 
-from typing import Literal
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.claims.labels import billing_ratio
+from claimwright.claims.labels import LABELLED_COLUMNS, billing_ratio
+from claimwright.errors import DataQualityError
 from claimwright.functions.numbers import money_mean, round_half_up
 from claimwright.functions.rules import first_match
-from claimwright.operators.checks import check_no_nulls
 from claimwright.operators.cleaning import flag_sentinel
 from claimwright.operators.encoding import code_book, ordinal_encode
-from claimwright.operators.execution import measured
+from claimwright.operators.execution import concurrently, materialize, measured, reusable
 from claimwright.operators.joins import enrich
 from claimwright.operators.shaping import named
 from claimwright.schemas import DENIED, FEATURES, LABEL, UNKNOWN_CODE
@@ -27,24 +30,52 @@ HIGH_COST_RATIO = 1.5
 SEVERITY_SCORES = {"Mild": 1, "Moderate": 2, "Severe": 3}
 # The coded attributes, and the code that stands for a missing value.
 MISSING_CODES = {"provider_specialty": 0, "diag_category": 0, "proc_region": -1}
+LOOKUP_COLUMNS = (
+    "provider_specialty",
+    "diag_category",
+    "diag_severity",
+    "average_cost",
+    "expected_cost",
+    "proc_region",
+)
+
+
+class ClaimStar(NamedTuple):
+    """Labelled claims with their prices, and the two lookups that are still to be joined."""
+
+    claims: DataFrame
+    specialties: DataFrame
+    conditions: DataFrame
+
+    @classmethod
+    def of(
+        cls, labelled: DataFrame, providers: DataFrame, diagnoses: DataFrame, costs: DataFrame
+    ) -> ClaimStar:
+        prices = costs.selectExpr(
+            "procedure_code", "average_cost", "expected_cost", "region AS proc_region"
+        )
+        return cls(
+            enrich(labelled, prices, "procedure_code"),
+            providers.selectExpr("provider_id", "specialty AS provider_specialty"),
+            diagnoses.selectExpr(
+                "diagnosis_code", "category AS diag_category", "severity AS diag_severity"
+            ),
+        )
 
+    def base(self) -> DataFrame:
+        """Each claim with all of its lookups. A lookup without a match leaves nulls."""
+        return (
+            self.claims.transform(enrich, self.specialties, "provider_id")
+            .transform(enrich, self.conditions, "diagnosis_code")
+            .select(*LABELLED_COLUMNS, *LOOKUP_COLUMNS)
+        )
 
-def claim_base(
-    labelled: DataFrame, providers: DataFrame, diagnoses: DataFrame, costs: DataFrame
-) -> DataFrame:
-    """Labelled claims with their trusted lookups. A lookup without a match leaves nulls."""
-    specialties = providers.select("provider_id", F.col("specialty").alias("provider_specialty"))
-    conditions = diagnoses.select(
-        "diagnosis_code", *named(diag_category=F.col("category"), diag_severity=F.col("severity"))
-    )
-    prices = costs.select(
-        "procedure_code", "average_cost", "expected_cost", F.col("region").alias("proc_region")
-    )
-    return (
-        labelled.transform(enrich, specialties, "provider_id")
-        .transform(enrich, conditions, "diagnosis_code")
-        .transform(enrich, prices, "procedure_code")
-    )
+    def features(self, book: DataFrame | None = None) -> DataFrame:
+        """`model_features` of the base, but with the lookups joined to counts and not to claims."""
+        claims = reusable(self.claims)
+        lookups = {"provider_id": self.specialties, "diagnosis_code": self.conditions}
+        volumes = (_volumes(claims, key).join(table, key, "left") for key, table in lookups.items())
+        return _assemble(claims, *volumes, book)
 
 
 def cost_features(claims: DataFrame) -> DataFrame:
@@ -74,17 +105,10 @@ def integrity_features(claims: DataFrame) -> DataFrame:
     )
 
 
-def temporal_features(claims: DataFrame, base: DataFrame) -> DataFrame:
-    """The claim's month, and its age on the day of the base's newest claim."""
-    newest = base.agg(F.max("claim_date")).scalar()
-    return claims.withColumns(
-        {"claim_age_days": F.datediff(newest, "claim_date"), "claim_month": F.month("claim_date")}
-    )
-
-
-def claim_volumes(base: DataFrame, key: str, name: str) -> DataFrame:
-    """The number of identified claims per key."""
-    return measured(base.groupBy(key).agg(F.count("claim_id").cast("int").alias(name)))
+def _volumes(claims: DataFrame, *by: str) -> DataFrame:
+    """Per group, the number of identified claims and the date of the newest claim."""
+    volume = F.count("claim_id").cast("int")
+    return claims.groupBy(*by).agg(*named(volume=volume, newest=F.max("claim_date")))
 
 
 def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
@@ -103,10 +127,11 @@ def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
 
 def analysis_features(base: DataFrame) -> DataFrame:
     """Features for analysts only. The provider's record comes from the label and would leak it."""
+    base = reusable(base)
     return (
         enrich(base, provider_records(base), "provider_id")
         .transform(integrity_features)
-        .transform(temporal_features, base)
+        .withColumn("claim_month", F.month("claim_date"))
         .transform(
             ordinal_encode,
             "proc_region",
@@ -130,35 +155,62 @@ def analysis_features(base: DataFrame) -> DataFrame:
 def model_features(base: DataFrame, book: DataFrame | None = None) -> DataFrame:
     """The id, the twelve features and the label of every claim, whether complete or not.
 
-    Pass the code `book` of the training data to encode later claims the same way. The base is
-    read several times, a column or two at a time, so it should be a stored table.
+    Pass the code `book` of the training data to encode later claims the same way.
     """
-    coded = ["provider_specialty", "diag_category"]
-    book = code_book(base, coded) if book is None else book
-    claims = base
-    for key, name in [("provider_id", "provider_claim_count"), ("diagnosis_code", "diag_claim_count")]:
-        claims = enrich(claims, claim_volumes(base, key, name), key)
-    for column in coded:
-        claims = ordinal_encode(claims, column, MISSING_CODES[column], book)
+    base = reusable(base)
+    providers = _volumes(base, "provider_id", "provider_specialty")
+    diagnoses = _volumes(base, "diagnosis_code", "diag_category", "diag_severity")
+    return _assemble(base, providers, diagnoses, book)
+
+
+def _assemble(
+    claims: DataFrame, providers: DataFrame, diagnoses: DataFrame, book: DataFrame | None
+) -> DataFrame:
+    """Work out each feature once per provider or diagnosis, and hand it to their claims."""
+
+    def encoded(volumes: DataFrame, column: str) -> DataFrame:
+        coded = ordinal_encode(materialize(volumes), column, MISSING_CODES[column], book)
+        # Columns known to be filled let later checks for nulls run ahead of the joins.
+        return materialize(coded).fillna(0, ["volume", f"{column}_enc"])
+
+    attributes = [(providers, "provider_specialty"), (diagnoses, "diag_category")]
+    providers, diagnoses = concurrently(
+        claims.sparkSession, (partial(encoded, *attribute) for attribute in attributes)
+    )
+    [newest] = diagnoses.agg(F.max("newest")).first()
+    per_provider = providers.selectExpr(
+        "provider_id", "volume AS provider_claim_count", "provider_specialty_enc"
+    )
+    per_diagnosis = severity_feature(diagnoses).selectExpr(
+        "diagnosis_code", "volume AS diag_claim_count", "diag_category_enc", "severity_score"
+    )
     return (
-        claims.transform(cost_features)
-        .transform(severity_feature)
+        claims.transform(enrich, per_provider, "provider_id", how="inner", null_safe=True)
+        .transform(enrich, per_diagnosis, "diagnosis_code", how="inner", null_safe=True)
+        .transform(cost_features)
         .transform(integrity_features)
-        .transform(temporal_features, base)
+        .withColumn("claim_age_days", F.datediff(F.lit(newest), "claim_date"))
         .select("claim_id", *FEATURES, LABEL)
     )
 
 
-def incomplete_claims(features: DataFrame) -> DataFrame:
-    """The claims that no model can take, each with the names of its `null_features`."""
-    gaps = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in FEATURES)))
-    has_gap = first_match(((F.col(name).isNull(), True) for name in FEATURES), False)
-    return features.where(has_gap).select("claim_id", F.array_join(gaps, ", ").alias("null_features"))
+def feature_gaps(features: DataFrame) -> DataFrame:
+    """One row per `claim_id` and `column_name` of a feature or label that is null."""
+    checked = [*FEATURES, LABEL]
+    has_gap = reduce(or_, (F.col(name).isNull() for name in checked))
+    names = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in checked)))
+    return features.where(has_gap).select("claim_id", F.explode(names).alias("column_name"))
 
 
-def feature_table(features: DataFrame, on_null: Literal["raise", "drop"] = "raise") -> DataFrame:
-    """Rows that are fit for training. A null label always raises; a null feature may be dropped."""
-    if on_null == "drop":
-        features = features.dropna(subset=FEATURES)
-    check_no_nulls(features, [*FEATURES, LABEL], "the feature table")
-    return features
+def feature_table(
+    features: DataFrame, null_counts: Mapping[str, int], on_null: Literal["raise", "drop"] = "raise"
+) -> DataFrame:
+    """The rows that are fit for training, given the number of `feature_gaps` per column.
+
+    A null label always raises. Claims with a null feature raise too, or are dropped.
+    """
+    refused = [LABEL] if on_null == "drop" else [*FEATURES, LABEL]
+    found = [name for name in refused if null_counts.get(name)]
+    if found:
+        raise DataQualityError(f"The feature table would have nulls in {', '.join(found)}")
+    return features.dropna(subset=FEATURES)

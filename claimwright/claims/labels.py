@@ -92,4 +92,6 @@ def score_distribution(scored: DataFrame) -> DataFrame:
     )
     tier = F.when(F.col("stage") == "final", risk_tier(F.col("score")))
     share = percent(F.col("claim_count"), F.sum("claim_count").over(Window.partitionBy("stage")), 1)
-    return counts.select("stage", "score", tier.alias("risk_tier"), "claim_count", share.alias("pct"))
+    return counts.select(
+        "stage", "score", tier.alias("risk_tier"), "claim_count", share.alias("pct")
+    )

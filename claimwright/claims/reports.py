@@ -207,7 +207,9 @@ def monthly_reach_estimates(claims: DataFrame) -> DataFrame:
     )
 
 
-def overpricing_by_specialty(claims: DataFrame, costs: DataFrame, providers: DataFrame) -> DataFrame:
+def overpricing_by_specialty(
+    claims: DataFrame, costs: DataFrame, providers: DataFrame
+) -> DataFrame:
     prices = _distinct_prices(costs).where(F.col("expected_cost") > 0)
     per_provider = (
         enrich(claims, prices, "procedure_code", how="inner")
@@ -290,7 +292,9 @@ def _checked_against(claims: DataFrame, prices: DataFrame, factor: float) -> Dat
     return priced.withColumns({"billing_ratio": round_half_up(_ratio(), 2), "pricing_flag": flag})
 
 
-def price_check(claims: DataFrame, costs: DataFrame, factor: float = OVERPRICING_FACTOR) -> DataFrame:
+def price_check(
+    claims: DataFrame, costs: DataFrame, factor: float = OVERPRICING_FACTOR
+) -> DataFrame:
     return _checked_against(claims, _prices(costs), factor)
 
 

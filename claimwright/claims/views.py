@@ -54,7 +54,7 @@ FROM regions
 
 HIGH_COST_CLAIMS = """
 WITH amounts AS (
-  SELECT billed_amount, floor(sign(billed_amount) * log1p(abs(billed_amount)) * 256) AS cell
+  SELECT billed_amount, floor(sign(billed_amount) * log1p(abs(billed_amount)) * 32) AS cell
   FROM {claims} WHERE billed_amount IS NOT NULL
 ),
 cells AS (
@@ -102,7 +102,8 @@ def publish_views(workspace: Workspace, tables: Mapping[str, str]) -> DataFrame:
     """Create or replace the views over the named catalog tables, and describe them as listed."""
     spark = workspace.spark
     for view, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {workspace.catalog_name(view)} AS {query.format(**tables)}")
+        name = workspace.catalog_name(view)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(**tables)}")
 
     listing = spark.sql(f"SHOW VIEWS IN `{workspace.database}` LIKE '{'|'.join(VIEWS)}'").collect()
     is_temporary = {view.viewName: view.isTemporary for view in listing if view.namespace}

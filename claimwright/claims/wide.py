@@ -14,7 +14,7 @@ from claimwright.functions.rules import Rule, first_match, first_rule, total_poi
 from claimwright.operators import cleaning
 from claimwright.operators.dedup import dedup_latest
 from claimwright.operators.execution import materialize
-from claimwright.operators.joins import Lookup, enrich_with_defaults
+from claimwright.operators.joins import Lookup, enrich, enrich_with_defaults
 from claimwright.operators.profiling import distinct_with_null
 from claimwright.operators.shaping import named, with_copies
 from claimwright.schemas import CLAIMS, LABEL, LOAD_TIME, RECORDED_DENIED, UNKNOWN_CODE
@@ -53,6 +53,14 @@ COLUMNS = (
     "risk_tier",
     "denial_reason_code",
 )
+ALERT_COLUMNS = (
+    "claim_id",
+    "provider_id",
+    LOAD_TIME,
+    "denial_points",
+    "denial_reason_code",
+    "risk_tier",
+)
 
 
 def standardize_submissions(claims: DataFrame) -> DataFrame:
@@ -129,6 +137,19 @@ def points_to_decision(claims: DataFrame, threshold: int = DENIAL_POINTS) -> Dat
     ).withColumn("risk_tier", first_match(tiers, "LOW"))
 
 
+def denial_alerts(raw: DataFrame, costs: DataFrame) -> DataFrame:
+    """The raw rows that the rules deny, each kept whole as `submission`. Works on streams."""
+    return (
+        raw.withColumn("submission", F.struct(*CLAIMS.columns, LOAD_TIME))
+        .transform(standardize_submissions)
+        .transform(enrich, costs.select("procedure_code", "average_cost"), "procedure_code")
+        .transform(apply_denial_rules)
+        .transform(points_to_decision)
+        .where(F.col(LABEL) == RECORDED_DENIED)
+        .select(*ALERT_COLUMNS, "submission")
+    )
+
+
 def claim_age(claims: DataFrame, as_of: date) -> DataFrame:
     return claims.withColumn("claim_age_days", F.datediff(F.lit(as_of), "claim_date"))
 

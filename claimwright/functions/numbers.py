@@ -7,8 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CELLS_PER_LOG_UNIT = 256
-
 
 def round_half_up(value: Column, decimals: int = 0) -> Column:
     """Round halves away from zero, as decimal arithmetic would.
@@ -54,9 +52,9 @@ def money_mean(amount: Column) -> Column:
     return F.try_divide(money_sum(amount), F.count(amount))
 
 
-def magnitude_cell(value: Column) -> Column:
-    """The number of the value's cell on a logarithmic scale. Cells keep order and span 0.4%."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
+def magnitude_cell(value: Column, width: float) -> Column:
+    """The number of the value's cell. Cells keep order, and all have one relative `width`."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) / width)
 
 
 def keyed_uniform(key: Column | str, purpose: str, seed: int) -> Column:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import round_half_up
@@ -72,7 +73,8 @@ def _sum_over_leaves(leaves: list[Leaf], features: np.ndarray) -> np.ndarray:
         table = _shapley_table(leaf, (points + 1) / 2, weights / 2)
         pattern = np.zeros(features.shape[1], np.min_scalar_type(table.shape[1] - 1))
         for feature, (at_least, below, _) in reversed(leaf.conditions.items()):
-            pattern += pattern + ((features[feature] >= at_least) & (features[feature] < below)).view(np.uint8)
+            is_met = (features[feature] >= at_least) & (features[feature] < below)
+            pattern += pattern + is_met.view(np.uint8)
         for feature, values in zip(leaf.conditions, table.take(pattern, axis=1, mode="clip")):
             totals[feature] += values
     return totals
@@ -90,19 +92,19 @@ def tree_attributions(model: BoostedModel, claims: DataFrame) -> DataFrame:
 
 def global_importance(attributed: DataFrame) -> DataFrame:
     """Rank the features by their mean absolute attribution."""
-    means = aggregate_rows(
-        attributed,
-        (
-            named(feature=F.lit(name), mean_abs_attribution=round_half_up(F.avg(F.abs(F.col("attributions")[i])), 6))
-            for i, name in enumerate(FEATURES)
-        ),
-    )
+
+    def influence(index: int, name: str) -> list[Column]:
+        mean = F.avg(F.abs(F.col("attributions")[index]))
+        return named(feature=F.lit(name), mean_abs_attribution=round_half_up(mean, 6))
+
+    means = aggregate_rows(attributed, starmap(influence, enumerate(FEATURES)))
     ranked = top_k(means, [F.desc("mean_abs_attribution"), "feature"], len(FEATURES))
     return ranked.select(*means.columns, F.col("place").alias("importance_rank"))
 
 
 def by_feature(attributed: DataFrame, *columns: str) -> DataFrame:
     """One row per claim and feature, with its `attribution` and the other given columns."""
-    rows = attributed.select("claim_id", *columns, F.posexplode("attributions").alias("index", "attribution"))
+    values = F.posexplode("attributions").alias("index", "attribution")
+    rows = attributed.select("claim_id", *columns, values)
     feature = F.lit(list(FEATURES))[F.col("index")]
     return rows.select("claim_id", feature.alias("feature"), "attribution", *columns)

@@ -164,13 +164,16 @@ class Grove:
         denied, approved = np.moveaxis(counts * self.weights, -2, 0)
         return denied * approved / (denied + approved + 1e-30)
 
-    def model_nodes(self, bins: Bins) -> np.ndarray:
-        """The nodes with their cuts as feature values, for claims that haven't been binned."""
-        is_split = self.nodes["cut"] < MAX_BINS
-        last_left_bin = np.where(is_split, bins.start[self.nodes["feature"]] + self.nodes["cut"], -1)
-        nodes = self.nodes.astype(MODEL_NODE)
-        nodes["cut"] = np.nextafter(bins.upper_edge[last_left_bin], -np.inf)
-        return nodes
+    def result(self) -> np.ndarray:
+        return self.nodes
+
+
+def _with_value_cuts(grown: np.ndarray, bins: Bins) -> np.ndarray:
+    """A grove's nodes with their cuts as feature values, for claims that haven't been binned."""
+    last_left = np.where(grown["cut"] < MAX_BINS, bins.start[grown["feature"]] + grown["cut"], -1)
+    nodes = grown.astype(MODEL_NODE)
+    nodes["cut"] = np.nextafter(bins.upper_edge[last_left], -np.inf)
+    return nodes
 
 
 @dataclass(frozen=True)
@@ -204,7 +207,7 @@ class GroveModel:
         return cls(groves, table["trees"][0].as_py())
 
 
-def _grow(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) -> list[Grove]:
+def _grow(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) -> list[np.ndarray]:
     """Enough groves for the largest size, each as deep as any size that uses it."""
     weights, groves = data.class_sizes(held_out).weights(), []
     for first in range(0, max(size.trees for size in sizes), GROVE_TREES):
@@ -213,9 +216,11 @@ def _grow(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) ->
     return data.train(groves)
 
 
-def forest_outcomes(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) -> np.ndarray:
+def forest_outcomes(
+    data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int
+) -> np.ndarray:
     """`Block.outcomes` over all claims, for settings that differ only in trees and depth."""
-    groves = [grove.nodes for grove in _grow(data, sizes, held_out)]
+    groves = _grow(data, sizes, held_out)
 
     def measure(block: Block) -> np.ndarray:
         votes = _votes(groves, sizes, block.bins)
@@ -227,4 +232,4 @@ def forest_outcomes(data: TrainingSet, sizes: Sequence[ForestSettings], held_out
 def refit_forest(data: TrainingSet, settings: ForestSettings) -> GroveModel:
     """Grow one candidate on all folds."""
     groves = _grow(data, [settings], NO_FOLD)
-    return GroveModel([grove.model_nodes(data.bins) for grove in groves], settings.trees)
+    return GroveModel([_with_value_cuts(grove, data.bins) for grove in groves], settings.trees)

@@ -50,7 +50,8 @@ def model_attributions(
     credits = [F.col("sums")[index] for index in range(len(FEATURES))]
     approval = F.col("sums")[len(FEATURES)]
     # Rounding hides the last digits, which depend on the order of summation.
-    *means, base = estimates.agg(*(round_half_up(F.avg(c), 10) for c in [*credits, approval])).first()
+    averages = (round_half_up(F.avg(value), 10) for value in [*credits, approval])
+    *means, base = estimates.agg(*averages).first()
     return estimates.select(
         "claim_id",
         F.array(*(c - F.lit(mean) for c, mean in zip(credits, means))).alias("attributions"),

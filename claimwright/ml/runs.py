@@ -38,7 +38,8 @@ def save_run(
     """
     spark, run_id = workspace.spark, f"{name}-{uuid.uuid4().hex[:12]}"
     writes = [partial(workspace.save_folder, f"runs/{run_id}/{n}", t) for n, t in tables.items()]
-    concurrently(spark, [partial(model.save, spark, workspace.path("runs", run_id, "model")), *writes])
+    writes.append(partial(model.save, spark, workspace.path("runs", run_id, "model")))
+    concurrently(spark, writes)
     settings = {key: str(value) for key, value in parameters.items()}
     record = small_table(spark, [(run_id, type(model).__name__, settings, metrics)], RECORD_LAYOUT)
     workspace.save_folder(f"runs/{run_id}/record", record)

@@ -2,6 +2,9 @@
 
 A claim goes left at a split when its feature is below the threshold. The leaves it reaches add up
 to its margin, the log-odds of approval.
+
+Trees are applied to Arrow batches. As nested CASE expressions they exceed the size of method that
+the JVM will compile, and then run over ten times slower.
 """
 
 from __future__ import annotations
@@ -68,7 +71,10 @@ class BoostedModel:
         """Add `margin`, `denial_probability` and `predicted_flag`."""
         margin = F.col("margin")
         return claims.withColumn("margin", over_features(self.margins, "double")).withColumns(
-            {"denial_probability": 1 / (1 + F.exp(margin)), "predicted_flag": predicted_flag(margin)}
+            {
+                "denial_probability": 1 / (1 + F.exp(margin)),
+                "predicted_flag": predicted_flag(margin),
+            }
         )
 
     def to_table(self, spark: SparkSession, run_id: str = "model") -> DataFrame:
@@ -79,7 +85,7 @@ class BoostedModel:
         return feature_importance(self.to_table(spark)).select("feature", "importance")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.to_table(spark).coalesce(1).write.parquet(folder)
+        self.to_table(spark).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:

@@ -13,14 +13,15 @@ from claimwright.functions.numbers import round_half_up
 from claimwright.functions.parsing import parse
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import clean_code, clean_name
-from claimwright.operators.execution import concurrently, measured
+from claimwright.operators.execution import concurrently, measured, reusable
 from claimwright.operators.joins import enrich
 from claimwright.operators.quantiles import approximate_quantile, exact_quantile
 
 
 def cast_columns(frame: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     """Read text columns as the given types. Text that doesn't fit becomes null."""
-    return frame.withColumns({name: parse(frame[f"`{name}`"], kind) for name, kind in types.items()})
+    parsed = {name: parse(F.col(f"`{name}`"), kind) for name, kind in types.items()}
+    return frame.withColumns(parsed)
 
 
 def normalize_codes(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -78,8 +79,9 @@ def impute_group_median(
 ) -> DataFrame:
     """Fill nulls with the group's lower median, or else the table's, and round all values.
 
-    Null is a group of its own. The frame is read more than once, so store a costly one first.
+    Null is a group of its own. Unless `exact`, the medians come from sketches.
     """
+    frame = reusable(frame)
     quantile = exact_quantile if exact else approximate_quantile
 
     def group_medians(name: str) -> DataFrame:

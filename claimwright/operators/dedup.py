@@ -25,7 +25,9 @@ def dedup_by_key(
     aggregates over all of a key's rows.
     """
     order = [*order_by, *(name for name in frame.columns if name not in order_by)]
-    survivors = frame.groupBy(*keys).agg(*named(_survivor=F.max(F.struct(*order)), **totals))
+    # This aggregate sorts by key. Ids tend to share a prefix, so a leading hash sorts them faster.
+    groups = frame.groupBy(F.xxhash64(*keys), *keys)
+    survivors = groups.agg(*named(_survivor=F.max(F.struct(*order)), **totals))
     return survivors.select(*(F.col("_survivor")[c].alias(c) for c in frame.columns), *totals)
 
 

@@ -13,6 +13,8 @@ from claimwright.session import scratch_folder
 
 T = TypeVar("T")
 
+# Size estimates start from compressed files and can be low by a factor of ten or more.
+ONE_TASK_BYTES = 256 * 1024
 BUSY_CORE_BYTES = 32 * 1024 * 1024
 
 
@@ -21,12 +23,17 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`, and so fits one task."""
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether sorting the frame in one task costs less than planning anything cleverer."""
+    return can_broadcast(frame) and estimated_bytes(frame) <= ONE_TASK_BYTES
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -42,13 +49,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """A frame that is cheap to read more than once: stored if computing it takes a shuffle."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return materialize(frame) if "Exchange hashpartitioning" in plan else frame
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Give a summary of a large table its true size before a join is planned around it.
 
     The optimizer takes an aggregate to be as large as its input, and would shuffle the other
     side of the join only to find out otherwise.
     """
-    return summary if is_small(summary) else materialize(summary)
+    return summary if can_broadcast(summary) else materialize(summary)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -62,6 +75,16 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key)
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks a file scan deserves by its bytes; more than that are best coalesced.
+
+    Spark charges 4 MB for opening a file, so thousands of small ones make hundreds of idle tasks,
+    and as many small files downstream.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(cores, estimated_bytes(scan) // BUSY_CORE_BYTES)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8
 ) -> list[T]:

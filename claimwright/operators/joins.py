@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.operators.execution import is_small, shuffle_partitions
+from claimwright.operators.execution import can_broadcast, reusable, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are never more than 1,000 hot keys.
 HOT_KEY_SHARE = 0.001
@@ -40,10 +40,10 @@ def enrich(
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     keys = {own: f"_lookup_{other}" for own, other in on.items()}
     lookup = lookup.withColumnsRenamed({other: keys[own] for own, other in on.items()})
-    if is_small(lookup):
+    if can_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif not facts.isStreaming:
-        facts, lookup = _salt_hot_keys(facts, lookup, keys)
+        facts, lookup = _salt_hot_keys(reusable(facts), lookup, keys)
         keys["_salt"] = "_lookup_salt"
     matches = [
         F.col(own).eqNullSafe(F.col(other)) if null_safe else F.col(own) == F.col(other)

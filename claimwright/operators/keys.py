@@ -80,7 +80,7 @@ def join_audit(facts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     `rows_at_default` counts the rows that leave a step with the default in the lookup's first
     column. Match counts are multiplied, so the audit never produces the rows that it warns of.
     """
-    steps = []
+    facts, steps = facts.select(*(lookup.key for lookup in lookups)), []
     rows = F.lit(1).cast("long")
     for step, lookup in enumerate(lookups, start=1):
         watched, default = next(iter(lookup.defaults.items()))

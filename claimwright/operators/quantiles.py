@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import magnitude_cell, share_of
-from claimwright.operators.execution import is_small, materialize
+from claimwright.operators.execution import is_tiny, measured
 from claimwright.operators.joins import enrich
 
 # An approximate quantile is off by at most one position in this many.
 SKETCH_ACCURACY = 10_000
+CELL_WIDTH = 1 / 32
 
 
 def approximate_quantile(
@@ -30,21 +31,21 @@ def exact_quantile(
 
     A share of 0.5 gives the lower median. Null is a group; a group without values has no row.
 
-    Spark's own exact percentile holds a group's values in memory, so only small inputs use it. For
+    Spark's own exact percentile holds a group's values in memory, so only tiny inputs use it. For
     the others, a first scan counts rows per narrow cell of magnitude and finds the cell that holds
     the position, and a second counts the distinct values in that cell only. The windows thus see a
-    few thousand cells, and then the cent amounts of one cell, however many rows a group has.
+    few hundred cells, and then the cent amounts of one cell, however many rows a group has.
     """
     values = frame.select(*by, column).where(F.col(column).isNotNull())
-    if is_small(values):
+    if is_tiny(values):
         direct = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY `{column}`)")
         direct = direct.cast(values.schema[column].dataType).alias(column)
         return values.groupBy(*by).agg(direct).where(F.col(column).isNotNull())
 
     size = F.sum("count").over(Window.partitionBy(*by))
     position = F.greatest(F.ceil(share_of(size, share)).cast("long"), F.lit(1))
-    values = values.withColumn("_cell", magnitude_cell(F.col(column)))
-    cells = materialize(_holder(values.groupBy(*by, "_cell").count(), by, "_cell", position))
+    values = values.withColumn("_cell", magnitude_cell(F.col(column), CELL_WIDTH))
+    cells = measured(_holder(values.groupBy(*by, "_cell").count(), by, "_cell", position))
     inside = enrich(values, cells, [*by, "_cell"], how="inner", null_safe=True)
     counts = inside.groupBy(*by, "_position", column).count()
     return _holder(counts, by, column, F.col("_position")).drop("_position")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.operators.execution import is_small, materialize, measured, shuffle_partitions
+from claimwright.operators.execution import is_tiny, materialize, measured, shuffle_partitions
 from claimwright.operators.joins import enrich
 
 
@@ -53,8 +53,8 @@ def total_before(
     range-partitioned, and stored so that a retry sees the same ranges.
     """
     if section is None:
-        frame = measured(frame)
-        if is_small(frame):
+        frame = frame if is_tiny(frame) else materialize(frame)
+        if is_tiny(frame):
             return frame.withColumn(name, _sum_before(weight, by, order_by))
         ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, *order_by)
         frame = materialize(ranged.withColumn("_section", F.spark_partition_id()))
@@ -63,7 +63,8 @@ def total_before(
 
     sections = [*by, "_section"]
     totals = frame.groupBy(*sections).agg(F.sum(weight).alias("_total"))
-    starts = totals.select(*sections, _sum_before(F.col("_total"), by, ["_section"]).alias("_start"))
+    start = _sum_before(F.col("_total"), by, ["_section"])
+    starts = totals.select(*sections, start.alias("_start"))
     return (
         enrich(frame, measured(starts), sections, null_safe=True)
         .withColumn(name, F.col("_start") + _sum_before(weight, sections, order_by))

@@ -47,4 +47,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: str) -> D
     """A few Python rows as a table of known size, which Spark reads without a Python worker."""
     schema = StructType.fromDDL(layout)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)

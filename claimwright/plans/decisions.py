@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import wide
 from claimwright.operators import checks, keys, profiling
-from claimwright.operators.execution import concurrently, materialize, measured
+from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.lineage import stamp_clean_folder
 from claimwright.schemas import LABEL, RECORDED_DENIED
 from claimwright.sources.tables import read_raw_tables
@@ -80,16 +80,16 @@ def wide_claims(
 def wide_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the wide table's lookups multiply rows or fall back on defaults."""
     raw = read_raw_tables(spark, data_dir)
-    return keys.join_audit(measured(wide.prepare_claims(raw.claims)), wide.lookups(raw))
+    return keys.join_audit(wide.prepare_claims(raw.claims), wide.lookups(raw))
 
 
 def wide_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rule decisions by tier and reason, and hold the denial rate against its target."""
     raw = read_raw_tables(spark, data_dir)
-    return wide.decision_report(measured(wide.prepare_claims(raw.claims)), raw)
+    return wide.decision_report(wide.prepare_claims(raw.claims), raw)
 
 
 def wide_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the wide table in one row: denials, distinct keys, placeholders and the mean bill."""
     raw = read_raw_tables(spark, data_dir)
-    return wide.layer_report(wide.wide_claims(measured(wide.prepare_claims(raw.claims)), raw))
+    return wide.layer_report(wide.wide_claims(wide.prepare_claims(raw.claims), raw))

@@ -66,7 +66,8 @@ WIDE_JOIN_AUDIT = f"WITH {LOOKUP_STEPS}" + "\nUNION ALL".join(
 
 WIDE_DECISION_REPORT = f"""
 SELECT *,
-       {percent("sum(row_count * denial_flag) OVER ()", "sum(row_count) OVER ()", 2)} AS denial_rate,
+       {percent("sum(row_count * denial_flag) OVER ()", "sum(row_count) OVER ()", 2)}
+         AS denial_rate,
        denial_rate NOT BETWEEN 20 AND 45 AS rate_warning
 FROM (
   SELECT denial_flag, risk_tier, denial_reason_code, count(*) AS row_count,

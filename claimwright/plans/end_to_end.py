@@ -16,7 +16,7 @@ from claimwright.ml.boosting import BoostSettings, fit_boosted
 from claimwright.ml.examples import split_examples, subset
 from claimwright.ml.runs import load_run
 from claimwright.operators.checks import reconcile_write
-from claimwright.operators.execution import concurrently, materialize
+from claimwright.operators.execution import concurrently
 from claimwright.operators.lineage import PROCESSED_AT
 from claimwright.operators.shaping import small_table
 from claimwright.plans import explanation, policies, preparation, training, trusted
@@ -53,18 +53,19 @@ def _clean(workspace: Workspace, data_dir: str) -> None:
 
 
 def _label(workspace: Workspace, data_dir: str) -> None:
-    preparation.store_labels(workspace, *_tables(workspace, "clean_claims", "clean_procedure_costs"))
+    claims, costs = _tables(workspace, "clean_claims", "clean_procedure_costs")
+    preparation.store_labels(workspace, claims, costs)
 
 
 def _join_lookups(workspace: Workspace, data_dir: str) -> None:
     lookups = (f"clean_{dataset.table}" for dataset in DATASETS[1:])
-    base = features.claim_base(*_tables(workspace, preparation.LABELLED_TABLE, *lookups))
-    workspace.save_table(preparation.BASE_TABLE, base)
+    star = features.ClaimStar.of(*_tables(workspace, preparation.LABELLED_TABLE, *lookups))
+    workspace.save_table(preparation.BASE_TABLE, star.base())
 
 
 def _derive_features(workspace: Workspace, data_dir: str) -> None:
     candidates = features.model_features(workspace.table(preparation.BASE_TABLE))
-    preparation.store_features(workspace, materialize(candidates))
+    preparation.store_features(workspace, candidates)
 
 
 def _train(workspace: Workspace, data_dir: str) -> None:
@@ -73,7 +74,8 @@ def _train(workspace: Workspace, data_dir: str) -> None:
     model = fit_boosted(subset(split, "train"), settings)
     tested = model.score(subset(split, "test"))
     run_id, _ = training.keep_run(workspace, "boosted", model, asdict(settings), tested)
-    workspace.save_table(CURRENT_RUN_TABLE, small_table(workspace.spark, [[run_id]], "run_id string"))
+    current = small_table(workspace.spark, [[run_id]], "run_id string")
+    workspace.save_table(CURRENT_RUN_TABLE, current)
 
 
 def _explain(workspace: Workspace, data_dir: str) -> None:

@@ -1,10 +1,10 @@
-"""CSV ingestion restated in DuckDB SQL, by regular expression. Tests compare the jobs with these."""
+"""CSV ingestion restated in DuckDB SQL. Tests compare the jobs with these."""
 
 from claimwright.schemas import CLAIMS, COSTS, DIAGNOSES, PROVIDERS, Dataset
 
 DELIVERED_LINES = r"""
 SELECT dataset, file_name, received_at, header,
-       [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE field[:-2] END, '')
+       [nullif(if(field[1] = '"', replace(field[2:-3], '""', '"'), field[:-2]), '')
         FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),')] AS fields
 FROM (
   SELECT dataset, file_name, received_at, string_split(lines[1], ',') AS header,

@@ -96,7 +96,7 @@ def policy_letters(
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
-    """Write a letter for every pre-check claim. A denial quotes a policy for each of its reasons."""
+    """Write a letter for every pre-check claim. A denial quotes a policy for each reason."""
     workspace = workspace or Workspace(spark)
     index, wording, (model, claims) = concurrently(
         spark,
@@ -168,7 +168,8 @@ def search_policy_index(
     """Find the passages whose embeddings come closest to each sentence of the reason catalog."""
     index = build_policy_index(spark, data_dir, workspace, encoder)
     queries = _reason_queries(spark, data_dir)
-    questions = encoder.embed(queries.select(F.col("query").alias("question_id")).distinct(), "question_id")
+    sentences = queries.select(F.col("query").alias("question_id")).distinct()
+    questions = encoder.embed(sentences, "question_id")
     passages = index.withColumnRenamed("chunk_id", "passage_id")
     matches = vectors.nearest(questions, passages, k, encoder.dimensions).withColumnsRenamed(
         {"question_id": "query", "passage_id": "chunk_id"}
@@ -194,7 +195,8 @@ def embed_policies_pretrained(
     )
     encoder = SentenceEncoder(model_dir or f"{data_dir}/sentence_model")
     texts = spread(stacked({"passage": passages, "reason": sentences}, "kind"), "text_id")
-    return (workspace or Workspace(spark)).save_table("sentence_vectors", encoder.embed(texts, "text"))
+    workspace = workspace or Workspace(spark)
+    return workspace.save_table("sentence_vectors", encoder.embed(texts, "text"))
 
 
 def nearest_passages(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

@@ -11,6 +11,7 @@ from claimwright.claims import cleaning, features, labels
 from claimwright.operators import profiling
 from claimwright.operators.encoding import code_book
 from claimwright.operators.execution import concurrently, materialize
+from claimwright.operators.shaping import small_table
 from claimwright.schemas import CLAIMS, COSTS, DENIED, DIAGNOSES, FEATURES, LABEL, PROVIDERS
 from claimwright.sources.tables import ClaimTables, read_tables
 from claimwright.sources.workspace import Workspace
@@ -44,15 +45,13 @@ def _cleaned(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return concurrently(spark, (partial(CLEANERS[name], table) for name, table in tables))
 
 
-def _base(spark: SparkSession, data_dir: str, noise: float = labels.LABEL_NOISE) -> DataFrame:
+def claim_star(
+    spark: SparkSession, data_dir: str, noise: float = labels.LABEL_NOISE
+) -> features.ClaimStar:
+    """Clean the four raw tables and label the claims."""
     claims, providers, diagnoses, costs = _cleaned(spark, data_dir, *ClaimTables._fields)
     labelled = labels.labelled_claims(claims, costs, noise)
-    return features.claim_base(labelled, providers, diagnoses, costs)
-
-
-def feature_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all raw claims, those with gaps included."""
-    return materialize(features.model_features(materialize(_base(spark, data_dir))))
+    return features.ClaimStar.of(labelled, providers, diagnoses, costs)
 
 
 def store_labels(workspace: Workspace, claims: DataFrame, costs: DataFrame) -> DataFrame:
@@ -66,17 +65,16 @@ def store_labels(workspace: Workspace, claims: DataFrame, costs: DataFrame) -> D
 
 def store_features(workspace: Workspace, candidates: DataFrame) -> DataFrame:
     """Overwrite the feature table with the complete rows, and report those that are left out."""
-    report = partial(
-        workspace.reports,
-        "features",
-        null_counts=profiling.null_profile(candidates, [*FEATURES, LABEL]),
-        left_out=features.incomplete_claims(candidates),
-    )
-
-    def store() -> DataFrame:
-        return workspace.save_table(FEATURE_TABLE, features.feature_table(candidates, "drop"))
-
-    return concurrently(workspace.spark, [store, report])[0]
+    gaps = workspace.report("features/left_out", features.feature_gaps(candidates))
+    null_counts = dict.fromkeys([*FEATURES, LABEL], 0)
+    null_counts.update(gaps.groupBy("column_name").count().collect())
+    complete = features.feature_table(candidates, null_counts, on_null="drop")
+    counts = small_table(workspace.spark, null_counts.items(), "column_name string, nulls bigint")
+    writes = [
+        partial(workspace.save_table, FEATURE_TABLE, complete),
+        partial(workspace.report, "features/null_counts", counts),
+    ]
+    return concurrently(workspace.spark, writes)[0]
 
 
 def final_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,22 +107,23 @@ def label_claims(
 
 def claim_base(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write the labelled claims joined to their trusted lookups, for features and analysis."""
-    return (workspace or Workspace(spark)).save_table(BASE_TABLE, _base(spark, data_dir))
+    base = claim_star(spark, data_dir).base()
+    return (workspace or Workspace(spark)).save_table(BASE_TABLE, base)
 
 
 def claim_features(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Write the model's input: twelve features and the label of every claim that has them all."""
-    return store_features(workspace or Workspace(spark), feature_candidates(spark, data_dir))
+    return store_features(workspace or Workspace(spark), claim_star(spark, data_dir).features())
 
 
 def provider_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each claim the features kept from the model, such as its provider's denial record."""
-    return features.analysis_features(materialize(_base(spark, data_dir, noise=0)))
+    return features.analysis_features(claim_star(spark, data_dir, noise=0).claims)
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbers that stand for each specialty, diagnosis category and region."""
-    book = code_book(_base(spark, data_dir), list(features.MISSING_CODES))
+    book = code_book(claim_star(spark, data_dir).base(), list(features.MISSING_CODES))
     return book.withColumnRenamed("row_count", "claim_count")

@@ -11,7 +11,7 @@ from claimwright.plans.trusted_sql import (
 LAYERS = f"""
 WITH scored AS (
   SELECT *,
-         CASE WHEN expected_cost > 0 THEN {rounded("billed_amount / expected_cost", 4)} END AS ratio,
+         if(expected_cost > 0, {rounded("billed_amount / expected_cost", 4)}, NULL) AS ratio,
          CASE WHEN ratio > 2 THEN 4 WHEN ratio > 1.5 THEN 2 ELSE 0 END AS billing_points,
          pre_risk_score + billing_points AS final_risk_score,
          CASE WHEN final_risk_score = 0 THEN 'None' WHEN final_risk_score <= 2 THEN 'Low'

@@ -90,7 +90,8 @@ def explore_raw_claims(
         "negative_amounts": F.count_if(billed < 0),
         "extreme_amounts": F.count_if(billed > profiling.EXTREME_AMOUNT),
     }
-    ids = named(unique_claims=F.count("claim_id"), repeated_claim_ids=F.count_if(F.col("count") > 1))
+    is_repeated = F.col("count") > 1
+    ids = named(unique_claims=F.count("claim_id"), repeated_claim_ids=F.count_if(is_repeated))
     return side_by_side(
         claims.agg(*named(total_rows=rows, **gaps, **amounts)),
         claims.groupBy("claim_id").count().agg(*ids),
@@ -176,7 +177,8 @@ def duplicate_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billed_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count the billed amounts in bins of equal width."""
-    histogram = profiling.histogram(read_table(spark, data_dir, CLAIMS.table), "billed_amount", bins)
+    claims = read_table(spark, data_dir, CLAIMS.table)
+    histogram = profiling.histogram(claims, "billed_amount", bins)
     return histogram.withColumnRenamed("row_count", "claim_count")
 
 
@@ -212,8 +214,8 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coverage(raw: ClaimTables) -> DataFrame:
-    lookups = zip(DATASETS[1:], raw[1:])
-    return union_all(keys.join_coverage(raw.claims, table, dataset.key) for dataset, table in lookups)
+    lookups = zip(raw[1:], (dataset.key for dataset in DATASETS[1:]))
+    return union_all(keys.join_coverage(raw.claims, table, key) for table, key in lookups)
 
 
 def unlisted_keys(spark: SparkSession, data_dir: str) -> DataFrame:

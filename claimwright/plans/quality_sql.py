@@ -61,7 +61,8 @@ KEY_UNIQUENESS = UNION.join(
     f"""
     SELECT '{dataset.table}' AS table_name, '{dataset.key}' AS key_column, count(*) AS row_count,
            {len(dataset.columns) + 1} AS column_count, count(*) - count({dataset.key}) AS null_keys,
-           count(DISTINCT {dataset.key}) AS distinct_keys, row_count - distinct_keys AS surplus_rows,
+           count(DISTINCT {dataset.key}) AS distinct_keys,
+           row_count - distinct_keys AS surplus_rows,
            count(*) - count(DISTINCT [{dataset.key}]) AS surplus_rows_null_as_key,
            count(DISTINCT upper(trim({dataset.key}, ' '))) AS distinct_clean_keys
     FROM {dataset.table}"""
@@ -88,7 +89,8 @@ bins AS (
         FROM span)
 )
 SELECT bin, lower_edge, upper_edge, count(billed_amount) AS claim_count
-FROM bins LEFT JOIN claims ON billed_amount >= lower_edge AND (billed_amount < upper_edge OR is_last)
+FROM bins
+LEFT JOIN claims ON billed_amount >= lower_edge AND (billed_amount < upper_edge OR is_last)
 GROUP BY ALL"""
 
 CODE_FORMAT_AUDIT = UNION.join(

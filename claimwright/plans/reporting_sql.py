@@ -108,7 +108,8 @@ FROM claims JOIN procedure_costs USING (procedure_code) WHERE expected_cost > 0"
 
 TOP_OVERPRICED_CLAIMS = f"""
 SELECT (row_number() OVER (ORDER BY billing_ratio DESC NULLS LAST, claim_id NULLS LAST,
-                           procedure_code, billed_amount NULLS LAST, expected_cost))::INT AS place, *
+                           procedure_code, billed_amount NULLS LAST, expected_cost))::INT AS place,
+       *
 FROM ({PRICE_CHECK}) QUALIFY place <= 25"""
 
 HIGH_COST_CLAIMS = f"""

@@ -11,7 +11,7 @@ from claimwright.ml import examples, metrics, trees
 from claimwright.ml.scoring import DECISION_COLUMNS, score_claims
 from claimwright.operators.checks import require_columns
 from claimwright.operators.execution import materialize
-from claimwright.plans.preparation import feature_candidates
+from claimwright.plans.preparation import claim_star
 from claimwright.schemas import DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PRECHECK_TABLE
 from claimwright.sources.tables import read_table, read_tables
 from claimwright.sources.workspace import Workspace
@@ -52,8 +52,8 @@ def score_raw_claims(
     Claims that lack a feature get no decision, and are listed in `reports/unscored_claims`.
     """
     model = trees.load_model(read_table(spark, data_dir, MODEL_TABLE), run_id)
-    candidates = feature_candidates(spark, data_dir)
-    (workspace or Workspace(spark)).report("unscored_claims", features.incomplete_claims(candidates))
+    candidates = claim_star(spark, data_dir).features()
+    (workspace or Workspace(spark)).report("unscored_claims", features.feature_gaps(candidates))
     decisions = score_claims(model, candidates.dropna(subset=FEATURES))
     return decisions.select("claim_id", *DECISION_COLUMNS)
 

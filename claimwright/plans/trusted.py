@@ -102,13 +102,13 @@ def clean_claims(
 
 def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disclose how many of the trusted claims carry filled-in rather than delivered values."""
-    claims = cleaning.flagged_claims(read_table(spark, data_dir, CLAIMS.table))
-    return cleaning.imputation_summary(claims)
+    claims = cleaning.tidy_claims(read_table(spark, data_dir, CLAIMS.table))
+    return cleaning.imputation_summary(cleaning.flag_gaps(claims))
 
 
 def procedure_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the amount that would fill each procedure's missing bills, from sketches."""
-    claims = cleaning.flagged_claims(read_table(spark, data_dir, CLAIMS.table))
+    claims = cleaning.tidy_claims(read_table(spark, data_dir, CLAIMS.table))
     return cleaning.procedure_median_estimates(claims)
 
 
@@ -116,7 +116,7 @@ def procedure_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned claims and codes that can be given a benchmark, ahead of labelling."""
     claims, costs = read_tables(spark, data_dir, CLAIMS.table, COSTS.table)
     overlap = keys.key_overlap(
-        cleaning.flagged_claims(claims), normalize_codes(costs, [COSTS.key]), COSTS.key, UNKNOWN_CODE
+        cleaning.tidy_claims(claims), normalize_codes(costs, [COSTS.key]), COSTS.key, UNKNOWN_CODE
     )
     return overlap.withColumnsRenamed(
         {"unknown_rows": "unknown_claims", "coded_rows": "coded_claims"}

@@ -59,9 +59,10 @@ def upsert_claim_deliveries(
 def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered rows that are new or newer. A small delivery never shuffles the stored side."""
     stored_at = F.col("stored_at")
-    known = stored.join(delivered, "claim_id", "left_semi")
+    versions = stored.select("claim_id", F.col(LOAD_TIME).alias("stored_at"))
+    known = versions.join(delivered, "claim_id", "left_semi")
     return (
-        delivered.join(known.select("claim_id", F.col(LOAD_TIME).alias("stored_at")), "claim_id", "left")
+        delivered.join(known, "claim_id", "left")
         .where(stored_at.isNull() | (F.col(LOAD_TIME) > stored_at))
         .withColumn("merge_action", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
         .drop("stored_at")

@@ -17,4 +17,5 @@ SELECT * EXCLUDE (is_stored),
             WHEN count(*) OVER (PARTITION BY claim_id) = 2 THEN 'updated'
             ELSE 'inserted' END AS merge_action
 FROM sides
-QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY ingestion_time DESC, is_stored DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY ingestion_time DESC, is_stored DESC) = 1
+"""

@@ -41,7 +41,8 @@ def _nearest_cell(centroids: pa.Table) -> Column:
         centres = vectors.unit_matrix(matrix).T
         starts = range(0, len(embeddings), vectors.PRODUCT_ROWS)
         blocks = (vectors.unit_matrix(embeddings.slice(s, vectors.PRODUCT_ROWS)) for s in starts)
-        return pa.array(np.concatenate([cells[(block @ centres).argmax(axis=1)] for block in blocks]))
+        closest = np.concatenate([(block @ centres).argmax(axis=1) for block in blocks])
+        return pa.array(cells[closest])
 
     return nearest("embedding")
 
@@ -49,9 +50,8 @@ def _nearest_cell(centroids: pa.Table) -> Column:
 def _fit_centroids(passages: DataFrame, rows: int) -> pa.Table:
     """Spherical k-means from pseudo-random seeds. A large library is fitted on a sample."""
     count = min(MAX_CELLS, math.isqrt(rows) + 1)
-    stride = max(1, rows // (count * TRAINING_ROWS_PER_CELL))
-    if stride > 1:
-        passages = materialize(passages.where(vectors.block_number("passage_id", stride) == 0))
+    if rows > count * TRAINING_ROWS_PER_CELL:
+        passages = materialize(passages.sample(count * TRAINING_ROWS_PER_CELL / rows, seed=42))
     seeds = passages.orderBy(F.xxhash64("passage_id")).limit(count).select("embedding").toArrow()
     centroids = seeds.append_column("cell", pa.array(np.arange(seeds.num_rows, dtype=np.int32)))
     directions = Normalizer(inputCol="vector", outputCol="direction").transform(
@@ -59,7 +59,8 @@ def _fit_centroids(passages: DataFrame, rows: int) -> pa.Table:
     )
     mean = vector_to_array(Summarizer.mean(F.col("direction")), "float32")
     for _ in range(REFINEMENTS):
-        means = directions.groupBy(_nearest_cell(centroids).alias("cell")).agg(mean.alias("embedding"))
+        assigned = directions.withColumn("cell", _nearest_cell(centroids))
+        means = assigned.groupBy("cell").agg(mean.alias("embedding"))
         refined = means.where(F.exists("embedding", lambda x: x != 0)).toArrow()
         centroids = refined if refined.num_rows else centroids
     return centroids
@@ -76,7 +77,7 @@ class CellIndex(NamedTuple):
         cls, workspace: Workspace, name: str, passages: DataFrame, dimensions: int = DIMENSIONS
     ) -> CellIndex:
         """Index every usable passage, and store the index in the workspace's folder `name`."""
-        stored = vectors.usable(passages, dimensions).select("passage_id", "source_doc", "embedding")
+        stored = vectors.usable(passages, dimensions).select(*vectors.PASSAGE_COLUMNS)
         centroids = _fit_centroids(stored, passages.count())
         assigned = stored.withColumn("cell", _nearest_cell(centroids)).sortWithinPartitions("cell")
         assigned = workspace.save_folder(f"{name}/passages", assigned)
@@ -113,19 +114,8 @@ class CellIndex(NamedTuple):
                 F.ceil(F.col("size") / passage_block).alias("down"),
             )
         )
-        across, down = F.col("across"), F.col("down")
-        return vectors.search_tiles(
-            enrich(visits, layout, "cell", how="inner")
-            .withColumn("x", vectors.block_number("question_id", across))
-            .withColumn("y", vectors.every_block(down))
-            .drop("across", "down"),
-            enrich(self.passages, layout, "cell", how="inner")
-            .withColumn("y", vectors.block_number("passage_id", down))
-            .withColumn("x", vectors.every_block(across))
-            .drop("across", "down"),
-            ["cell", "x", "y"],
-            k,
-        )
+        sides = (enrich(side, layout, "cell", how="inner") for side in (visits, self.passages))
+        return vectors.search_tiles(*sides, k, within=["cell"])
 
     def _cells_to_visit(self, probes: int, candidates: int) -> Column:
         table = self.cells.toArrow()

@@ -111,7 +111,9 @@ class SentenceEncoder:
         return [tokenizer.post_process(window).ids for window in [tokens, *tokens.overflowing]]
 
     def _encode(self, network, tokenizer, texts: list[str]) -> np.ndarray:
-        windows = [(n, ids) for n, text in enumerate(texts) for ids in self._windows(tokenizer, text)]
+        windows = [
+            (row, ids) for row, text in enumerate(texts) for ids in self._windows(tokenizer, text)
+        ]
         # Windows of like length go together, so that little time is spent on padding.
         windows.sort(key=lambda window: len(window[1]))
         sums = np.zeros((len(texts), self.dimensions))
@@ -128,6 +130,10 @@ def _token_sums(network, windows) -> np.ndarray:
     mask = np.arange(sizes.max()) < sizes[:, None]
     padded = np.zeros(mask.shape, np.int64)
     padded[mask] = np.concatenate(windows)
-    offered = {"input_ids": padded, "attention_mask": mask.astype(np.int64), "token_type_ids": 0 * padded}
+    offered = {
+        "input_ids": padded,
+        "attention_mask": mask.astype(np.int64),
+        "token_type_ids": np.zeros_like(padded),
+    }
     vectors = network.run(None, {slot.name: offered[slot.name] for slot in network.get_inputs()})[0]
     return (vectors * mask[:, :, None]).sum(axis=1, dtype=np.float64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.numbers import round_half_up
+from claimwright.functions.numbers import ratio_or_zero, round_half_up
 from claimwright.functions.text import is_blank, words
 from claimwright.operators.execution import materialize
 from claimwright.operators.joins import enrich
@@ -19,7 +19,9 @@ FALLBACK_WORD = ""
 def with_word_counts(frame: DataFrame, column: str) -> DataFrame:
     """Add a text's `word_counts` and their `squared_norm`, from runs in its sorted words."""
     ordered, ends = F.col("_words"), F.col("_ends")
-    run_ends = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
+    run_ends = F.transform(
+        ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)
+    )
     runs = F.transform(
         ends,
         lambda end, i: F.struct(
@@ -63,7 +65,8 @@ def search(queries: DataFrame, index: DataFrame, k: int = 2) -> DataFrame:
     )
 
     dot = F.sum(F.col("uses").cast("long") * F.col("query_uses"))
-    cosine = F.coalesce(F.try_divide(dot, F.sqrt(F.max("squared_norm") * F.max("query_norm"))), F.lit(0.0))
+    lengths = F.sqrt(F.max("squared_norm") * F.max("query_norm"))
+    cosine = ratio_or_zero(dot, lengths)
     scored = (
         enrich(postings, materialize(terms), "word", how="inner")
         .groupBy("query", "chunk_id")

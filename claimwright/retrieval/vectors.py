@@ -12,13 +12,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from claimwright.operators.ranking import top_k_per_group
 from claimwright.retrieval.encoders import DIMENSIONS
 
+PASSAGE_COLUMNS = ("passage_id", "source_doc", "embedding")
+
 # A task holds at most about this many questions and passages at a time.
 QUESTION_BLOCK = 4_096
 PASSAGE_BLOCK = 50_000
@@ -42,12 +44,11 @@ def unit_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def block_number(key: str, blocks: Column | int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def every_block(blocks: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(0), (F.lit(blocks) - 1).cast("int")))
+def _into_tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Turn the two block counts into block numbers: one by key, and every one of the other side."""
+    every_block = F.sequence(F.lit(0), (F.col(other) - 1).cast("int"))
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64(key), own).cast("int"))
+    return dealt.withColumn(other, F.explode(every_block))
 
 
 def _best_matches(questions: pa.Table, passages: pa.Table, k: int) -> pa.Table:
@@ -59,7 +60,8 @@ def _best_matches(questions: pa.Table, passages: pa.Table, k: int) -> pa.Table:
     for first in range(0, count, PRODUCT_ROWS):
         cosines = asked @ unit_matrix(passages["embedding"].slice(first, PRODUCT_ROWS)).T
         similarities = np.floor((1 + cosines) * 5_000 + 0.5).astype(np.int64)
-        best = np.hstack([best, similarities * count + count - 1 - first - np.arange(cosines.shape[1])])
+        nearness = count - 1 - first - np.arange(cosines.shape[1])
+        best = np.hstack([best, similarities * count + nearness])
         if best.shape[1] > k:
             best = np.partition(best, -k, axis=1)[:, -k:]
     similarities, nearness = np.divmod(best.ravel(), count)
@@ -85,11 +87,12 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 def search_tiles(
-    questions: DataFrame, passages: DataFrame, tile: Iterable[str], k: int
+    questions: DataFrame, passages: DataFrame, k: int, within: Iterable[str] = ()
 ) -> DataFrame:
-    """Rank the matches between questions and passages that share the `tile` columns.
+    """Rank the matches between the questions and passages that agree in the columns `within`.
 
-    The caller keeps tiles within the block sizes, and lets no pair meet twice.
+    Both sides say into how many blocks to cut the questions (`across`) and the passages (`down`).
+    Each pair of blocks is one tile, which is all that a task holds at a time.
     """
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -97,6 +100,9 @@ def search_tiles(
             return _best_matches(asked, stored, k)
         return pa.table({})
 
+    questions = _into_tiles(questions, "question_id", "across", "down")
+    passages = _into_tiles(passages, "passage_id", "down", "across")
+    tile = [*within, "across", "down"]
     tiles = questions.groupBy(*tile).cogroup(passages.groupBy(*tile))
     return _ranked(tiles.applyInArrow(search, _match_schema(questions, passages)), k)
 
@@ -115,17 +121,13 @@ def nearest(
     questions than that meet the passages in shuffled tiles.
     """
     questions = usable(questions, dimensions).select("question_id", "embedding")
-    stored = usable(passages, dimensions).select("passage_id", "source_doc", "embedding")
+    stored = usable(passages, dimensions).select(*PASSAGE_COLUMNS)
     asked = questions.limit(question_block + 1).toArrow()
     if asked.num_rows > question_block:
         across = math.ceil(questions.count() / question_block)
         down = max(1, math.ceil(passages.count() / passage_block))
-        return search_tiles(
-            questions.withColumn("x", block_number("question_id", across)).withColumn("y", every_block(down)),
-            stored.withColumn("y", block_number("passage_id", down)).withColumn("x", every_block(across)),
-            ["x", "y"],
-            k,
-        )
+        grid = {"across": F.lit(across), "down": F.lit(down)}
+        return search_tiles(questions.withColumns(grid), stored.withColumns(grid), k)
 
     shared = questions.sparkSession.sparkContext.broadcast(asked)
 

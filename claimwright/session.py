@@ -16,7 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -24,7 +23,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a UTC session. Without `master`, the choice of spark-submit stands."""
-    builder = SparkSession.builder.appName("claimwright").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("claimwright")
+    builder = builder.config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

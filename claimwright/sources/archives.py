@@ -60,4 +60,4 @@ def source_file_name() -> Column:
     """In a file scan, the base name under which each row's file was delivered."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     restored = F.try_url_decode(F.substr(name, F.lit(len(ESCAPE_MARKER) + 1)))
-    return F.coalesce(F.when(F.col("_metadata.file_name").startswith(ESCAPE_MARKER), restored), name)
+    return F.coalesce(F.when(name.startswith(ESCAPE_MARKER), restored), name)

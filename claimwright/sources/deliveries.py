@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from claimwright.functions.parsing import WHOLE_NUMBER, parse
 from claimwright.operators.cleaning import cast_columns
+from claimwright.operators.execution import task_count
 from claimwright.operators.joins import enrich
 from claimwright.schemas import DATASETS, LOAD_TIME, Dataset
 from claimwright.sources import filesystem
@@ -50,12 +51,13 @@ def _typed(fields: DataFrame, dataset: Dataset) -> DataFrame:
 
 def read_typed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """A folder of CSV files under the declared schema, with `source_file` and `modified_at`."""
-    fields = spark.read.csv(folder, _as_text(dataset), header=True, **CSV_DIALECT).select(
+    files = spark.read.csv(folder, _as_text(dataset), header=True, **CSV_DIALECT)
+    fields = files.select(
         "*",
         source_file_name().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
-    return _typed(fields, dataset)
+    return _typed(fields, dataset).coalesce(task_count(files))
 
 
 def read_inferred(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
@@ -64,9 +66,10 @@ def read_inferred(spark: SparkSession, folder: str, file_format: str = "csv") ->
     CSV types are inferred from all values. This is stricter than Spark's own inference, which
     takes dates in several layouts for timestamps and so hides that they need cleaning.
     """
-    rows = spark.read.load(folder, file_format, header=True, **CSV_DIALECT)
-    types = _infer_types(rows) if file_format == "csv" else {}
-    return cast_columns(rows.withColumn("source_file", source_file_name()), types)
+    files = spark.read.load(folder, file_format, header=True, **CSV_DIALECT)
+    rows = files.withColumn("source_file", source_file_name()).coalesce(task_count(files))
+    types = _infer_types(rows.drop("source_file")) if file_format == "csv" else {}
+    return cast_columns(rows, types)
 
 
 def _infer_types(texts: DataFrame) -> dict[str, DataType]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.errors import MissingInputError
+from claimwright.operators.execution import task_count
 from claimwright.sources import filesystem
 from claimwright.sources.archives import source_file_name, unpack
 from claimwright.sources.tables import read_table
@@ -19,7 +20,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.has_files(spark, folder, SUFFIX):
         raise MissingInputError(f"{folder} has no {SUFFIX} file")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-    return files.select(source_file_name().alias("source_doc"), F.col("value").alias("text"))
+    documents = files.select(source_file_name().alias("source_doc"), F.col("value").alias("text"))
+    return documents.coalesce(task_count(files))
 
 
 def read_policies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 from collections.abc import Sequence
 from functools import partial
 from typing import Literal
@@ -45,8 +46,8 @@ class Workspace:
 
     def catalog_name(self, name: str) -> str:
         """The full name of a table or view. The database is created on first use."""
-        location = self.path("tables").replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        location = _quoted(self.path("tables"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         return f"`{self.database}`.`{name}`"
 
     def has_table(self, name: str) -> bool:
@@ -80,9 +81,11 @@ class Workspace:
 
     def attach_table(self, name: str, path: str) -> str:
         """List existing Parquet files as an external table, and return its full name."""
-        full_name = self.catalog_name(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-        self.spark.catalog.createTable(full_name, filesystem.qualified(self.spark, path), "parquet")
+        full_name, path = self.catalog_name(name), filesystem.qualified(self.spark, path)
+        if self.spark.catalog.tableExists(full_name):
+            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(path)}")
+        else:
+            self.spark.catalog.createTable(full_name, path, "parquet")
         return full_name
 
     def save_folder(
@@ -119,6 +122,10 @@ class Workspace:
         return folder
 
 
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
 def _with_earlier_columns(
     frame: DataFrame, earlier: DataFrame, table: str, schema_mode: SchemaMode
 ) -> DataFrame:

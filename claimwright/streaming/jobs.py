@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from claimwright.claims import cleaning, reports, wide
 from claimwright.functions.text import clean_code
@@ -15,22 +16,13 @@ from claimwright.ml.scoring import DECISION_COLUMNS, score_claims
 from claimwright.ml.trees import load_model
 from claimwright.operators.dedup import dedup_by_key
 from claimwright.operators.execution import materialize
-from claimwright.operators.joins import enrich
-from claimwright.schemas import (
-    CLAIMS,
-    COSTS,
-    DEPLOYED_RUN,
-    LABEL,
-    LOAD_TIME,
-    MODEL_TABLE,
-    PRECHECK_TABLE,
-    RECORDED_DENIED,
-)
+from claimwright.schemas import CLAIMS, COSTS, DEPLOYED_RUN, LOAD_TIME, MODEL_TABLE, PRECHECK_TABLE
+from claimwright.sources import filesystem
 from claimwright.sources.changelog import ChangeLogTable
 from claimwright.sources.deliveries import LANDING, parse_file_rows
 from claimwright.sources.tables import read_table, stream_table
 from claimwright.sources.workspace import Workspace
-from claimwright.streaming.runner import append_to_folder, catch_up, state_on_disk
+from claimwright.streaming.runner import append_to_folder, catch_up
 
 __all__ = [
     "stream_ingest_claim_files",
@@ -40,15 +32,6 @@ __all__ = [
     "stream_score_claims",
 ]
 
-ALERT_COLUMNS = (
-    "claim_id",
-    "provider_id",
-    LOAD_TIME,
-    "denial_points",
-    "denial_reason_code",
-    "risk_tier",
-)
-
 
 def stream_ingest_claim_files(
     spark: SparkSession,
@@ -67,8 +50,12 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     Ids stay as they were sent, because they take part in breaking ties with rows yet to come.
     """
     raw_columns = [*CLAIMS.columns, LOAD_TIME]
-    key, total = clean_code("claim_id"), F.sum("submissions")
-    latest = dedup_by_key(versions.select(*raw_columns, "submissions"), [key], [LOAD_TIME], total=total)
+    latest = dedup_by_key(
+        versions.select(*raw_columns, "submissions"),
+        [clean_code("claim_id")],
+        order_by=[LOAD_TIME],
+        total=F.sum("submissions"),
+    )
     return latest.select(*raw_columns, F.col("total").alias("submissions"))
 
 
@@ -101,25 +88,30 @@ def stream_denial_alerts(
 ) -> DataFrame:
     """Raise one alert for each distinct submission that the denial rules reject.
 
-    Repeats are recognised by a fingerprint of the raw row, which is kept for alerts only.
+    A repeat can come any time later, so the stored alerts serve as the memory instead of an
+    ever-growing state store. Repeats share their load time, which lets a batch skip most of them.
     """
+    workspace = workspace or Workspace(spark)
+    name = "denial_alerts"
     costs = cleaning.clean_costs(read_table(spark, data_dir, COSTS.table))
-    usual_costs = materialize(costs.select("procedure_code", "average_cost"))
-    raw_row = F.to_json(F.struct(*CLAIMS.columns, F.unix_micros(LOAD_TIME).alias(LOAD_TIME)))
-    alerts = (
-        stream_table(spark, data_dir, CLAIMS.table, files_per_batch)
-        .withColumn("fingerprint", F.unhex(F.sha2(raw_row, 256)))
-        .transform(wide.standardize_submissions)
-        .transform(enrich, usual_costs, "procedure_code")
-        .transform(wide.apply_denial_rules)
-        .transform(wide.points_to_decision)
-        .where(F.col(LABEL) == RECORDED_DENIED)
-        .select("fingerprint", *ALERT_COLUMNS)
-        .dropDuplicates(["fingerprint"])
-        .drop("fingerprint")
-    )
-    with state_on_disk(spark):
-        return append_to_folder(alerts, workspace or Workspace(spark), "denial_alerts")
+    claims = stream_table(spark, data_dir, CLAIMS.table, files_per_batch)
+    alerts = wide.denial_alerts(claims, materialize(costs))
+    filesystem.make_folder(spark, workspace.path(name))
+
+    def stored() -> DataFrame:
+        layout = StructType([*alerts.schema, StructField("batch", LongType())])
+        return spark.read.load(workspace.path(name), workspace.file_format, layout)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        if batch_id:
+            [span] = batch.agg(F.min(LOAD_TIME), F.max(LOAD_TIME)).toArrow().to_pylist()
+            nearby = (F.col("batch") < batch_id) & F.col(LOAD_TIME).between(*span.values())
+            fresh = fresh.join(stored().where(nearby), "submission", "left_anti")
+        workspace.save_folder(f"{name}/batch={batch_id}", fresh)
+
+    catch_up(alerts.writeStream.foreachBatch(append_new), workspace, name)
+    return stored().drop("submission", "batch")
 
 
 def stream_monthly_trend(
@@ -136,7 +128,8 @@ def stream_monthly_trend(
         workspace.save_folder(name, months)
 
     months = reports.monthly_trend(stream_table(spark, data_dir, CLAIMS.table, files_per_batch))
-    catch_up(months.writeStream.outputMode("complete").foreachBatch(replace_months), workspace, name)
+    writer = months.writeStream.outputMode("complete").foreachBatch(replace_months)
+    catch_up(writer, workspace, name)
     return workspace.folder(name)
 
 

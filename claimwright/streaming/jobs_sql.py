@@ -1,4 +1,4 @@
-"""What each stream holds once it has caught up, in DuckDB SQL. Tests compare the jobs with these."""
+"""What each stream holds once it has caught up, in DuckDB SQL, for the tests to compare with."""
 
 from claimwright.plans.ingest_sql import delivered
 from claimwright.plans.serving_sql import PRECHECK_DECISIONS
@@ -8,7 +8,9 @@ from claimwright.schemas import CLAIMS
 STREAMED_CLAIMS = delivered(CLAIMS, "received_at AS ingestion_time, file_name AS source_file")
 
 LATEST_CLAIMS = f"""
-WITH counted AS (SELECT *, count(*) OVER (PARTITION BY {code("claim_id")}) AS submissions FROM claims)
+WITH counted AS (
+  SELECT *, count(*) OVER (PARTITION BY {code("claim_id")}) AS submissions FROM claims
+)
 SELECT * REPLACE ({code("claim_id")} AS claim_id) FROM {latest(CLAIMS, source="counted")}"""
 
 DENIAL_ALERTS = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -56,7 +57,7 @@ def used_features(trees: list[list[dict]]) -> list[str]:
 def tree_shapley(trees: list[list[dict]], claims) -> dict[str, np.ndarray]:
     totals = {name: np.zeros(len(claims[name])) for name in FEATURES}
     for nodes in trees:
-        values = shapley(used_features([nodes]), lambda known, n=nodes: expected_leaf(n, claims, known))
+        values = shapley(used_features([nodes]), partial(expected_leaf, nodes, claims))
         for name, value in values.items():
             totals[name] += value
     return totals
@@ -74,8 +75,6 @@ def word_cosine(first: str, second: str) -> float:
 
 def best_chunks(sentence: str, chunks: list, k: int) -> list[tuple]:
     """The best (chunk_id, source_doc, chunk_text, similarity) by comparing with every chunk."""
-    scored = [
-        (c.chunk_id, c.source_doc, c.chunk_text, round((1 + word_cosine(sentence, c.chunk_text)) / 2, 4))
-        for c in chunks
-    ]
+    similarities = (round((1 + word_cosine(sentence, c.chunk_text)) / 2, 4) for c in chunks)
+    scored = [(c.chunk_id, c.source_doc, c.chunk_text, s) for c, s in zip(chunks, similarities)]
     return sorted(scored, key=lambda match: (-match[3], match[0]))[:k] if sentence.strip() else []

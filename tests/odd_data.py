@@ -196,7 +196,7 @@ def tables() -> dict[str, pa.Table]:
         "reason_catalog": pa.table(
             {
                 "feature": FEATURES,
-                "denial_text": [" ", "Zzz qqq.", *(f"The {n} counts against." for n in FEATURES[2:])],
+                "denial_text": [" ", "Zzz qqq.", *(f"The {n} is at fault." for n in FEATURES[2:])],
                 "approval_text": ["?!", *["The charge matches the tariff."] * 11],
             }
         ),

@@ -33,7 +33,8 @@ def test_numbers_parse_strictly(spark):
 
 
 def test_codes_lose_spaces_but_not_tabs(spark):
-    assert evaluate(spark, text.clean_code, [" dxé1 ", "a\t", "", None]) == ["DXÉ1", "A\t", "", None]
+    cleaned = evaluate(spark, text.clean_code, [" dxé1 ", "a\t", "", None])
+    assert cleaned == ["DXÉ1", "A\t", "", None]
 
 
 def test_names_take_capitals_only_after_spaces(spark):
@@ -50,7 +51,8 @@ def test_quotients_round_as_they_would_in_decimal(spark):
     step = Decimal("0.0001")
     expected = [float((Decimal(c) / 4000).quantize(step, ROUND_HALF_UP)) for c in cents]
     amounts = [c / 100 for c in cents]
-    assert evaluate(spark, lambda a: numbers.round_half_up(a / 40, 4), amounts, "double") == expected
+    found = evaluate(spark, lambda amount: numbers.round_half_up(amount / 40, 4), amounts, "double")
+    assert found == expected
 
 
 def test_rounding_leaves_huge_values_and_near_halves_alone(spark):
@@ -67,7 +69,7 @@ def test_money_adds_up_to_the_cent(spark, partitions):
 
 def test_magnitude_cells_keep_order(spark):
     values = [-1e300, -5.0, -1e-9, 0.0, 1e-9, 0.01, 5.0, 5.1, 1e300]
-    cells = evaluate(spark, numbers.magnitude_cell, values, "double")
+    cells = evaluate(spark, lambda value: numbers.magnitude_cell(value, 0.01), values, "double")
     assert cells == sorted(cells) and cells[-2] > cells[-3]
 
 

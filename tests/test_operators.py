@@ -30,7 +30,8 @@ def test_lookup_keeps_unmatched_rows_and_repeats_matches(spark, any_size):
     facts = small_table(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)], "code string, n int")
     lookup = small_table(spark, [("a", "x"), ("a", "y"), (None, "z")], "id string, name string")
     matches = [("a", 1, "x")] * 2 + [("a", 1, "y")] * 2
-    assert rows(enrich(facts, lookup, {"code": "id"})) == [(None, 3, None), *matches, ("b", 2, None)]
+    enriched = enrich(facts, lookup, {"code": "id"})
+    assert rows(enriched) == [(None, 3, None), *matches, ("b", 2, None)]
     null_safe = enrich(facts, lookup, {"code": "id"}, how="inner", null_safe=True)
     assert rows(null_safe) == [(None, 3, "z"), *matches]
 
@@ -98,7 +99,8 @@ def test_code_book_follows_code_points_and_encodes_later_data(spark, any_size):
     encoded = dict(ordinal_encode(known, "name", -1).collect())
     assert encoded == {"": 0, "Z": 1, "b": 2, "É": 3, None: -1}
     later = small_table(spark, [["b"], ["new"]], "name string")
-    assert rows(ordinal_encode(later, "name", 0, code_book(known, ["name"]))) == [("b", 2), ("new", 0)]
+    book = code_book(known, ["name"])
+    assert rows(ordinal_encode(later, "name", 0, book)) == [("b", 2), ("new", 0)]
 
 
 def test_split_is_exact_and_ignores_partitioning(spark):

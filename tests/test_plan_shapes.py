@@ -34,7 +34,8 @@ def test_grouped_reports_total_the_claims_before_joining(spark, small_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    assert "IsNull(billed_amount)" in physical_plan(reporting.missing_billed_claims(spark, small_dir))
+    unbilled = physical_plan(reporting.missing_billed_claims(spark, small_dir))
+    assert "IsNull(billed_amount)" in unbilled
     costly = physical_plan(reporting.high_cost_claims(spark, small_dir))
     assert "GreaterThanOrEqual(billed_amount" in costly
 

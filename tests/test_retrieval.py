@@ -55,7 +55,8 @@ def test_policy_files_are_normalised_and_numbered(spark, odd_dir):
     assert chunks["rules.txt__chunk_0"] == ("rules.txt", 0, text)
     assert chunks["tabs.txt__chunk_2"][2].split() == [f"w{n % 7}" for n in range(310, 400)]
     per_document = Counter(source for source, _, _ in chunks.values())
-    assert per_document == {".hidden é.txt": 5, "tabs.txt": 3, "rules.txt": 1, "copy.txt": 1, "marks.txt": 1}
+    short = dict.fromkeys(["rules.txt", "copy.txt", "marks.txt"], 1)
+    assert per_document == {".hidden é.txt": 5, "tabs.txt": 3, **short}
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "small_dir"])
@@ -127,7 +128,8 @@ def test_hashed_embeddings_follow_the_word_counts(spark, small_dir):
     np.testing.assert_allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-5)
     pairs = np.triu_indices(len(index), 1)
     hashed = (matrix @ matrix.T)[pairs]
-    exact = [brute_force.word_cosine(index[a].chunk_text, index[b].chunk_text) for a, b in zip(*pairs)]
+    texts = [row.chunk_text for row in index]
+    exact = [brute_force.word_cosine(texts[a], texts[b]) for a, b in zip(*pairs)]
     assert np.abs(hashed - exact).mean() < 0.05 and np.corrcoef(hashed, exact)[0, 1] > 0.9
 
 
@@ -179,15 +181,18 @@ def sentence_model(tmp_path):
 
     weights = np.eye(4, 384, dtype=np.float32).tobytes()
     table = _field(1, 4) + _field(1, 384) + _field(2, 1) + _field(8, b"table") + _field(9, weights)
-    lookup = _field(1, b"table") + _field(1, b"input_ids") + _field(2, b"out") + _field(4, b"Gather")
+    inputs = _field(1, b"table") + _field(1, b"input_ids")
+    lookup = inputs + _field(2, b"out") + _field(4, b"Gather")
     slots = _field(11, slot(b"input_ids", 7)) + _field(12, slot(b"out", 1))
     graph = _field(1, lookup) + _field(2, b"lookup") + _field(5, table) + slots
-    (tmp_path / "model.onnx").write_bytes(_field(1, 8) + _field(7, graph) + _field(8, _field(2, 13)))
+    model = _field(1, 8) + _field(7, graph) + _field(8, _field(2, 13))
+    (tmp_path / "model.onnx").write_bytes(model)
     return str(tmp_path)
 
 
 def test_sentence_encoder_reads_long_texts_to_their_end(spark, sentence_model):
-    texts = small_table(spark, [["charge " * 7 + "tariff"], ["tariff"], [""], [None]], "text string")
+    long_text = "charge " * 7 + "tariff"
+    texts = small_table(spark, [[long_text], ["tariff"], [""], [None]], "text string")
     encoder = SentenceEncoder(sentence_model, max_tokens=4, batch_windows=2)
     found = np.array(column(encoder.embed(texts, "text"), "embedding"))[:, :4]
     np.testing.assert_allclose(found[0], np.array([3, 0, 7, 1]) / 59**0.5, atol=1e-6)

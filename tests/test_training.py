@@ -176,7 +176,7 @@ def test_measurements_during_boosting_match_scoring_afterwards(split, data):
     [booster] = boost(data, [Fit(BoostSettings(30, 5, 0.2, weighting="balanced", l1=0.1), 2)])
     for size in (1, 30):
         held = booster.model(size).score(split.where("fold = 2"))
-        assert list(metrics.outcome_counts(held).first()) == booster.outcomes[size - 1][1]
+        assert list(metrics.outcome_counts(held).first()) == booster.outcomes[size - 1, 1].tolist()
         losses = held.select(F.log1p(F.exp(F.col("margin") * (1 - 2 * F.col(LABEL)))).alias("loss"))
         assert np.mean(column(losses, "loss")) == pytest.approx(booster.losses[size - 1], abs=1e-6)
 
@@ -192,7 +192,7 @@ def test_partitioning_does_not_change_the_models(data, partitioned_data, monkeyp
     monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 20)
     fits = [Fit(BoostSettings(32, 3), 0), Fit(BoostSettings(12, 5, row_share=0.6))]
     for whole, parts in zip(boost(data, fits), boost(partitioned_data, fits)):
-        assert whole.model() == parts.model() and whole.losses == parts.losses
+        assert whole.model() == parts.model() and np.array_equal(whole.losses, parts.losses)
     forest = ForestSettings(12, None, 2)
     whole, parts = refit_forest(data, forest), refit_forest(partitioned_data, forest)
     assert all(map(np.array_equal, whole.groves, parts.groves))
@@ -269,9 +269,9 @@ def test_searches_select_their_first_best_candidate(spark, small_dir, job, candi
 
 
 def test_model_selection_keeps_three_runs_and_uses_the_best(spark, small_dir, workspace, tmp_path):
-    comparison = training.train_and_select_model(
-        spark, small_dir, workspace, training.FOREST_CANDIDATES[:2], training.BOOSTED_CANDIDATES[1:3]
-    ).toPandas()
+    candidates = training.FOREST_CANDIDATES[:2], training.BOOSTED_CANDIDATES[1:3]
+    selection = training.train_and_select_model(spark, small_dir, workspace, *candidates)
+    comparison = selection.toPandas()
     assert sorted(comparison.model) == ["boosted", "forest", "logistic"]
     assert sorted(comparison.run_id) == sorted(saved_runs(workspace))
     assert comparison.roc_auc.min() > 0.8
@@ -284,7 +284,7 @@ def test_model_selection_keeps_three_runs_and_uses_the_best(spark, small_dir, wo
     assert workspace.table("open_claim_decisions").count() == open_claims
 
 
-def test_letters_from_files_agree_with_the_labels_and_survive_a_restart(spark, small_dir, workspace):
+def test_letters_from_files_follow_the_labels_and_survive_a_restart(spark, small_dir, workspace):
     letters = end_to_end.files_to_letters(spark, small_dir, workspace).toArrow()
     labels = dict(workspace.table("claim_features").select("claim_id", LABEL).collect())
     decided = dict(zip(letters["claim_id"].to_pylist(), letters["predicted_status"].to_pylist()))
