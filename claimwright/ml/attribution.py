@@ -82,6 +82,8 @@ def _sum_over_leaves(leaves: list[Leaf], features: np.ndarray) -> np.ndarray:
 
 def tree_attributions(model: BoostedModel, claims: DataFrame) -> DataFrame:
     """Exact Shapley values of the margin, where unknown features average their splits by cover."""
+    if not isinstance(model, BoostedModel):
+        raise TypeError("Exact attributions need boosted trees; use the sampled ones instead")
     leaves = [leaf for tree in model.trees for leaf in _leaves(tree, 0, {})]
     base = sum(leaf.value * np.prod([c.share for c in leaf.conditions.values()]) for leaf in leaves)
     compute = partial(_sum_over_leaves, [leaf for leaf in leaves if leaf.conditions])

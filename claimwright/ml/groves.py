@@ -89,8 +89,11 @@ class CountRequest(NamedTuple):
             roots, rows = np.nonzero(draws * (block.folds != self.held_out))
             carried = rows, roots, draws[roots, rows].astype(np.uint8)
         rows, at, draws = carried
-        for _ in range(self.nodes["depth"][at.min(initial=self.first)], self.nodes["depth"][-1]):
-            at = _step(self.nodes, at, rows, block.bins)
+        at, moving = at.copy(), np.flatnonzero(at < self.first)
+        while len(moving):
+            before = at.take(moving)
+            at[moving] = after = _step(self.nodes, before, rows.take(moving), block.bins)
+            moving = moving[(after != before) & (after < self.first)]
         unsettled = np.flatnonzero(at >= self.first)
         return rows.take(unsettled), at.take(unsettled), draws.take(unsettled)
 

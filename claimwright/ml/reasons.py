@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from claimwright.errors import MissingInputError
 from claimwright.functions.numbers import round_half_up
 from claimwright.ml.attribution import tree_attributions
-from claimwright.ml.scoring import DENIED_STATUS, denied_only
+from claimwright.ml.permutation import model_attributions
+from claimwright.ml.scoring import DENIED_STATUS, Classifier, denied_only, score_claims
 from claimwright.ml.trees import BoostedModel
 from claimwright.operators.profiling import value_counts
 from claimwright.operators.ranking import top_k_per_group
@@ -64,15 +66,29 @@ def top_reasons(attributed: DataFrame, count: int = len(SLOTS), decimals: int =
     return attributed.withColumns(impacts).withColumn("reasons", reasons).drop(*impacts)
 
 
-def explain(model: BoostedModel, decisions: DataFrame, wording: Wording, *keep: str) -> DataFrame:
-    """One row per scored claim: its decision, and the feature, text and impact of each reason."""
+def attributed_decisions(
+    model: Classifier, claims: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Scored claims with their `attributions`: exact for boosted trees, else sampled.
+
+    `choose` picks among the decisions. For boosted trees it does so before the costly step.
+    """
+    decisions = score_claims(model, claims)
+    decisions = choose(decisions) if choose else decisions
+    if isinstance(model, BoostedModel):
+        return tree_attributions(model, decisions)
+    return decisions.join(model_attributions(model, claims), "claim_id")
+
+
+def explain(attributed: DataFrame, wording: Wording, *keep: str) -> DataFrame:
+    """One row per attributed decision, with the feature, text and impact of each reason."""
     columns = {}
     for slot in SLOTS:
         reason = F.col("reasons")[slot - 1]
         columns[f"reason_{slot}_feature"] = F.lit(list(FEATURES))[reason["index"]]
         columns[f"reason_{slot}_text"] = wording.text(reason["index"], reason["impact"])
         columns[f"reason_{slot}_impact"] = reason["impact"]
-    return top_reasons(tree_attributions(model, decisions)).select(
+    return top_reasons(attributed).select(
         *keep,
         "claim_id",
         round_half_up(F.col("denial_probability"), 4).alias("denial_probability"),

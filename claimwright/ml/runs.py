@@ -46,12 +46,15 @@ def save_run(
     return run_id
 
 
+def has_run(workspace: Workspace, run_id: str) -> bool:
+    return filesystem.is_committed(workspace.spark, workspace.path("runs", run_id, "record"))
+
+
 def run_record(workspace: Workspace, run_id: str) -> DataFrame:
     """The one row with a run's parameters and metrics."""
-    folder = workspace.path("runs", run_id, "record")
-    if not filesystem.is_committed(workspace.spark, folder):
+    if not has_run(workspace, run_id):
         raise MissingInputError(f"{workspace.root} has no run {run_id!r}")
-    return workspace.spark.read.load(folder, workspace.file_format, RECORD_LAYOUT)
+    return workspace.folder(f"runs/{run_id}/record")
 
 
 def load_run(workspace: Workspace, run_id: str) -> Classifier:

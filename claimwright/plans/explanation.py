@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.ml import attribution, reasons
 from claimwright.ml.permutation import model_attributions
-from claimwright.ml.reasons import Wording
-from claimwright.ml.scoring import denied_only, score_claims
-from claimwright.ml.trees import BoostedModel
+from claimwright.ml.reasons import Wording, attributed_decisions
+from claimwright.ml.scoring import Classifier, denied_only
 from claimwright.operators.checks import check_no_nulls
 from claimwright.operators.execution import spread
 from claimwright.operators.lineage import PROCESSED_AT, stamp_processed
@@ -38,22 +38,23 @@ def read_wording(spark: SparkSession, data_dir: str) -> Wording:
 
 
 def store_explanations(
-    workspace: Workspace, model: BoostedModel, claims: DataFrame, wording: Wording
+    workspace: Workspace, model: Classifier, claims: DataFrame, wording: Wording
 ) -> DataFrame:
     """Overwrite the explanation table. A null feature stops the job before anything is written."""
     check_no_nulls(claims, FEATURES, "the claims to explain")
-    explained = reasons.explain(model, score_claims(model, spread(claims, "claim_id")), wording)
+    attributed = attributed_decisions(model, spread(claims, "claim_id"))
+    explained = reasons.explain(attributed, wording)
     stored = workspace.save_table(EXPLANATION_TABLE, stamp_processed(explained))
     log.info("%s: %d rows", EXPLANATION_TABLE, stored.count())
     return stored.drop(PROCESSED_AT)
 
 
 def explained_denials(
-    spark: SparkSession, data_dir: str, run_id: str, wording: Wording
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str, wording: Wording
 ) -> DataFrame:
-    """The explanations of denied claims. Approved ones are dropped before the costly step."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
-    return reasons.explain(model, denied_only(score_claims(model, claims)), wording)
+    """The explanations of those pre-check claims that the model denies."""
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
+    return reasons.explain(attributed_decisions(model, claims, denied_only), wording)
 
 
 def explain_claims(
@@ -63,49 +64,67 @@ def explain_claims(
     run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
     """Store each claim's decision with the three features that moved it most, in plain words."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
     wording = read_wording(spark, data_dir)
     return store_explanations(workspace or Workspace(spark), model, claims, wording)
 
 
-def tree_attributions(spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN) -> DataFrame:
+def tree_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
+) -> DataFrame:
     """Split each claim's margin, without remainder, into a base value and twelve contributions."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
     attributed = attribution.tree_attributions(model, model.score(spread(claims, "claim_id")))
     return attribution.by_feature(attributed, "base_value", "margin")
 
 
 def model_agnostic_attributions(
-    spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
     """Estimate each feature's part in the approval probability from the model's answers alone."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
     attributed = model_attributions(model, spread(claims, "claim_id"))
     return attribution.by_feature(attributed, "base_value", "approval_probability")
 
 
 def global_attribution_ranking(
-    spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
     """Rank the features by how far they move the margin of an average claim."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
-    attributed = attribution.tree_attributions(model, spread(claims, "claim_id"))
-    return attribution.global_importance(attributed)
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
+    return attribution.global_importance(attributed_decisions(model, spread(claims, "claim_id")))
 
 
 def primary_denial_reasons(
-    spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
     """Count the predicted denials by their strongest reason, to show what senders should fix."""
     wording = read_wording(spark, data_dir)
-    return reasons.primary_reasons(explained_denials(spark, data_dir, run_id, wording), wording)
+    denials = explained_denials(spark, data_dir, workspace, run_id, wording)
+    return reasons.primary_reasons(denials, wording)
 
 
 def most_confident_decisions(
-    spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
+    k: int = 5,
 ) -> DataFrame:
     """Explain the surest denials and approvals, as a spot check that the reasons make sense."""
-    model, claims = model_and_claims(spark, data_dir, run_id)
-    surest = reasons.most_confident(score_claims(model, claims), k)
-    explained = reasons.explain(model, surest, read_wording(spark, data_dir), "place")
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
+    surest = attributed_decisions(model, claims, partial(reasons.most_confident, k=k))
+    explained = reasons.explain(surest, read_wording(spark, data_dir), "place")
     return explained.select("predicted_status", *explained.drop("predicted_status").columns)

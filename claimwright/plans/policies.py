@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimwright.ml import reasons
 from claimwright.ml.reasons import Wording
-from claimwright.ml.scoring import denied_only, score_claims
+from claimwright.ml.scoring import denied_only
 from claimwright.operators.execution import concurrently, spread
 from claimwright.operators.lineage import PROCESSED_AT, stamp_processed
 from claimwright.operators.ranking import top_k
@@ -103,11 +103,11 @@ def policy_letters(
         [
             partial(store_word_index, workspace, data_dir),
             partial(read_wording, spark, data_dir),
-            partial(model_and_claims, spark, data_dir, run_id),
+            partial(model_and_claims, spark, data_dir, workspace, run_id),
         ],
     )
-    explanations = reasons.explain(model, score_claims(model, spread(claims, "claim_id")), wording)
-    return store_letters(workspace, explanations, wording, index)
+    attributed = reasons.attributed_decisions(model, spread(claims, "claim_id"))
+    return store_letters(workspace, reasons.explain(attributed, wording), wording, index)
 
 
 def _backed_denials(workspace: Workspace, data_dir: str, run_id: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _backed_denials(workspace: Workspace, data_dir: str, run_id: str) -> DataFra
     denials, policies = concurrently(
         spark,
         [
-            partial(explained_denials, spark, data_dir, run_id, wording),
+            partial(explained_denials, spark, data_dir, workspace, run_id, wording),
             lambda: letters.best_policies(wording, store_word_index(workspace, data_dir)),
         ],
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.claims import features
 from claimwright.functions.numbers import round_half_up
 from claimwright.ml import examples, metrics, trees
-from claimwright.ml.scoring import DECISION_COLUMNS, score_claims
+from claimwright.ml.runs import has_run, load_run
+from claimwright.ml.scoring import DECISION_COLUMNS, Classifier, score_claims
 from claimwright.operators.checks import require_columns
-from claimwright.operators.execution import materialize
+from claimwright.operators.execution import concurrently, materialize
+from claimwright.operators.shaping import small_table, union_all
 from claimwright.plans.preparation import claim_star
 from claimwright.schemas import DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PRECHECK_TABLE
 from claimwright.sources.tables import read_table, read_tables
@@ -26,18 +30,38 @@ __all__ = [
 ]
 
 
+def find_model(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str
+) -> Classifier:
+    """The model of a training run in the workspace, or else the stored model with that run id."""
+    if workspace and has_run(workspace, run_id):
+        return load_run(workspace, run_id)
+    return trees.load_model(read_table(spark, data_dir, MODEL_TABLE), run_id)
+
+
 def model_and_claims(
-    spark: SparkSession, data_dir: str, run_id: str
-) -> tuple[trees.BoostedModel, DataFrame]:
-    """A stored model, and the ids and features of the claims that were sent for a check."""
-    stored, claims = read_tables(spark, data_dir, MODEL_TABLE, PRECHECK_TABLE)
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str
+) -> tuple[Classifier, DataFrame]:
+    """A model, and the ids and features of the claims that were sent for a check."""
+    model, claims = concurrently(
+        spark,
+        [
+            partial(find_model, spark, data_dir, workspace, run_id),
+            partial(read_table, spark, data_dir, PRECHECK_TABLE),
+        ],
+    )
     require_columns(claims, ["claim_id", *FEATURES], PRECHECK_TABLE)
-    return trees.load_model(stored, run_id), claims.select("claim_id", *FEATURES)
+    return model, claims.select("claim_id", *FEATURES)
 
 
-def score_new_claims(spark: SparkSession, data_dir: str, run_id: str = DEPLOYED_RUN) -> DataFrame:
+def score_new_claims(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
+) -> DataFrame:
     """Tell each claim's sender, before filing, how likely a denial is."""
-    decisions = score_claims(*model_and_claims(spark, data_dir, run_id))
+    decisions = score_claims(*model_and_claims(spark, data_dir, workspace, run_id))
     return decisions.select("claim_id", *DECISION_COLUMNS)
 
 
@@ -51,7 +75,7 @@ def score_raw_claims(
 
     Claims that lack a feature get no decision, and are listed in `reports/unscored_claims`.
     """
-    model = trees.load_model(read_table(spark, data_dir, MODEL_TABLE), run_id)
+    model = find_model(spark, data_dir, workspace, run_id)
     candidates = claim_star(spark, data_dir).features()
     (workspace or Workspace(spark)).report("unscored_claims", features.feature_gaps(candidates))
     decisions = score_claims(model, candidates.dropna(subset=FEATURES))
@@ -59,9 +83,12 @@ def score_raw_claims(
 
 
 def _scored_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled claims as each run scores them. A row of nulls keeps a run without claims."""
     stored, claims = read_tables(spark, data_dir, MODEL_TABLE, PRECHECK_TABLE)
-    scored = trees.score_with_all(trees.load_models(stored), examples.labelled(claims))
-    return scored.select("run_id", LABEL, "margin", "predicted_flag")
+    models = trees.load_models(stored)
+    scored = trees.score_with_all(models, examples.labelled(claims))
+    runs = small_table(spark, ([run_id] for run_id in models), "run_id string")
+    return union_all([scored.select("run_id", LABEL, "margin", "predicted_flag"), runs])
 
 
 def compare_stored_models(

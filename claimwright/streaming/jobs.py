@@ -13,10 +13,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from claimwright.claims import cleaning, reports, wide
 from claimwright.functions.text import clean_code
 from claimwright.ml.scoring import DECISION_COLUMNS, score_claims
-from claimwright.ml.trees import load_model
 from claimwright.operators.dedup import dedup_by_key
 from claimwright.operators.execution import materialize
-from claimwright.schemas import CLAIMS, COSTS, DEPLOYED_RUN, LOAD_TIME, MODEL_TABLE, PRECHECK_TABLE
+from claimwright.plans.serving import find_model
+from claimwright.schemas import CLAIMS, COSTS, DEPLOYED_RUN, LOAD_TIME, PRECHECK_TABLE
 from claimwright.sources import filesystem
 from claimwright.sources.changelog import ChangeLogTable
 from claimwright.sources.deliveries import LANDING, parse_file_rows
@@ -141,7 +141,7 @@ def stream_score_claims(
     run_id: str = DEPLOYED_RUN,
 ) -> DataFrame:
     """Answer each arriving pre-filing check with the deployed model's decision."""
-    model = load_model(read_table(spark, data_dir, MODEL_TABLE), run_id)
+    model = find_model(spark, data_dir, workspace, run_id)
     decisions = score_claims(model, stream_table(spark, data_dir, PRECHECK_TABLE, files_per_batch))
     answers = decisions.select("claim_id", "submitted_at", *DECISION_COLUMNS)
     return append_to_folder(answers, workspace or Workspace(spark), "precheck_decisions")

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.errors import DataQualityError, MissingInputError
-from claimwright.ml import reasons, trees
+from claimwright.ml import examples, reasons, trees
+from claimwright.ml.mllib import fit_logistic
 from claimwright.ml.permutation import model_attributions
+from claimwright.ml.runs import save_run
 from claimwright.operators.shaping import small_table
 from claimwright.plans import explanation, serving
 from claimwright.schemas import FEATURES
@@ -163,7 +165,7 @@ def test_sampled_attributions_are_close_to_the_shapley_values(spark, data_dir):
 
 
 def test_sampled_attributions_need_only_a_score_method(spark, odd_dir):
-    model, claims = serving.model_and_claims(spark, odd_dir, "production")
+    model, claims = serving.model_and_claims(spark, odd_dir, None, "production")
 
     class BlackBox:
         score = staticmethod(model.score)
@@ -175,3 +177,18 @@ def test_sampled_attributions_need_only_a_score_method(spark, odd_dir):
     np.testing.assert_allclose(generic, direct, atol=1e-9)
     reordered = model_attributions(model, claims.repartition(3)).orderBy("claim_id").collect()
     assert [row.attributions for row in reordered] == direct
+
+
+def test_a_saved_run_of_any_kind_can_be_served_and_explained(spark, odd_dir, workspace):
+    claims = examples.labelled(read_table(spark, odd_dir, "precheck_claims"))
+    late_is_denied = claims.withColumn("denial_flag", (F.col("claim_age_days") < 2).cast("int"))
+    run_id = save_run(workspace, "logistic", fit_logistic(late_is_denied), {}, {})
+    scored = serving.score_new_claims(spark, odd_dir, workspace, run_id)
+    statuses = dict(scored.select("claim_id", "predicted_status").collect())
+    explained = explanation.explain_claims(spark, odd_dir, workspace, run_id).collect()
+    assert {row.claim_id: row.predicted_status for row in explained} == statuses
+    for row in explained:
+        assert row.reason_1_feature == "claim_age_days"
+        assert (row.reason_1_impact < 0) == (row.predicted_status == "DENIED")
+    with pytest.raises(TypeError, match="boosted"):
+        explanation.tree_attributions(spark, odd_dir, workspace, run_id)

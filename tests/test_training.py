@@ -1,3 +1,4 @@
+import itertools
 from dataclasses import replace
 from pathlib import Path
 
@@ -6,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.errors import DataQualityError, MissingInputError
-from claimwright.ml import metrics, passes, tuning
+from claimwright.ml import groves, metrics, passes, tuning
 from claimwright.ml.binning import NO_FOLD
-from claimwright.ml.boosting import BoostSettings, Fit, boost
+from claimwright.ml.boosting import Booster, BoostSettings, Fit, boost
 from claimwright.ml.examples import ClassSizes, split_examples, subset
 from claimwright.ml.groves import forest_outcomes, refit_forest
 from claimwright.ml.mllib import ForestSettings, fit_forest, fit_logistic
@@ -189,13 +190,39 @@ def test_limits_on_splits_are_kept(data):
 
 
 def test_partitioning_does_not_change_the_models(data, partitioned_data, monkeypatch):
-    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 20)
-    fits = [Fit(BoostSettings(32, 3), 0), Fit(BoostSettings(12, 5, row_share=0.6))]
-    for whole, parts in zip(boost(data, fits), boost(partitioned_data, fits)):
-        assert whole.model() == parts.model() and np.array_equal(whole.losses, parts.losses)
+    fits = [Fit(BoostSettings(12, 3), 0), Fit(BoostSettings(6, 5, row_share=0.6))]
     forest = ForestSettings(12, None, 2)
-    whole, parts = refit_forest(data, forest), refit_forest(partitioned_data, forest)
-    assert all(map(np.array_equal, whole.groves, parts.groves))
+    boosted, grown = boost(data, fits), refit_forest(data, forest)
+    for name, value in {"MAX_TASK_ROWS": 250, "FAN_IN": 2, "MAX_COLLECTED": 1}.items():
+        monkeypatch.setattr(passes, name, value)
+    for whole, parts in zip(boosted, boost(partitioned_data, fits)):
+        assert whole.model() == parts.model() and np.array_equal(whole.losses, parts.losses)
+    assert all(map(np.array_equal, grown.groves, refit_forest(partitioned_data, forest).groves))
+
+
+def test_boosting_survives_the_loss_of_all_cached_state(spark, data, partitioned_data, monkeypatch):
+    fit = Fit(BoostSettings(42, 3), 0)
+    [undisturbed] = boost(data, [fit])
+    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 20)
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 250)
+    absorb, numbers = Booster.absorb, itertools.count(1)
+
+    def absorb_and_lose_caches(booster, *sums):
+        absorb(booster, *sums)
+        if next(numbers) in (15, 35):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+
+    monkeypatch.setattr(Booster, "absorb", absorb_and_lose_caches)
+    assert boost(partitioned_data, [fit])[0].model() == undisturbed.model()
+
+
+def test_growing_wide_levels_over_several_passes_gives_the_same_forest(data, monkeypatch):
+    settings = ForestSettings(30, None, 1)
+    at_once = refit_forest(data, settings)
+    monkeypatch.setattr(groves, "NODES_PER_PASS", 16)
+    assert np.bincount(at_once.groves[0]["depth"]).max() > 16
+    assert all(map(np.array_equal, at_once.groves, refit_forest(data, settings).groves))
 
 
 def test_sharing_a_fit_does_not_change_a_candidate(data):
