@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType
 
 WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _cast_matches(text: Column, pattern: str, kind: DataType) -> Column:
+    # A failing cast costs an exception, so text that cannot fit is nulled first.
+    return F.when(text.rlike(pattern), text).try_cast(kind)
+
+
 def iso_date(text: Column) -> Column:
     """The date, if the text is a real day written exactly yyyy-MM-dd."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return _cast_matches(text, ISO_DATE, DateType())
 
 
 def iso_month(text: Column) -> Column:
@@ -23,8 +28,8 @@ def iso_month(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A finite number. Unlike a cast, this refuses 'NaN', 'Infinity' and suffixes as in '1d'."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = _cast_matches(text, DECIMAL_NUMBER, DoubleType())
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse(text: Column, kind: DataType) -> Column:
@@ -33,6 +38,6 @@ def parse(text: Column, kind: DataType) -> Column:
         return iso_date(text)
     if isinstance(kind, DoubleType):
         return decimal_number(text)
-    if isinstance(kind, IntegralType):
-        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
+    if isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0):
+        return _cast_matches(text, WHOLE_NUMBER, kind)
     return text.try_cast(kind)

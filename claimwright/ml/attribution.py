@@ -106,7 +106,8 @@ def global_importance(attributed: DataFrame) -> DataFrame:
 
 def by_feature(attributed: DataFrame, *columns: str) -> DataFrame:
     """One row per claim and feature, with its `attribution` and the other given columns."""
-    values = F.posexplode("attributions").alias("index", "attribution")
+    # A plain explode would add a check for empty arrays, and so work them all out twice.
+    values = F.posexplode_outer("attributions").alias("index", "attribution")
     rows = attributed.select("claim_id", *columns, values)
     feature = F.lit(list(FEATURES))[F.col("index")]
     return rows.select("claim_id", feature.alias("feature"), "attribution", *columns)

@@ -75,16 +75,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key)
 
 
-def task_count(scan: DataFrame) -> int:
-    """How many tasks a file scan deserves by its bytes; more than that are best coalesced.
-
-    Spark charges 4 MB for opening a file, so thousands of small ones make hundreds of idle tasks,
-    and as many small files downstream.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return max(cores, estimated_bytes(scan) // BUSY_CORE_BYTES)
-
-
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8
 ) -> list[T]:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.rules import first_match
 from claimwright.operators.execution import can_broadcast, reusable, shuffle_partitions
 
-# A key is hot from this share of the rows, so there are never more than 1,000 hot keys.
-HOT_KEY_SHARE = 0.001
+# A key is split until no part of it exceeds this share of an average task's rows.
+MAX_TASK_SHARE = 0.25
 
 
 class Lookup(NamedTuple):
@@ -34,7 +37,7 @@ def enrich(
 
     `on` names the shared key columns, or maps the facts' key columns to the lookup's. Null keys
     match only with `null_safe`. A lookup within the session's broadcast threshold is broadcast.
-    A larger one is joined by shuffle, with the hot keys of the facts split over all tasks.
+    A larger one is joined by shuffle, with the hot keys of the facts split over many tasks.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
@@ -52,22 +55,40 @@ def enrich(
     return facts.join(lookup, matches, how).drop("_salt", *keys.values())
 
 
+def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that need splitting, by the power of two to split them into.
+
+    Only so many keys can each exceed a share of a task, which bounds what is collected.
+    """
+    tasks = shuffle_partitions(facts.sparkSession)
+    limit = max(facts.count() / tasks * MAX_TASK_SHARE, 1)
+    by_parts = defaultdict(list)
+    for key, rows in facts.groupBy(key_hash).count().where(F.col("count") > limit).collect():
+        by_parts[2 ** math.ceil(math.log2(rows / limit))].append(key)
+    return by_parts
+
+
 def _salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key over many salts, and copy its lookup rows to all of them.
+    """Deal the rows of each hot key over several salts, and copy its lookup rows to all of them.
 
     A row's salt comes from its input partition. That also splits exact copies of a row, and it
     is the same when a lost task runs again.
     """
-    salts = shuffle_partitions(facts.sparkSession)
-    own, other = F.xxhash64(*keys), F.xxhash64(*keys.values())
-    hot = facts.select(own.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salt = F.when(own.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(other.isin(hot), salts - 1).otherwise(0)
+    own_hash = F.xxhash64(*keys)
+    # Equal values hash alike only if they have the same type.
+    retyped = (F.col(other).try_cast(facts.schema[own].dataType) for own, other in keys.items())
+    other_hash = F.xxhash64(*retyped)
+    hot = _hot_keys(facts, own_hash)
+
+    def salts(key_hash: Column) -> Column:
+        cases = [(key_hash.isin(hashes), parts) for parts, hashes in hot.items()]
+        return first_match(cases, 1) if cases else F.lit(1)
+
     return (
-        facts.withColumn("_salt", salt),
-        lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        facts.withColumn("_salt", F.spark_partition_id() % salts(own_hash)),
+        lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(other_hash) - 1))),
     )
 
 

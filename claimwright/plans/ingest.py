@@ -48,7 +48,7 @@ def ingest_inferred_tables(
     loads = [
         partial(_load_inferred, landing, dataset, workspace)
         for dataset in DATASETS
-        if filesystem.has_files(spark, landing.folder(dataset), ".csv")
+        if filesystem.any_file(spark, landing.folder(dataset), ".csv")
     ]
     return union_all(concurrently(spark, loads) or [spark.createDataFrame([], INFERRED_LAYOUT)])
 

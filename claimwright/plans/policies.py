@@ -22,7 +22,7 @@ from claimwright.retrieval.cells import CellIndex
 from claimwright.retrieval.chunking import chunk_documents
 from claimwright.retrieval.encoders import Encoder, HashingEncoder, SentenceEncoder
 from claimwright.schemas import DEPLOYED_RUN, REASON_TABLE
-from claimwright.sources.documents import read_policies
+from claimwright.sources.documents import policy_folder, read_documents, read_policies
 from claimwright.sources.tables import read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
@@ -50,12 +50,16 @@ SAMPLE_LETTERS = 3
 
 def chunk_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the policy files into passages of about 180 words that keep a rule in one piece."""
+    return chunk_documents(read_documents(spark, policy_folder(spark, data_dir)))
+
+
+def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_documents(read_policies(spark, data_dir))
 
 
 def store_word_index(workspace: Workspace, data_dir: str) -> DataFrame:
     """Rebuild the table that reason sentences are searched in."""
-    index = lexical.word_index(chunk_policies(workspace.spark, data_dir))
+    index = lexical.word_index(_passages(workspace.spark, data_dir))
     return workspace.save_table(WORD_INDEX_TABLE, index)
 
 
@@ -152,7 +156,7 @@ def build_policy_index(
     encoder: Encoder = HashingEncoder(),
 ) -> DataFrame:
     """Store every policy passage with its embedding. The default encoder needs no weights."""
-    index = encoder.embed(chunk_policies(spark, data_dir).drop("chunk_index"), "chunk_text")
+    index = encoder.embed(_passages(spark, data_dir).drop("chunk_index"), "chunk_text")
     stored = (workspace or Workspace(spark)).save_table(VECTOR_INDEX_TABLE, index)
     log.info("%s: %d passages", VECTOR_INDEX_TABLE, stored.count())
     return stored
@@ -187,7 +191,7 @@ def embed_policies_pretrained(
 
     The model is read from `model_dir`, or else from the data folder's `sentence_model/`.
     """
-    passages = chunk_policies(spark, data_dir).select(
+    passages = _passages(spark, data_dir).select(
         *named(text_id=F.col("chunk_id"), source_doc=F.col("source_doc"), text=F.col("chunk_text"))
     )
     sentences = _reason_queries(spark, data_dir).select(

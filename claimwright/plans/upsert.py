@@ -12,7 +12,7 @@ from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import stacked
 from claimwright.schemas import CLAIMS, LOAD_TIME
 from claimwright.sources.changelog import ChangeLogTable
-from claimwright.sources.deliveries import Landing
+from claimwright.sources.deliveries import delivered_lines
 from claimwright.sources.tables import read_table
 from claimwright.sources.workspace import Workspace
 
@@ -43,7 +43,7 @@ def upsert_claim_deliveries(
         return table.read()
 
     def read_delivered() -> DataFrame:
-        lines = materialize(Landing.open(spark, data_dir, [CLAIMS]).timed_lines(CLAIMS))
+        lines = materialize(delivered_lines(spark, data_dir, CLAIMS))
         unmatched = stacked({"stored": raw, "delivered": lines}, "origin").where(~has_id)
         workspace.save_folder("quarantine", unmatched)
         return materialize(current_rows(lines.where(has_id), CLAIMS))

@@ -79,8 +79,10 @@ class CellIndex(NamedTuple):
         """Index every usable passage, and store the index in the workspace's folder `name`."""
         stored = vectors.usable(passages, dimensions).select(*vectors.PASSAGE_COLUMNS)
         centroids = _fit_centroids(stored, passages.count())
-        assigned = stored.withColumn("cell", _nearest_cell(centroids)).sortWithinPartitions("cell")
-        assigned = workspace.save_folder(f"{name}/passages", assigned)
+        assigned = stored.withColumn("cell", _nearest_cell(centroids))
+        # Files clustered by cell let a search skip the others. Rebalancing splits crowded cells.
+        clustered = assigned.hint("rebalance", "cell").sortWithinPartitions("cell")
+        assigned = workspace.save_folder(f"{name}/passages", clustered)
         sizes = with_copies(assigned, "cell", name="size")
         cells = sizes.join(workspace.spark.createDataFrame(centroids), "cell")
         return cls(assigned, workspace.save_folder(f"{name}/cells", cells))
@@ -114,7 +116,9 @@ class CellIndex(NamedTuple):
                 F.ceil(F.col("size") / passage_block).alias("down"),
             )
         )
-        sides = (enrich(side, layout, "cell", how="inner") for side in (visits, self.passages))
+        cells = [row.cell for row in layout.select("cell").collect()]
+        passages = self.passages.where(F.col("cell").isin(cells))
+        sides = (enrich(side, layout, "cell", how="inner") for side in (visits, passages))
         return vectors.search_tiles(*sides, k, within=["cell"])
 
     def _cells_to_visit(self, probes: int, candidates: int) -> Column:

@@ -7,6 +7,7 @@ and the rest of its line is kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,9 +24,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from claimwright.functions.parsing import WHOLE_NUMBER, parse
+from claimwright.errors import MissingInputError
+from claimwright.functions.parsing import parse
+from claimwright.functions.rules import first_match
 from claimwright.operators.cleaning import cast_columns
-from claimwright.operators.execution import task_count
 from claimwright.operators.joins import enrich
 from claimwright.schemas import DATASETS, LOAD_TIME, Dataset
 from claimwright.sources import filesystem
@@ -37,8 +39,8 @@ LANDING = "landing_files"
 # Quotes inside a quoted field are doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# Inference picks the first of these types that every value of a column fits.
-INFERRED_TYPES = (LongType(), DecimalType(38, 0), DoubleType(), DateType())
+# A column gets the first of these types that all of its values fit. No number is a date.
+INFERRED_TYPES = (LongType(), DecimalType(38, 0), DoubleType(), DateType(), StringType())
 
 
 def _as_text(dataset: Dataset) -> StructType:
@@ -57,7 +59,7 @@ def read_typed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
         source_file_name().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
-    return _typed(fields, dataset).coalesce(task_count(files))
+    return _typed(fields, dataset)
 
 
 def read_inferred(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
@@ -66,27 +68,31 @@ def read_inferred(spark: SparkSession, folder: str, file_format: str = "csv") ->
     CSV types are inferred from all values. This is stricter than Spark's own inference, which
     takes dates in several layouts for timestamps and so hides that they need cleaning.
     """
-    files = spark.read.load(folder, file_format, header=True, **CSV_DIALECT)
-    rows = files.withColumn("source_file", source_file_name()).coalesce(task_count(files))
-    types = _infer_types(rows.drop("source_file")) if file_format == "csv" else {}
-    return cast_columns(rows, types)
+    if file_format != "csv":
+        return spark.read.load(folder, file_format).withColumn("source_file", source_file_name())
+    # All files share their header. Asked for it, the reader would list each of them once more.
+    sample = filesystem.any_file(spark, folder, ".csv")
+    if sample is None:
+        raise MissingInputError(f"{folder} has no .csv file")
+    literal_path = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", sample)
+    header = spark.read.csv(literal_path, header=True, **CSV_DIALECT).schema
+    texts = spark.read.csv(folder, header, header=True, **CSV_DIALECT)
+    return cast_columns(texts.withColumn("source_file", source_file_name()), _infer_types(texts))
 
 
 def _infer_types(texts: DataFrame) -> dict[str, DataType]:
-    def all_fit(text: Column, kind: DataType) -> Column:
-        fits = parse(text, kind).isNotNull()
-        if isinstance(kind, DecimalType):
-            fits = text.rlike(WHOLE_NUMBER) & fits
-        return F.bool_and(F.when(text.isNotNull(), fits))
-
-    columns = [texts[f"`{name}`"] for name in texts.columns]
-    verdicts = texts.agg(
-        *(F.array(*(all_fit(text, kind) for kind in INFERRED_TYPES)) for text in columns)
-    ).first()
+    def narrowest(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        fits = ((parse(text, kind).isNotNull(), rank) for rank, kind in enumerate(INFERRED_TYPES))
+        starts_with_letter = text >= "A"
+        return first_match([(starts_with_letter, INFERRED_TYPES.index(StringType())), *fits])
+
+    ranks = texts.select(*(narrowest(c).alias(f"rank_{i}") for i, c in enumerate(texts.columns)))
+    spans = ranks.agg(*(F.array(F.min(rank), F.max(rank)) for rank in ranks.columns)).first()
     return {
-        name: INFERRED_TYPES[fits.index(True)]
-        for name, fits in zip(texts.columns, verdicts)
-        if any(fits)
+        name: INFERRED_TYPES[widest]
+        for name, (least, widest) in zip(texts.columns, spans)
+        if widest is not None and (least == widest or INFERRED_TYPES[widest] != DateType())
     }
 
 
@@ -141,3 +147,10 @@ class Landing(NamedTuple):
             return enrich(self.lines(dataset), self.arrivals, {"source_file": "file_name"})
         lines = read_typed(self.spark, self.folder(dataset), dataset)
         return lines.withColumnRenamed("modified_at", LOAD_TIME)
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """`Landing.timed_lines`, but a table of files is parsed where it is instead of unpacked."""
+    if filesystem.exists(spark, f"{data_dir}/{LANDING}"):
+        return Landing.open(spark, data_dir).timed_lines(dataset)
+    return parse_file_rows(read_table(spark, data_dir, LANDING), dataset)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.errors import MissingInputError
-from claimwright.operators.execution import task_count
+from claimwright.operators.execution import spread
 from claimwright.sources import filesystem
 from claimwright.sources.archives import source_file_name, unpack
 from claimwright.sources.tables import read_table
@@ -17,16 +17,31 @@ SUFFIX = ".txt"
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 text file of a folder. Empty files give no row."""
-    if not filesystem.has_files(spark, folder, SUFFIX):
+    if not filesystem.any_file(spark, folder, SUFFIX):
         raise MissingInputError(f"{folder} has no {SUFFIX} file")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
     documents = files.select(source_file_name().alias("source_doc"), F.col("value").alias("text"))
-    return documents.coalesce(task_count(files))
+    return spread(documents, "source_doc")
 
 
-def read_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the data folder's `policy_documents/`, or else unpack the table so named."""
+def _policy_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, POLICIES).where(F.col("file_name").endswith(SUFFIX))
+    return files.select("file_name", F.col("policy_text").alias("text"))
+
+
+def policy_folder(spark: SparkSession, data_dir: str) -> str:
+    """The data folder's `policy_documents/`, or else the table so named unpacked into files."""
     if not filesystem.exists(spark, f"{data_dir}/{POLICIES}"):
-        files = read_table(spark, data_dir, POLICIES).withColumnRenamed("policy_text", "text")
-        data_dir = unpack(files.withColumn("folder", F.lit(POLICIES)), [POLICIES])
-    return read_documents(spark, f"{data_dir}/{POLICIES}")
+        files = _policy_table(spark, data_dir).withColumn("folder", F.lit(POLICIES))
+        data_dir = unpack(files, [POLICIES])
+    return f"{data_dir}/{POLICIES}"
+
+
+def read_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of `policy_folder`, but a table of files is read where it is."""
+    if filesystem.exists(spark, f"{data_dir}/{POLICIES}"):
+        return read_documents(spark, f"{data_dir}/{POLICIES}")
+    documents = _policy_table(spark, data_dir).withColumnRenamed("file_name", "source_doc")
+    if documents.isEmpty():
+        raise MissingInputError(f"The table {POLICIES} has no {SUFFIX} file")
+    return spread(documents, "source_doc")

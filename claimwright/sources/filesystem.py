@@ -39,14 +39,13 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or ()]
 
 
-def has_files(spark: SparkSession, folder: str, suffix: str = "") -> bool:
-    """Whether the folder holds a file with the suffix. The listing stops at the first one."""
+def any_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The path of one visible file with the suffix. The listing stops at the first one."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return False
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
+    entries = system.listStatusIterator(location) if system.exists(location) else None
+    while entries and entries.hasNext():
         entry = entries.next()
-        if entry.isFile() and entry.getPath().getName().endswith(suffix):
-            return True
-    return False
+        name = entry.getPath().getName()
+        if entry.isFile() and name.endswith(suffix) and not name.startswith((".", "_")):
+            return entry.getPath().toString()
+    return None

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from claimwright.claims import cleaning, reports, wide
 from claimwright.functions.text import clean_code
@@ -93,24 +92,23 @@ def stream_denial_alerts(
     """
     workspace = workspace or Workspace(spark)
     name = "denial_alerts"
-    costs = cleaning.clean_costs(read_table(spark, data_dir, COSTS.table))
+    costs = materialize(cleaning.clean_costs(read_table(spark, data_dir, COSTS.table)))
     claims = stream_table(spark, data_dir, CLAIMS.table, files_per_batch)
-    alerts = wide.denial_alerts(claims, materialize(costs))
+    layout = wide.denial_alerts(claims, costs).withColumn("batch", F.lit(0).cast("long")).schema
     filesystem.make_folder(spark, workspace.path(name))
 
     def stored() -> DataFrame:
-        layout = StructType([*alerts.schema, StructField("batch", LongType())])
         return spark.read.load(workspace.path(name), workspace.file_format, layout)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        fresh = wide.denial_alerts(batch, costs).distinct()
         if batch_id:
             [span] = batch.agg(F.min(LOAD_TIME), F.max(LOAD_TIME)).toArrow().to_pylist()
             nearby = (F.col("batch") < batch_id) & F.col(LOAD_TIME).between(*span.values())
             fresh = fresh.join(stored().where(nearby), "submission", "left_anti")
         workspace.save_folder(f"{name}/batch={batch_id}", fresh)
 
-    catch_up(alerts.writeStream.foreachBatch(append_new), workspace, name)
+    catch_up(claims.writeStream.foreachBatch(append_new), workspace, name)
     return stored().drop("submission", "batch")
 
 

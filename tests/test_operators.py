@@ -39,10 +39,10 @@ def test_lookup_keeps_unmatched_rows_and_repeats_matches(spark, any_size):
 def test_large_lookup_spreads_exact_copies_of_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(200_000, numPartitions=32).select(key)
-    lookup = spark.range(200_000).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    lookup = spark.range(200_000).selectExpr("int(id) AS key", "'x' AS name")
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with as_if_large(spark), settings(spark, fixed_tasks):
-        joined = enrich(facts, lookup, "key")
+        joined = enrich(facts, lookup, "key", how="inner")
         assert "Broadcast" not in physical_plan(joined)
         per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 200_000

@@ -45,6 +45,11 @@ def test_scoring_needs_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+def test_attributions_are_worked_out_once(spark, small_dir):
+    plan = physical_plan(explanation.tree_attributions(spark, small_dir))
+    assert "Python" not in plan[plan.index("Exchange") :]
+
+
 @pytest.mark.parametrize("job", [policies.nearest_passages, explanation.most_confident_decisions])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
