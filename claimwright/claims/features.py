@@ -11,7 +11,7 @@ from functools import partial, reduce
 from operator import or_
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.claims.labels import LABELLED_COLUMNS, billing_ratio
@@ -22,7 +22,7 @@ from claimwright.operators.cleaning import flag_sentinel
 from claimwright.operators.encoding import code_book, ordinal_encode
 from claimwright.operators.execution import concurrently, materialize, measured, reusable
 from claimwright.operators.joins import enrich
-from claimwright.operators.shaping import named
+from claimwright.operators.shaping import named, union_all, with_copies
 from claimwright.schemas import DENIED, FEATURES, LABEL, UNKNOWN_CODE
 
 HIGH_COST_RATIO = 1.5
@@ -77,6 +77,16 @@ class ClaimStar(NamedTuple):
         volumes = (_volumes(claims, key).join(table, key, "left") for key, table in lookups.items())
         return _assemble(claims, *volumes, book)
 
+    def code_book(self) -> DataFrame:
+        """The codes of all attribute values in the base, found without building it."""
+        claims = reusable(self.claims)
+        counted = [
+            with_copies(claims, "provider_id").join(self.specialties, "provider_id"),
+            with_copies(claims, "diagnosis_code").join(self.conditions, "diagnosis_code"),
+            with_copies(claims, "proc_region"),
+        ]
+        return code_book(union_all(counted), list(MISSING_CODES), "copies")
+
 
 def cost_features(claims: DataFrame) -> DataFrame:
     """Compare the bill with its benchmark. Without one, the claim counts as billed at par."""
@@ -105,10 +115,14 @@ def integrity_features(claims: DataFrame) -> DataFrame:
     )
 
 
+def _claim_count() -> Column:
+    """Identified claims as a 32-bit feature, which stays at its maximum rather than overflow."""
+    return F.least(F.count("claim_id"), F.lit(2**31 - 1)).cast("int")
+
+
 def _volumes(claims: DataFrame, *by: str) -> DataFrame:
     """Per group, the number of identified claims and the date of the newest claim."""
-    volume = F.count("claim_id").cast("int")
-    return claims.groupBy(*by).agg(*named(volume=volume, newest=F.max("claim_date")))
+    return claims.groupBy(*by).agg(*named(volume=_claim_count(), newest=F.max("claim_date")))
 
 
 def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
@@ -116,13 +130,14 @@ def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
     denials = F.count_if(F.col(LABEL) == denied_value)
     records = base.groupBy("provider_id").agg(
         *named(
-            provider_claim_count=F.count("claim_id").cast("int"),
+            identified=F.count("claim_id"),
+            provider_claim_count=_claim_count(),
             provider_denial_rate=round_half_up(denials / F.count("*"), 4),
             provider_avg_billed=round_half_up(money_mean(F.col("billed_amount")), 4),
         )
     )
-    risk = round_half_up(F.col("provider_claim_count") * F.col("provider_denial_rate"), 4)
-    return measured(records.withColumn("provider_risk_score", risk))
+    risk = round_half_up(F.col("identified") * F.col("provider_denial_rate"), 4)
+    return measured(records.withColumn("provider_risk_score", risk).drop("identified"))
 
 
 def analysis_features(base: DataFrame) -> DataFrame:

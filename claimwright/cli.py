@@ -19,6 +19,7 @@ from claimwright.plans import (
     preparation,
     quality,
     reporting,
+    selection,
     serving,
     training,
     trusted,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     decisions,
     preparation,
     training,
+    selection,
     serving,
     explanation,
     policies,
@@ -55,6 +57,7 @@ OPTIONS = {
     "k": int,
     "model_dir": str,
     "run_id": str,
+    "source": str,
     "start_at": str,
 }
 

@@ -77,7 +77,8 @@ def attributed_decisions(
     decisions = choose(decisions) if choose else decisions
     if isinstance(model, BoostedModel):
         return tree_attributions(model, decisions)
-    return decisions.join(model_attributions(model, claims), "claim_id")
+    sampled = model_attributions(model, claims).withColumnRenamed("claim_id", "_id")
+    return decisions.join(sampled, F.col("claim_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def explain(attributed: DataFrame, wording: Wording, *keep: str) -> DataFrame:

@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from claimwright.errors import MissingInputError
+from claimwright.ml import metrics
 from claimwright.ml.groves import GroveModel
 from claimwright.ml.mllib import MllibModel
 from claimwright.ml.scoring import Classifier
 from claimwright.ml.trees import BoostedModel
-from claimwright.operators.execution import concurrently
+from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import small_table
+from claimwright.schemas import LABEL
 from claimwright.sources import filesystem
 from claimwright.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 RECORD_LAYOUT = (
     "run_id string, model_type string, parameters map<string, string>, metrics map<string, double>"
 )
 MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, GroveModel, MllibModel)}
 
 
+class Run(NamedTuple):
+    run_id: str
+    metrics: dict[str, float]
+
+
 def save_run(
     workspace: Workspace,
     name: str,
     model: Classifier,
     parameters: Mapping[str, object],
-    metrics: Mapping[str, float],
+    results: Mapping[str, float],
     **tables: DataFrame,
 ) -> str:
     """Store a model and any result tables under `runs/<run id>`, and return the new run id.
@@ -41,11 +52,33 @@ def save_run(
     writes.append(partial(model.save, spark, workspace.path("runs", run_id, "model")))
     concurrently(spark, writes)
     settings = {key: str(value) for key, value in parameters.items()}
-    record = small_table(spark, [(run_id, type(model).__name__, settings, metrics)], RECORD_LAYOUT)
+    record = small_table(spark, [(run_id, type(model).__name__, settings, results)], RECORD_LAYOUT)
     workspace.save_folder(f"runs/{run_id}/record", record)
     return run_id
 
 
+def keep_run(
+    workspace: Workspace,
+    name: str,
+    model: Classifier,
+    parameters: Mapping[str, object],
+    tested: DataFrame,
+    **known: float,
+) -> Run:
+    """Save a model with its results on the scored test claims, and any `known` metrics."""
+    tested = materialize(tested.select(LABEL, "denial_probability", "predicted_flag"))
+    results = {**metrics.evaluate(tested).select(*metrics.SCORES).first().asDict(), **known}
+    tables = {
+        "confusion_matrix": metrics.confusion_matrix(tested),
+        "class_report": metrics.class_report(tested),
+    }
+    if "trees" in parameters:
+        tables["feature_importances"] = model.importances(workspace.spark)
+    run_id = save_run(workspace, name, model, parameters, results, **tables)
+    log.info("Run %s reached %s", run_id, results)
+    return Run(run_id, results)
+
+
 def has_run(workspace: Workspace, run_id: str) -> bool:
     return filesystem.is_committed(workspace.spark, workspace.path("runs", run_id, "record"))
 

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from claimwright.operators.execution import measured
 from claimwright.operators.joins import enrich
 from claimwright.operators.ranking import total_before
-from claimwright.operators.shaping import with_copies
 
 
-def code_book(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def code_book(frame: DataFrame, columns: Sequence[str], copies: str | None = None) -> DataFrame:
     """Number each column's distinct non-null values from 0, in code point order.
 
-    Returns `attribute` (the column's name), `category_value`, `code` and `row_count`.
+    Returns `attribute` (the column's name), `category_value`, `code` and `row_count`. For rows
+    that are counted already, `copies` names the column with their counts.
     """
-    values = frame.unpivot([], list(columns), "attribute", "category_value").dropna()
-    counted = with_copies(values, "attribute", "category_value", name="row_count")
+    weighted = frame.withColumn("_copies", F.col(copies) if copies else F.lit(1))
+    counted = (
+        weighted.unpivot("_copies", list(columns), "attribute", "category_value")
+        .dropna()
+        .groupBy("attribute", "category_value")
+        .agg(F.sum("_copies").alias("row_count"))
+    )
     coded = total_before(counted, "code", F.lit(1), by=["attribute"], order_by=["category_value"])
     return measured(
         coded.select("attribute", "category_value", F.col("code").cast("int"), "row_count")

@@ -1,4 +1,4 @@
-"""Jobs that explain the deployed model's decisions on the pre-check claims."""
+"""Jobs that explain decisions: by default the deployed model's, on the pre-check claims."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from claimwright.operators.checks import check_no_nulls
 from claimwright.operators.execution import spread
 from claimwright.operators.lineage import PROCESSED_AT, stamp_processed
 from claimwright.plans.serving import model_and_claims
-from claimwright.schemas import DEPLOYED_RUN, FEATURES, REASON_TABLE
+from claimwright.schemas import DEPLOYED_RUN, FEATURES, PRECHECK_TABLE, REASON_TABLE
 from claimwright.sources.tables import read_table
 from claimwright.sources.workspace import Workspace
 
@@ -62,9 +62,10 @@ def explain_claims(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
+    source: str = PRECHECK_TABLE,
 ) -> DataFrame:
     """Store each claim's decision with the three features that moved it most, in plain words."""
-    model, claims = model_and_claims(spark, data_dir, workspace, run_id)
+    model, claims = model_and_claims(spark, data_dir, workspace, run_id, source)
     wording = read_wording(spark, data_dir)
     return store_explanations(workspace or Workspace(spark), model, claims, wording)
 

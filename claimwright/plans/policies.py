@@ -21,7 +21,7 @@ from claimwright.retrieval import letters, lexical, vectors
 from claimwright.retrieval.cells import CellIndex
 from claimwright.retrieval.chunking import chunk_documents
 from claimwright.retrieval.encoders import Encoder, HashingEncoder, SentenceEncoder
-from claimwright.schemas import DEPLOYED_RUN, REASON_TABLE
+from claimwright.schemas import DEPLOYED_RUN, PRECHECK_TABLE, REASON_TABLE
 from claimwright.sources.documents import policy_folder, read_documents, read_policies
 from claimwright.sources.tables import read_table, read_tables
 from claimwright.sources.workspace import Workspace
@@ -99,15 +99,16 @@ def policy_letters(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
+    source: str = PRECHECK_TABLE,
 ) -> DataFrame:
-    """Write a letter for every pre-check claim. A denial quotes a policy for each reason."""
+    """Write a letter for every claim of `source`. A denial quotes a policy for each reason."""
     workspace = workspace or Workspace(spark)
     index, wording, (model, claims) = concurrently(
         spark,
         [
             partial(store_word_index, workspace, data_dir),
             partial(read_wording, spark, data_dir),
-            partial(model_and_claims, spark, data_dir, workspace, run_id),
+            partial(model_and_claims, spark, data_dir, workspace, run_id, source),
         ],
     )
     attributed = reasons.attributed_decisions(model, spread(claims, "claim_id"))

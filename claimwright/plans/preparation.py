@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import cleaning, features, labels
 from claimwright.operators import profiling
-from claimwright.operators.encoding import code_book
 from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import small_table
 from claimwright.schemas import CLAIMS, COSTS, DENIED, DIAGNOSES, FEATURES, LABEL, PROVIDERS
@@ -125,5 +124,4 @@ def provider_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the numbers that stand for each specialty, diagnosis category and region."""
-    book = code_book(claim_star(spark, data_dir).base(), list(features.MISSING_CODES))
-    return book.withColumnRenamed("row_count", "claim_count")
+    return claim_star(spark, data_dir).code_book().withColumnRenamed("row_count", "claim_count")

@@ -17,7 +17,7 @@ from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import small_table, union_all
 from claimwright.plans.preparation import claim_star
 from claimwright.schemas import DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PRECHECK_TABLE
-from claimwright.sources.tables import read_table, read_tables
+from claimwright.sources.tables import find_table, read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
 __all__ = [
@@ -40,17 +40,21 @@ def find_model(
 
 
 def model_and_claims(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None,
+    run_id: str,
+    source: str = PRECHECK_TABLE,
 ) -> tuple[Classifier, DataFrame]:
-    """A model, and the ids and features of the claims that were sent for a check."""
+    """A model, and the ids and features of the claims in the table `source`."""
     model, claims = concurrently(
         spark,
         [
             partial(find_model, spark, data_dir, workspace, run_id),
-            partial(read_table, spark, data_dir, PRECHECK_TABLE),
+            partial(find_table, spark, data_dir, workspace, source),
         ],
     )
-    require_columns(claims, ["claim_id", *FEATURES], PRECHECK_TABLE)
+    require_columns(claims, ["claim_id", *FEATURES], source)
     return model, claims.select("claim_id", *FEATURES)
 
 

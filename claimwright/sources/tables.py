@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.errors import MissingInputError
 from claimwright.operators.execution import concurrently
 from claimwright.sources import filesystem
+from claimwright.sources.workspace import Workspace
 
 
 class ClaimTables(NamedTuple):
@@ -38,6 +39,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def find_table(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, name: str
+) -> DataFrame:
+    """The table that an earlier job left in the workspace, or else the data folder's."""
+    if workspace and workspace.has_table(name):
+        return workspace.table(name)
+    return read_table(spark, data_dir, name)
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> ClaimTables:
     return ClaimTables(*read_tables(spark, data_dir, *ClaimTables._fields))
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimwright.plans import (
@@ -103,6 +105,7 @@ SIZE_DEPENDENT = (
     trusted.clean_claims,
     decisions.wide_claims,
     preparation.claim_features,
+    preparation.category_codes,
     serving.compare_stored_models,
     upsert.upsert_claim_deliveries,
     jobs.stream_denial_alerts,
@@ -113,14 +116,38 @@ def job_name(job):
     return job.__name__
 
 
+def run_together(spark, data_dir, chosen):
+    """Each job's pending result. Small jobs mostly wait, so several run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in chosen}
+
+
+def selected_jobs(request, test):
+    cases = (item for item in request.session.items if item.originalname == test.__name__)
+    return dict.fromkeys(case.callspec.params["job"] for case in cases)
+
+
+@pytest.fixture(scope="module", params=["odd_dir", "small_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    return run_together(spark, data_dir, selected_jobs(request, test_job_matches_its_sql))
+
+
+@pytest.fixture(scope="module")
+def large_results(spark, request, odd_dir):
+    with as_if_large(spark):
+        return run_together(spark, odd_dir, selected_jobs(request, test_large_table_paths_agree))
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same(job(spark, data_dir), query(data_dir, STATEMENTS[job]))
+def test_job_matches_its_sql(data_dir, results, job):
+    assert_same(results[job].result(), query(data_dir, STATEMENTS[job]))
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=job_name)
-def test_large_table_paths_give_the_same_rows(spark, odd_dir, job):
-    with as_if_large(spark):
-        assert_same(job(spark, odd_dir), query(odd_dir, STATEMENTS[job]))
+def test_large_table_paths_agree(odd_dir, large_results, job):
+    assert_same(large_results[job].result(), query(odd_dir, STATEMENTS[job]))

@@ -15,7 +15,7 @@ from claimwright.ml.groves import forest_outcomes, refit_forest
 from claimwright.ml.mllib import ForestSettings, fit_forest, fit_logistic
 from claimwright.ml.passes import training_set
 from claimwright.ml.runs import load_run, run_record, save_run
-from claimwright.plans import end_to_end, training
+from claimwright.plans import end_to_end, policies, preparation, selection, training
 from claimwright.schemas import FEATURES, LABEL
 from claimwright.sources.tables import read_table
 from tests.support import assert_same, column, load, rows, write_tables
@@ -103,7 +103,7 @@ def test_without_labels_nothing_is_scaled_or_trained(spark, odd_dir, tmp_path):
 def test_training_names_a_missing_column(spark, odd_dir, tmp_path):
     claims = load(odd_dir, "precheck_claims").drop_columns("cost_diff")
     with pytest.raises(MissingInputError, match="cost_diff"):
-        training.train_and_select_model(spark, write_tables(tmp_path, precheck_claims=claims))
+        selection.train_and_select_model(spark, write_tables(tmp_path, precheck_claims=claims))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "medium_dir"])
@@ -269,19 +269,19 @@ def test_boosting_stops_twenty_trees_after_its_best(spark, small_dir, workspace)
 
 
 def test_default_candidates():
-    assert len(set(training.FOREST_CANDIDATES)) == 20
-    assert len({replace(c, l1=0, l2=0) for c in training.BOOSTED_CANDIDATES}) == 30
-    assert tuning.draw(ForestSettings(), tuning.FOREST_SPACE, 20) == training.FOREST_CANDIDATES
-    grid = [(c.trees, c.max_depth, c.learning_rate) for c in training.GRID_CANDIDATES]
+    assert len(set(selection.FOREST_CANDIDATES)) == 20
+    assert len({replace(c, l1=0, l2=0) for c in selection.BOOSTED_CANDIDATES}) == 30
+    assert tuning.draw(ForestSettings(), tuning.FOREST_SPACE, 20) == selection.FOREST_CANDIDATES
+    grid = [(c.trees, c.max_depth, c.learning_rate) for c in selection.GRID_CANDIDATES]
     assert grid == sorted(set(grid)) and len(grid) == 36
 
 
 @pytest.mark.parametrize(
     ("job", "candidates", "least_f1"),
     [
-        (training.grid_search_boosted, 36, 0.9),
-        (training.random_search_forest, 20, 0.6),
-        (training.random_search_boosted, 30, 0.6),
+        (selection.grid_search_boosted, 36, 0.9),
+        (selection.random_search_forest, 20, 0.6),
+        (selection.random_search_boosted, 30, 0.6),
     ],
 )
 def test_searches_select_their_first_best_candidate(spark, small_dir, job, candidates, least_f1):
@@ -296,9 +296,9 @@ def test_searches_select_their_first_best_candidate(spark, small_dir, job, candi
 
 
 def test_model_selection_keeps_three_runs_and_uses_the_best(spark, small_dir, workspace, tmp_path):
-    candidates = training.FOREST_CANDIDATES[:2], training.BOOSTED_CANDIDATES[1:3]
-    selection = training.train_and_select_model(spark, small_dir, workspace, *candidates)
-    comparison = selection.toPandas()
+    candidates = selection.FOREST_CANDIDATES[:2], selection.BOOSTED_CANDIDATES[1:3]
+    compared = selection.train_and_select_model(spark, small_dir, workspace, *candidates)
+    comparison = compared.toPandas()
     assert sorted(comparison.model) == ["boosted", "forest", "logistic"]
     assert sorted(comparison.run_id) == sorted(saved_runs(workspace))
     assert comparison.roc_auc.min() > 0.8
@@ -311,6 +311,20 @@ def test_model_selection_keeps_three_runs_and_uses_the_best(spark, small_dir, wo
     assert workspace.table("open_claim_decisions").count() == open_claims
 
 
+def test_raw_claims_lead_through_model_selection_to_letters(spark, small_dir, workspace):
+    labelled = preparation.claim_features(spark, small_dir, workspace)
+    labels = dict(labelled.select("claim_id", LABEL).collect())
+    candidates = [ForestSettings(20, 6)], [BoostSettings(30, learning_rate=0.3)]
+    compared = selection.train_and_select_model(
+        spark, small_dir, workspace, *candidates, source="claim_features"
+    )
+    run_id = compared.where("model = 'forest'").first().run_id
+    letters = policies.policy_letters(spark, small_dir, workspace, run_id, "claim_features")
+    decided = dict(letters.select("claim_id", "predicted_status").collect())
+    assert decided.keys() == labels.keys() and None in decided
+    assert np.mean([(decided[claim] == "APPROVED") == flag for claim, flag in labels.items()]) > 0.9
+
+
 def test_letters_from_files_follow_the_labels_and_survive_a_restart(spark, small_dir, workspace):
     letters = end_to_end.files_to_letters(spark, small_dir, workspace).toArrow()
     labels = dict(workspace.table("claim_features").select("claim_id", LABEL).collect())
