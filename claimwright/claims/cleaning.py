@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from claimwright.functions.numbers import sum_or_zero
 from claimwright.functions.rules import Rule, total_points
 from claimwright.functions.text import clean_code
 from claimwright.operators import cleaning
 from claimwright.operators.dedup import dedup_by_key
-from claimwright.operators.execution import materialize
+from claimwright.operators.execution import materialize, reusable
 from claimwright.operators.joins import enrich
 from claimwright.operators.profiling import null_count
 from claimwright.operators.quantiles import SKETCH_ACCURACY
@@ -68,13 +67,13 @@ FILLED_COLUMNS = {
 }
 
 
-def current_rows(raw: DataFrame, dataset: Dataset, **totals: Column) -> DataFrame:
+def current_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The latest row per cleaned key. Only the key is cleaned; the other values stay raw.
 
     Keys are cleaned first, or two spellings of one would both survive and multiply later joins.
     """
     rows = raw.select(*dataset.columns, LOAD_TIME)
-    latest = dedup_by_key(rows, [clean_code(dataset.key)], order_by=[LOAD_TIME], **totals)
+    latest = dedup_by_key(rows, [clean_code(dataset.key)], order_by=[LOAD_TIME])
     return cleaning.normalize_codes(latest, [dataset.key])
 
 
@@ -115,6 +114,7 @@ def tidy_claims(raw: DataFrame) -> DataFrame:
         .drop(LABEL, LOAD_TIME)
         .transform(cleaning.normalize_codes, ["patient_id", *LOOKUP_KEYS])
         .transform(cleaning.cast_columns, {"claim_date": DateType()})
+        .withColumn("was_negative", F.col("billed_amount") < 0)
         .transform(cleaning.null_negative, "billed_amount")
     )
 
@@ -129,10 +129,10 @@ def pre_risk_score(claims: DataFrame) -> DataFrame:
     return claims.withColumn("pre_risk_score", total_points(rules))
 
 
-def imputed_claims(raw: DataFrame) -> DataFrame:
+def imputed_claims(tidy: DataFrame) -> DataFrame:
     """`clean_claims` without its two region columns, and so without a join to the providers."""
     return (
-        materialize(tidy_claims(raw))
+        reusable(tidy.drop("was_negative"))
         .transform(flag_gaps)
         .transform(cleaning.impute_group_median, ["billed_amount"], by="procedure_code")
         .transform(cleaning.fill_sentinel, LOOKUP_KEYS, UNKNOWN_CODE)
@@ -149,9 +149,9 @@ def recover_region(claims: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def clean_claims(raw: DataFrame, providers: DataFrame) -> DataFrame:
-    """The trusted claims, from the raw ones and the trusted providers."""
-    claims = recover_region(imputed_claims(raw), providers)
+def clean_claims(tidy: DataFrame, providers: DataFrame) -> DataFrame:
+    """The trusted claims, from `tidy_claims` and the trusted providers."""
+    claims = recover_region(imputed_claims(tidy), providers)
     return claims.select(*claims.drop("pre_risk_score").columns, "pre_risk_score")
 
 
@@ -194,17 +194,19 @@ def procedure_median_estimates(claims: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_audit(raw: ClaimTables, cleaned: ClaimTables) -> DataFrame:
+def cleaning_audit(raw: ClaimTables, tidy: DataFrame, cleaned: ClaimTables) -> DataFrame:
     """Per table and `measure`, the number of rows that a cleaning rule touched."""
 
-    def audit(dataset: Dataset, before: DataFrame, after: DataFrame) -> DataFrame:
+    def repairs(dataset: Dataset, before: DataFrame) -> DataFrame:
         if dataset is CLAIMS:
-            repairs = {"negatives_nulled": F.count_if(F.col("billed_amount") < 0)}
-        else:
-            repairs = {f"{name}_filled": null_count(name) for name in FILLED_COLUMNS[dataset.table]}
-        kept = current_rows(before, dataset, versions=F.count("*"))
+            return tidy.agg(F.count_if("was_negative").alias("negatives_nulled"))
+        filled = {f"{name}_filled": null_count(name) for name in FILLED_COLUMNS[dataset.table]}
+        return current_rows(before, dataset).agg(*named(**filled))
+
+    def audit(dataset: Dataset, before: DataFrame, after: DataFrame) -> DataFrame:
         counts = side_by_side(
-            kept.agg(*named(rows_in=sum_or_zero("versions"), **repairs)),
+            repairs(dataset, before),
+            before.agg(F.count("*").alias("rows_in")),
             after.agg(F.count("*").alias("rows_out")),
         )
         counts = counts.withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))

@@ -186,10 +186,11 @@ class GroveModel:
     groves: Sequence[np.ndarray]
     trees: int
 
+    def approvals(self, features: np.ndarray) -> np.ndarray:
+        return 1 - _votes(self.groves, [ForestSettings(self.trees, max_depth=None)], features)[0]
+
     def score(self, claims: DataFrame) -> DataFrame:
-        whole = [ForestSettings(self.trees, max_depth=None)]
-        votes = over_features(lambda features: _votes(self.groves, whole, features)[0], "double")
-        return with_prediction(claims, votes)
+        return with_prediction(claims, 1 - over_features(self.approvals, "double"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         nodes = np.concatenate(self.groves)

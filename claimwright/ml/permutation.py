@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import keyed_uniform, round_half_up
 from claimwright.ml.examples import SEED
-from claimwright.ml.scoring import Classifier
-from claimwright.ml.trees import BoostedModel, over_features
+from claimwright.ml.scoring import BatchClassifier, Classifier, over_features
 from claimwright.operators.execution import materialize
 from claimwright.operators.shaping import small_table
 from claimwright.schemas import FEATURES
@@ -45,7 +44,7 @@ def model_attributions(
     removes most of the error of having few backgrounds, and makes the base the table's mean.
     """
     steps = _plan_walks(_backgrounds(model, claims, walks, seed), seed)
-    take_walks = _walk_in_batches if isinstance(model, BoostedModel) else _walk_as_rows
+    take_walks = _walk_in_batches if isinstance(model, BatchClassifier) else _walk_as_rows
     estimates = materialize(take_walks(model, claims, steps))
     credits = [F.col("sums")[index] for index in range(len(FEATURES))]
     approval = F.col("sums")[len(FEATURES)]
@@ -105,7 +104,7 @@ def _walk_as_rows(model: Classifier, claims: DataFrame, steps: Steps) -> DataFra
     return model.score(hybrids).groupBy("claim_id").agg(F.array(*sums).alias("sums"))
 
 
-def _walk_in_batches(model: BoostedModel, claims: DataFrame, steps: Steps) -> DataFrame:
+def _walk_in_batches(model: BatchClassifier, claims: DataFrame, steps: Steps) -> DataFrame:
     """`_walk_as_rows` for a model that scores arrays, which spares it the exploded rows."""
     background = steps.background.T[:, :, None]
     claims_per_batch = max(1, SCORING_BATCH_ROWS // len(steps.background))
@@ -115,9 +114,9 @@ def _walk_in_batches(model: BoostedModel, claims: DataFrame, steps: Steps) -> Da
         for first in range(0, features.shape[1], claims_per_batch):
             batch = slice(first, first + claims_per_batch)
             hybrids = np.where(np.isnan(background), features[:, None, batch], background)
-            margins = model.margins(hybrids.reshape(len(FEATURES), -1))
-            approval = (0.5 + 0.5 * np.tanh(margins / 2)).reshape(len(steps.credit), -1)
-            sums[:, batch] = np.einsum("sf,sc->fc", steps.credit, approval)
+            approvals = model.approvals(hybrids.reshape(len(FEATURES), -1))
+            by_step = approvals.reshape(len(steps.credit), -1)
+            sums[:, batch] = np.einsum("sf,sc->fc", steps.credit, by_step)
         return sums
 
     return claims.select("claim_id", over_features(walk, "array<double>").alias("sums"))

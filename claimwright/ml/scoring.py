@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,14 @@ class Classifier(Protocol):
         """Store all that scoring needs."""
 
 
+@runtime_checkable
+class BatchClassifier(Protocol):
+    """A model that can also be applied to a feature matrix inside a task."""
+
+    def approvals(self, features: np.ndarray) -> np.ndarray:
+        """The approval probability of each column."""
+
+
 def over_features(compute: Callable[[np.ndarray], np.ndarray], returns: str) -> Column:
     """A column computed from Arrow batches of the features.
 

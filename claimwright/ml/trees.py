@@ -67,6 +67,9 @@ class BoostedModel:
             total += values.take(_leaf_reached(tree, 0, features, answers))
         return total
 
+    def approvals(self, features: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(self.margins(features) / 2)
+
     def score(self, claims: DataFrame) -> DataFrame:
         """Add `margin`, `denial_probability` and `predicted_flag`."""
         margin = F.col("margin")

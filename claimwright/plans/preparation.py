@@ -32,7 +32,7 @@ BASE_TABLE = "claim_base"
 FEATURE_TABLE = "claim_features"
 
 CLEANERS = {
-    CLAIMS.table: cleaning.imputed_claims,
+    CLAIMS.table: lambda raw: cleaning.imputed_claims(cleaning.tidy_claims(raw)),
     PROVIDERS.table: lambda raw: materialize(cleaning.clean_providers(raw)),
     DIAGNOSES.table: lambda raw: materialize(cleaning.clean_diagnoses(raw)),
     COSTS.table: lambda raw: materialize(cleaning.clean_costs(raw)),

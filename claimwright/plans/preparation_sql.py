@@ -77,7 +77,7 @@ SELECT * FROM (
 PROVIDER_RISK_FEATURES = f"""{LAYERS}
 SELECT claim_id, provider_id, (count(claim_id) OVER provider)::INT AS provider_claim_count,
        {rounded("avg(1 - rule_flag) OVER provider", 4)} AS provider_denial_rate,
-       {rounded("avg(billed_amount) OVER provider", 4)} AS provider_avg_billed,
+       {rounded("avg(billed_amount::DECIMAL(38, 2)) OVER provider", 4)} AS provider_avg_billed,
        {rounded("provider_claim_count * provider_denial_rate", 4)} AS provider_risk_score,
        is_billed_missing::INT + (procedure_code = 'UNKNOWN')::INT
          + (diagnosis_code = 'UNKNOWN')::INT AS missing_flag_count,

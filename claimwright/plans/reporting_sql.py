@@ -9,8 +9,8 @@ BILLED_MEAN = f"({BILLED_SUM} / nullif(count(billed_amount), 0))"
 
 
 def rounded(expression: str, decimals: int) -> str:
-    """SQL that rounds halves away from zero in decimal, where DuckDB would round in binary."""
-    return f"round(({expression})::DECIMAL(38, 9), {decimals})::DOUBLE"
+    """SQL that rounds halves away from zero on the first 15 decimal digits, not in binary."""
+    return f"round(printf('%.14e', ({expression})::DOUBLE)::DECIMAL(38, 18), {decimals})::DOUBLE"
 
 
 def percent(part: str, whole: str, decimals: int) -> str:

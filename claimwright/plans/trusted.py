@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.claims import cleaning
 from claimwright.operators import keys, profiling
 from claimwright.operators.cleaning import normalize_codes
-from claimwright.operators.execution import concurrently, measured
+from claimwright.operators.execution import concurrently, materialize, measured
 from claimwright.operators.lineage import CLEAN_TABLE_STAMP, stamp_clean_table
 from claimwright.operators.shaping import stacked
 from claimwright.schemas import CLAIMS, COSTS, DATASETS, DIAGNOSES, PROVIDERS, UNKNOWN_CODE, Dataset
@@ -31,16 +31,17 @@ def _store(workspace: Workspace, dataset: Dataset, cleaned: DataFrame) -> DataFr
     return stored.drop(*CLEAN_TABLE_STAMP)
 
 
-def store_clean_layer(workspace: Workspace, raw: ClaimTables) -> ClaimTables:
-    """Clean the four raw tables side by side, and overwrite the `clean_` tables with them."""
-    providers = measured(cleaning.clean_providers(raw.providers))
-    builds = [
-        lambda: _store(workspace, CLAIMS, cleaning.clean_claims(raw.claims, providers)),
-        lambda: _store(workspace, PROVIDERS, providers),
+def store_clean_layer(workspace: Workspace, raw: ClaimTables) -> tuple[DataFrame, ClaimTables]:
+    """Overwrite the four `clean_` tables. Returns the claims before filling, and those tables."""
+    steps = [
+        lambda: materialize(cleaning.tidy_claims(raw.claims)),
+        lambda: _store(workspace, PROVIDERS, cleaning.clean_providers(raw.providers)),
         lambda: _store(workspace, DIAGNOSES, cleaning.clean_diagnoses(raw.diagnoses)),
         lambda: _store(workspace, COSTS, cleaning.clean_costs(raw.procedure_costs)),
     ]
-    return ClaimTables(*concurrently(workspace.spark, builds))
+    tidy, providers, diagnoses, costs = concurrently(workspace.spark, steps)
+    claims = _store(workspace, CLAIMS, cleaning.clean_claims(tidy, providers))
+    return tidy, ClaimTables(claims, providers, diagnoses, costs)
 
 
 def build_clean_layer(
@@ -52,13 +53,13 @@ def build_clean_layer(
     """
     workspace = workspace or Workspace(spark)
     raw = read_raw_tables(spark, data_dir)
-    cleaned = store_clean_layer(workspace, raw)
+    tidy, cleaned = store_clean_layer(workspace, raw)
     tables = dict(zip(DATASETS, cleaned))
     nulls = {d.table: profiling.null_profile(table, table.columns) for d, table in tables.items()}
     repeats = {d.table: keys.key_uniqueness(table, d.key) for d, table in tables.items()}
     stored = workspace.reports(
         "clean_layer",
-        audit=cleaning.cleaning_audit(raw, cleaned),
+        audit=cleaning.cleaning_audit(raw, tidy, cleaned),
         remaining_nulls=stacked(nulls, "table_name"),
         repeated_keys=stacked(repeats, "table_name").drop("distinct_clean_keys"),
         risk_scores=profiling.value_counts(cleaned.claims, ["pre_risk_score"], share="pct"),
@@ -96,7 +97,8 @@ def clean_claims(
 ) -> DataFrame:
     """Write the trusted claims: one row each, gaps flagged and filled, with a first risk score."""
     claims, providers = read_tables(spark, data_dir, CLAIMS.table, PROVIDERS.table)
-    cleaned = cleaning.clean_claims(claims, measured(cleaning.clean_providers(providers)))
+    roster = measured(cleaning.clean_providers(providers))
+    cleaned = cleaning.clean_claims(cleaning.tidy_claims(claims), roster)
     return _store(workspace or Workspace(spark), CLAIMS, cleaned)
 
 

@@ -21,7 +21,8 @@ __all__ = ["upsert_claim_deliveries"]
 
 def stored_claims(workspace: Workspace) -> ChangeLogTable:
     """The table of each claim's current version, which deliveries are merged into."""
-    return ChangeLogTable(workspace, "current_claims", partial(current_rows, dataset=CLAIMS))
+    keep_latest = partial(current_rows, dataset=CLAIMS)
+    return ChangeLogTable(workspace, "current_claims", F.col("claim_id"), keep_latest)
 
 
 def upsert_claim_deliveries(

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimwright.errors import MissingInputError
+from claimwright.operators.execution import can_broadcast
 from claimwright.sources import filesystem
 from claimwright.sources.workspace import Workspace
 
@@ -21,12 +23,13 @@ SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ChangeLogTable:
-    """`combine` reduces rows from several folders to one current row per key."""
+    """`combine` reduces rows from several folders to one current row per `key`."""
 
     workspace: Workspace
     name: str
+    key: Column
     combine: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
 
@@ -48,8 +51,18 @@ class ChangeLogTable:
         paths = [self.workspace.path(self.name, folder) for folder in self._live_folders()]
         if not paths:
             raise MissingInputError(f"{self.name} has not been written to {self.workspace.root}")
-        rows = self.workspace.spark.read.load(paths, self.workspace.file_format)
-        return self.combine(rows) if len(paths) > 1 else rows
+        load = self.workspace.spark.read.format(self.workspace.file_format).load
+        base = load(paths[0])
+        if len(paths) == 1:
+            return base
+        changes = load(paths[1:])
+        touched = changes.select(self.key.alias("_touched"))
+        if not can_broadcast(touched):
+            return self.combine(base.unionByName(changes))
+        # With few changes, only the rows that they touch need to be shuffled.
+        is_touched = self.key.eqNullSafe(F.col("_touched"))
+        revised = self.combine(base.join(touched, is_touched, "left_semi").unionByName(changes))
+        return base.join(touched, is_touched, "left_anti").unionByName(revised)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Apply changes that hold one row per key, unless that version has been applied before."""

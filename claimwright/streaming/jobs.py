@@ -69,7 +69,7 @@ def stream_latest_claims(
     The stored table is the only state, and a batch writes only the claims that it touches.
     """
     workspace = workspace or Workspace(spark)
-    table = ChangeLogTable(workspace, "latest_claims", _merge_versions)
+    table = ChangeLogTable(workspace, "latest_claims", clean_code("claim_id"), _merge_versions)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(_merge_versions(batch.withColumn("submissions", F.lit(1))), batch_id)

@@ -1,8 +1,10 @@
 import csv
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimwright.errors import DataQualityError, MissingInputError
 from claimwright.operators.dedup import dedup_latest
@@ -16,7 +18,7 @@ from claimwright.sources.deliveries import Landing, read_inferred
 from claimwright.sources.documents import read_documents
 from claimwright.sources.tables import read_raw_tables
 from claimwright.sources.workspace import Workspace
-from tests.support import load, rows, write_tables
+from tests.support import as_if_large, load, rows, write_tables
 
 
 def test_every_missing_table_is_named(spark, odd_dir, tmp_path):
@@ -115,7 +117,8 @@ def test_change_log_ignores_replays_and_broken_writes(spark, workspace, tmp_path
     def changes(*versions):
         return small_table(spark, versions, "key string, version int")
 
-    table = ChangeLogTable(workspace, "log", lambda r: dedup_latest(r, ["key"], "version"), 2)
+    keep_latest = partial(dedup_latest, keys=["key"], time="version")
+    table = ChangeLogTable(workspace, "log", F.col("key"), keep_latest, max_folders=2)
     table.upsert(changes(("a", 1), ("b", 1)), 0)
     table.upsert(changes(("a", 9)), 0)
     write_tables(tmp_path / "workspace/log/changes/1", half_written=changes(("x", 7)).toArrow())
@@ -127,4 +130,6 @@ def test_change_log_ignores_replays_and_broken_writes(spark, workspace, tmp_path
     assert all("/snapshot/2/" in path for path in table.read().inputFiles())
     table.upsert(changes(("b", 3)), 3)
     assert rows(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
+    with as_if_large(spark):
+        assert rows(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
     assert rows(before) == [("a", 1), ("b", 1)]
