@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -52,7 +53,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def reusable(frame: DataFrame) -> DataFrame:
     """A frame that is cheap to read more than once: stored if computing it takes a shuffle."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
-    return materialize(frame) if "Exchange hashpartitioning" in plan else frame
+    return materialize(frame) if re.search("Exchange (hash|range|RoundRobin)", plan) else frame
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from claimwright.errors import MissingInputError
 from claimwright.functions.parsing import parse
 from claimwright.functions.rules import first_match
 from claimwright.operators.cleaning import cast_columns
+from claimwright.operators.execution import measured
 from claimwright.operators.joins import enrich
 from claimwright.schemas import DATASETS, LOAD_TIME, Dataset
 from claimwright.sources import filesystem
@@ -144,7 +145,8 @@ class Landing(NamedTuple):
     def timed_lines(self, dataset: Dataset) -> DataFrame:
         """`lines`, with the file's arrival, or else its last change, as `ingestion_time`."""
         if self.arrivals is not None:
-            return enrich(self.lines(dataset), self.arrivals, {"source_file": "file_name"})
+            arrivals = measured(self.arrivals)
+            return enrich(self.lines(dataset), arrivals, {"source_file": "file_name"})
         lines = read_typed(self.spark, self.folder(dataset), dataset)
         return lines.withColumnRenamed("modified_at", LOAD_TIME)
 
