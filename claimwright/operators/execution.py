@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.session import scratch_folder
+from claimwright.sources import filesystem
 
 T = TypeVar("T")
 
@@ -18,6 +22,9 @@ T = TypeVar("T")
 ONE_TASK_BYTES = 256 * 1024
 BUSY_CORE_BYTES = 32 * 1024 * 1024
 
+# The folders that the innermost `temporary_stages` has to remove.
+_open_stages: ContextVar[list[str]] = ContextVar("open_stages")
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, and pessimistic above it."""
@@ -46,10 +53,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
+    _open_stages.get([]).append(folder)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the files that `materialize` wrote in between.
+
+    Yields a function that materializes a result so that it outlasts them.
+    """
+    keep = partial(copy_context().run, materialize)
+    folders: list[str] = []
+    token = _open_stages.set(folders)
+    try:
+        yield keep
+    finally:
+        _open_stages.reset(token)
+        for folder in folders:
+            filesystem.remove_folder(spark, folder)
+
+
 def reusable(frame: DataFrame) -> DataFrame:
     """A frame that is cheap to read more than once: stored if computing it takes a shuffle."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
@@ -84,5 +109,6 @@ def concurrently(
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

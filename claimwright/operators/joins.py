@@ -32,12 +32,18 @@ def enrich(
     on: str | Sequence[str] | Mapping[str, str],
     how: str = "left",
     null_safe: bool = False,
+    counts: DataFrame | None = None,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Add the lookup's other columns to the facts, giving one row per match.
 
     `on` names the shared key columns, or maps the facts' key columns to the lookup's. Null keys
     match only with `null_safe`. A lookup within the session's broadcast threshold is broadcast.
     A larger one is joined by shuffle, with the hot keys of the facts split over many tasks.
+
+    Finding those keys takes a pass over the facts, unless `counts` has the facts' keys with their
+    `count`. A hot key is split by input partition, which also parts exact copies of a row, or by
+    the facts' column `salt_by`. Either way a lost task deals its rows the same way again.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
@@ -45,8 +51,12 @@ def enrich(
     lookup = lookup.withColumnsRenamed({other: keys[own] for own, other in on.items()})
     if can_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not facts.isStreaming:
-        facts, lookup = _salt_hot_keys(reusable(facts), lookup, keys)
+    elif counts is not None or not facts.isStreaming:
+        if counts is None:
+            facts = reusable(facts)
+            counts = facts.select(*keys, F.lit(1).alias("count"))
+        spreader = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
+        facts, lookup = _salt_hot_keys(facts, lookup, keys, counts, spreader)
         keys["_salt"] = "_lookup_salt"
     matches = [
         F.col(own).eqNullSafe(F.col(other)) if null_safe else F.col(own) == F.col(other)
@@ -55,40 +65,45 @@ def enrich(
     return facts.join(lookup, matches, how).drop("_salt", *keys.values())
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+def _hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     """The hashes of the keys that need splitting, by the power of two to split them into.
 
     Only so many keys can each exceed a share of a task, which bounds what is collected.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
-    limit = max(facts.count() / tasks * MAX_TASK_SHARE, 1)
+    share = MAX_TASK_SHARE / shuffle_partitions(counts.sparkSession)
+    limit = F.greatest(counts.agg(F.sum("count")).scalar() * share, F.lit(1))
+    loads = counts.groupBy(key_hash.alias("key")).agg(F.sum("count").alias("rows"))
+    loads = loads.select("key", (F.col("rows") / limit).alias("load"))
     by_parts = defaultdict(list)
-    for key, rows in facts.groupBy(key_hash).count().where(F.col("count") > limit).collect():
-        by_parts[2 ** math.ceil(math.log2(rows / limit))].append(key)
+    for key, load in loads.where(F.col("load") > 1).collect():
+        by_parts[2 ** math.ceil(math.log2(load))].append(key)
     return by_parts
 
 
 def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Mapping[str, str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Mapping[str, str],
+    counts: DataFrame,
+    spreader: Column,
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each hot key over several salts, and copy its lookup rows to all of them.
-
-    A row's salt comes from its input partition. That also splits exact copies of a row, and it
-    is the same when a lost task runs again.
-    """
+    """Deal the rows of each hot key over several salts, and copy its lookup rows to all of them."""
     own_hash = F.xxhash64(*keys)
     # Equal values hash alike only if they have the same type.
     retyped = (F.col(other).try_cast(facts.schema[own].dataType) for own, other in keys.items())
     other_hash = F.xxhash64(*retyped)
-    hot = _hot_keys(facts, own_hash)
-
-    def salts(key_hash: Column) -> Column:
-        cases = [(key_hash.isin(hashes), parts) for parts, hashes in hot.items()]
-        return first_match(cases, 1) if cases else F.lit(1)
-
+    # As SQL text, a long list of numbers reaches the JVM in one call.
+    cases = [
+        (F.expr(f"_hash IN ({', '.join(f'{key}L' for key in hashes)})"), parts)
+        for parts, hashes in _hot_keys(counts, own_hash).items()
+    ]
+    salts = first_match(cases, 1) if cases else F.lit(1)
+    own_salt, all_salts = F.pmod(spreader, salts), F.sequence(F.lit(0), salts - 1)
     return (
-        facts.withColumn("_salt", F.spark_partition_id() % salts(own_hash)),
-        lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(other_hash) - 1))),
+        facts.withColumn("_hash", own_hash).withColumn("_salt", own_salt.cast("int")).drop("_hash"),
+        lookup.withColumn("_hash", other_hash)
+        .withColumn("_lookup_salt", F.explode(all_salts))
+        .drop("_hash"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Mapping
 
@@ -33,14 +33,16 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave it unset; that one gets a temporary folder.
+    Only a single-machine session may leave it unset. That one uses the folder named by the
+    environment variable CLAIMWRIGHT_SCRATCH_DIR, or else a folder in its own warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="claimwright-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get("CLAIMWRIGHT_SCRATCH_DIR", f"{warehouse}/scratch")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

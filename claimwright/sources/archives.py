@@ -34,7 +34,7 @@ def unpack(files: DataFrame, folders: Iterable[str]) -> str:
     root = filesystem.qualified(spark, scratch_folder(spark, "files"))
     for folder in folders:
         filesystem.make_folder(spark, f"{root}/{folder}")
-    uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@")
+    uri = filesystem.arrow_uri(spark, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
