@@ -15,10 +15,12 @@ from claimwright.llm import arrays
 from claimwright.llm.words import spaced_bytes
 
 MAX_REMEMBERED_BYTES = 24 * 1024 * 1024
-WORDS_PER_CALL = 2000
+WORDS_PER_LINE = 128
+# Stands between the words of a line, so that its token shows where each word's ids end.
+MARKER = "`"
 WHITE_SPACE = b" \t\n\r"
 # Signs that are split off the end of a word, so that it need not be encoded again with each.
-CLOSING_SIGNS = b".,;:!?"
+CLOSING_SIGNS = b'.,;:!?")#$%&*'
 OTHER, LETTER, CLOSING, BLANK = range(4)
 KINDS = {
     **dict.fromkeys(string.ascii_letters.encode(), LETTER),
@@ -26,6 +28,7 @@ KINDS = {
     **dict.fromkeys(WHITE_SPACE, BLANK),
 }
 KIND_OF_BYTE = bytes(KINDS.get(byte, OTHER) for byte in range(256))
+ID_LISTS = pa.list_(pa.int32())
 PROBE = " One, two.  Three;\tit's 4.5:\r\nÉté!? x...y \n"
 
 
@@ -43,28 +46,38 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
         self._forget()
+        [self._marker] = self._ask([MARKER])
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = pa.array([PROBE, *(f"a{token.content}." for token in added)], pa.binary())
-        self._by_words = self._encode_by_words(probes).equals(self._ask(probes))
+        self._by_words = self._encode_by_words(probes).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text of a binary array. Invalid bytes count as U+FFFD."""
-        return self._encode_by_words(texts) if self._by_words else self._ask(texts)
+        return self._encode_by_words(texts) if self._by_words else self._encode_whole(texts)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
+    def _ask(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs a task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parts = [self._ids[:0]]
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[start : start + WORDS_PER_CALL].to_pylist()
-            some = [text.decode(errors="replace") for text in some]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        return pa.array(self._ask(decoded), ID_LISTS)
+
+    def _encode_line(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. Asked about as one line, words cost half as much as one by one."""
+        line = f" {MARKER} ".encode().join([*words.to_pylist(), b""]).decode(errors="replace")
+        ids = np.array(self._ask([line])[0], np.int32)
+        is_marker = np.isin(ids, self._marker)
+        if len(self._marker) != 1 or is_marker.sum() != len(words):
+            return self._encode_whole(words)
+        ends = np.flatnonzero(is_marker) - np.arange(len(words))
+        return arrays.list_array(ids[~is_marker], np.append(0, ends))
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
@@ -73,7 +86,9 @@ class WordEncoder:
         # The remembered words come first and so keep their numbers.
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
         known, self._words = len(self._words), encoded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask(self._words[known:])])
+        firsts = range(known, len(self._words), WORDS_PER_LINE)
+        lines = (self._words[first : first + WORDS_PER_LINE] for first in firsts)
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_line, lines)])
         return arrays.join_lists(self._ids.take(encoded.indices[known:]), bounds)
 
 
