@@ -17,17 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.errors import DataQualityError
 from claimwright.ml.binning import MAX_BINS, NO_FOLD, Bins, Block
 from claimwright.ml.examples import SEED
 from claimwright.ml.mllib import ForestSettings
-from claimwright.ml.passes import TrainingSet
+from claimwright.ml.passes import CACHE_INTERVAL, TrainingSet
 from claimwright.ml.scoring import importance_table, over_features, with_prediction
 from claimwright.schemas import FEATURES
 
 GROVE_TREES = 10
-# These bound the sums of a pass, and the size of a grove whose depth is unlimited.
+# A wider level takes several passes, which bounds the sums of each.
 NODES_PER_PASS = 4_096
-MAX_GROVE_NODES = 200_000
+# A forest is broadcast to be measured and applied. One that outgrows this is an error.
+MAX_FOREST_BYTES = 1024**3
 # A claim is sampled once for each of these limits that its 32-bit draw exceeds.
 POISSON_SHARES = [1 / (math.e * math.factorial(times)) for times in range(9)]
 POISSON_LIMITS = (np.cumsum(POISSON_SHARES) * 2**32).astype(np.uint64)
@@ -71,44 +73,69 @@ def _votes(
     return votes / np.array([[size.trees] for size in sizes])
 
 
-class CountRequest(NamedTuple):
-    """Asks for class counts per bin of the features `tried` at some nodes, starting at `first`.
+class CountWorker(NamedTuple):
+    """One grove's work in a pass: class counts per bin at some of its nodes, and their splits.
 
-    Blocks carry the row, node and number of draws of every sampled claim not yet in a final leaf.
+    A request has the number of the first node that a claim can still be at, the nodes from there
+    on, the first node to count, and the features to try at each. Blocks carry the row, node and
+    number of draws of every sampled claim that is not yet in a final leaf.
     """
 
-    nodes: np.ndarray
-    first: int
-    tried: np.ndarray
     salts: np.ndarray
     held_out: int
+    weights: np.ndarray
+    min_leaf: int
 
-    def advance(self, carried: tuple | None, block: Block) -> tuple[np.ndarray, ...]:
+    def advance(self, request: tuple, carried: tuple | None, block: Block) -> tuple:
+        base, nodes, first, _ = request
         if carried is None:
             draws = np.searchsorted(POISSON_LIMITS, block.draws(self.salts[:, None]))
             roots, rows = np.nonzero(draws * (block.folds != self.held_out))
-            carried = rows, roots, draws[roots, rows].astype(np.uint8)
+            carried = rows.astype("i4"), roots.astype("i4"), draws[roots, rows].astype(np.uint8)
         rows, at, draws = carried
-        at, moving = at.copy(), np.flatnonzero(at < self.first)
+        at, moving = at.copy(), np.flatnonzero(at < first)
         while len(moving):
             before = at.take(moving)
-            at[moving] = after = _step(self.nodes, before, rows.take(moving), block.bins)
-            moving = moving[(after != before) & (after < self.first)]
-        unsettled = np.flatnonzero(at >= self.first)
+            at[moving] = after = _step(nodes, before - base, rows.take(moving), block.bins)
+            moving = moving[(after != before) & (after < first)]
+        unsettled = np.flatnonzero(at >= first)
         return rows.take(unsettled), at.take(unsettled), draws.take(unsettled)
 
-    def sums(self, carried: tuple, block: Block) -> list[np.ndarray]:
+    def sums(self, request: tuple, carried: tuple, block: Block) -> list[np.ndarray]:
         """Counts by tried feature, bin rank, class and node."""
-        width = self.tried.shape[1]
-        asked = np.flatnonzero(carried[1] < self.first + width)
+        *_, first, tried = request
+        width = tried.shape[1]
+        asked = np.flatnonzero(carried[1] < first + width)
         rows, at, draws = (values.take(asked) for values in carried)
-        at, draws = at - self.first, draws.astype(float)
+        rows, at, draws = rows.astype(np.intp), at.astype(np.intp) - first, draws.astype(float)
         cells = block.labels.take(rows).astype(np.intp) * width + at
         counts = []
-        for features in self.tried:
+        for features in tried.astype(np.intp):
             ranks = block.bins.take((features * len(block.labels)).take(at) + rows).astype(np.intp)
             counts.append(np.bincount(ranks * (2 * width) + cells, draws, MAX_BINS * 2 * width))
-        return [np.array(counts).reshape(-1, MAX_BINS, 2, width)]
+        return [np.array(counts, np.int64).reshape(-1, MAX_BINS, 2, width)]
+
+    def decide(self, request: tuple, counts: np.ndarray) -> tuple:
+        """The nodes that a split makes purer, its feature, cut and gain, and the sides' shares."""
+        *_, first, tried = request
+        totals = counts[0].sum(axis=0)
+        mixed = np.flatnonzero(totals.all(axis=0) & (totals.sum(axis=0) >= 2 * self.min_leaf))
+        totals = totals.take(mixed, axis=-1)
+        left = counts.take(mixed, axis=-1).cumsum(axis=1).reshape(len(counts) * MAX_BINS, 2, -1)
+        sides = left.astype(np.float32), (totals - left).astype(np.float32)
+        allowed = np.minimum(*(side.sum(axis=1) for side in sides)) >= self.min_leaf
+        before = self._impurity(totals.astype(np.float32))
+        gains = (before - sum(map(self._impurity, sides))) * allowed
+        purer = np.flatnonzero(gains.max(axis=0) > before * 1e-6)
+        best, chosen = gains.argmax(axis=0)[purer], mixed[purer]
+        mass = np.hstack([side[best, :, purer] for side in sides]).reshape(-1, 2) * self.weights.T
+        features, cuts = tried[best // MAX_BINS, chosen], (best % MAX_BINS).astype(np.uint8)
+        return first + chosen, features, cuts, gains[best, purer], mass[:, 0] / mass.sum(axis=1)
+
+    def _impurity(self, counts: np.ndarray) -> np.ndarray:
+        """Half the Gini impurity times the weight, of counts whose last axes are class and node."""
+        denied, approved = np.moveaxis(counts * self.weights, -2, 0)
+        return denied * approved / (denied + approved + 1e-30)
 
 
 class Grove:
@@ -117,58 +144,40 @@ class Grove:
     def __init__(
         self, number: int, settings: ForestSettings, held_out: int, weights: Sequence[float]
     ) -> None:
-        self.settings, self.held_out = settings, held_out
-        self.weights = np.array(weights, np.float32)[:, None]
+        self.settings = settings
         self.random = np.random.default_rng([SEED, number])
-        self.salts = self.random.integers(2**64, size=GROVE_TREES, dtype=np.uint64)
+        salts = self.random.integers(2**64, size=GROVE_TREES, dtype=np.uint64)
+        weights = np.array(weights, np.float32)[:, None]
+        self.worker = CountWorker(salts, held_out, weights, settings.min_leaf)
         self.nodes = _new_leaves(0, np.zeros(GROVE_TREES), 0.5)
-        self.settled = 0
-        self.tried = None
+        # The first node of each pass so far, and then that of the next.
+        self.firsts = [0]
 
     @property
     def is_done(self) -> bool:
-        return (
-            self.settled == len(self.nodes)
-            or self.nodes["depth"][self.settled] == self.settings.depth_limit
-            or len(self.nodes) >= MAX_GROVE_NODES
-        )
-
-    def request(self) -> CountRequest:
-        depths = self.nodes["depth"][self.settled : self.settled + NODES_PER_PASS]
-        lots = self.random.random((np.count_nonzero(depths == depths[0]), len(FEATURES)))
-        self.tried = lots.argsort(axis=1)[:, : self.settings.features_tried].T
-        return CountRequest(self.nodes, self.settled, self.tried, self.salts, self.held_out)
+        first = self.firsts[-1]
+        return first == len(self.nodes) or self.nodes["depth"][first] == self.settings.depth_limit
 
-    def absorb(self, counts: np.ndarray) -> None:
-        """Split each requested node where that makes it purer; the others become final leaves."""
-        min_leaf, totals = self.settings.min_leaf, counts[0].sum(axis=0)
-        mixed = np.flatnonzero(totals.all(axis=0) & (totals.sum(axis=0) >= 2 * min_leaf))
-        totals = totals.take(mixed, axis=-1)
-        left = counts.take(mixed, axis=-1).cumsum(axis=1).reshape(len(counts) * MAX_BINS, 2, -1)
-        sides = left.astype(np.float32), (totals - left).astype(np.float32)
-        allowed = np.minimum(*(side.sum(axis=1) for side in sides)) >= min_leaf
-        before = self._impurity(totals.astype(np.float32))
-        gains = (before - sum(map(self._impurity, sides))) * allowed
-        purer = np.flatnonzero(gains.max(axis=0) > before * 1e-6)
-        best, parents = gains.argmax(axis=0)[purer], self.settled + mixed[purer]
-
-        self.nodes["feature"][parents] = self.tried[best // MAX_BINS, mixed[purer]]
-        self.nodes["cut"][parents] = best % MAX_BINS
-        self.nodes["gain"][parents] = gains[best, purer]
+    def request(self) -> tuple:
+        base, first = self.firsts[-1 - CACHE_INTERVAL :][0], self.firsts[-1]
+        depths = self.nodes["depth"][first : first + NODES_PER_PASS]
+        lots = self.random.random((np.count_nonzero(depths == depths[0]), len(FEATURES)))
+        tried = lots.argsort(axis=1)[:, : self.settings.features_tried].T.astype(np.uint8)
+        self.firsts.append(first + len(lots))
+        return base, self.nodes[base:], first, tried
+
+    def absorb(self, parents: np.ndarray, *splits: np.ndarray) -> None:
+        """Split the chosen nodes. The others of the pass are final leaves."""
+        *fields, denial = splits
+        for name, values in zip(("feature", "cut", "gain"), fields):
+            self.nodes[name][parents] = values
         self.nodes["left"][parents] = len(self.nodes) + 2 * np.arange(len(parents))
-        mass = np.hstack([side[best, :, purer] for side in sides]).reshape(-1, 2) * self.weights.T
         depth = self.nodes["depth"][parents].repeat(2) + 1
-        children = _new_leaves(len(self.nodes), depth, mass[:, 0] / mass.sum(axis=1))
-        self.nodes = np.concatenate([self.nodes, children])
-        self.settled += counts.shape[-1]
-
-    def _impurity(self, counts: np.ndarray) -> np.ndarray:
-        """Half the Gini impurity times the weight, of counts whose last axes are class and node."""
-        denied, approved = np.moveaxis(counts * self.weights, -2, 0)
-        return denied * approved / (denied + approved + 1e-30)
-
-    def result(self) -> np.ndarray:
-        return self.nodes
+        self.nodes = np.concatenate([self.nodes, _new_leaves(len(self.nodes), depth, denial)])
+        if self.nodes.nbytes * self.settings.trees / GROVE_TREES > MAX_FOREST_BYTES:
+            raise DataQualityError(
+                f"{self.settings} grows too large to broadcast; limit max_depth or raise min_leaf"
+            )
 
 
 def _with_value_cuts(grown: np.ndarray, bins: Bins) -> np.ndarray:
@@ -217,20 +226,24 @@ def _grow(data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int) ->
     for first in range(0, max(size.trees for size in sizes), GROVE_TREES):
         deepest = max((s for s in sizes if s.trees > first), key=lambda size: size.depth_limit)
         groves.append(Grove(len(groves), deepest, held_out, weights))
-    return data.train(groves)
+    data.train(groves)
+    return [grove.nodes for grove in groves]
 
 
 def forest_outcomes(
     data: TrainingSet, sizes: Sequence[ForestSettings], held_out: int
 ) -> np.ndarray:
     """`Block.outcomes` over all claims, for settings that differ only in trees and depth."""
-    groves = _grow(data, sizes, held_out)
+    groves = data.spark.sparkContext.broadcast(_grow(data, sizes, held_out))
 
     def measure(block: Block) -> np.ndarray:
-        votes = _votes(groves, sizes, block.bins)
+        votes = _votes(groves.value, sizes, block.bins)
         return np.array([block.outcomes(denial < 0.5, held_out) for denial in votes])
 
-    return data.total(measure)
+    try:
+        return data.total(measure)
+    finally:
+        groves.destroy()
 
 
 def refit_forest(data: TrainingSet, settings: ForestSettings) -> GroveModel:
