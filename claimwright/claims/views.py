@@ -1,7 +1,8 @@
 """Four reports as persistent views.
 
 A catalog stores a view as SQL text, so these restate their namesakes in `reports` and take the same
-shortcuts: totals per key before the join, and a percentile found through cells of magnitude.
+shortcuts: totals per key before the join, a percentile found through cells of magnitude, and salts
+for busy providers. Each of those has over 1/1024 of the claims, which bounds their broadcast list.
 """
 
 from __future__ import annotations
@@ -72,13 +73,27 @@ costly AS (
   WHERE billed_amount >= (
     SELECT min(billed_amount) FROM inside WHERE reached >= (SELECT spot FROM target).place
   )
+),
+busy AS (
+  SELECT provider_id, ceil(1024 * count(*) / (SELECT count(*) FROM {claims}))::int AS salts
+  FROM {claims} GROUP BY provider_id HAVING salts > 1
+),
+salted AS (
+  SELECT /*+ BROADCAST(busy) */ costly.*,
+         pmod(hash(claim_id, billed_amount, claim_date), coalesce(salts, 1)) AS salt
+  FROM costly LEFT JOIN busy ON costly.provider_id <=> busy.provider_id
+),
+roster AS (
+  SELECT /*+ BROADCAST(busy) */ provider_id, doctor_name, specialty,
+         explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+  FROM {providers} LEFT JOIN busy USING (provider_id)
 )
 SELECT claim_id, patient_id, doctor_name, specialty,
        diagnosis_code, category AS diagnosis_category, severity AS diagnosis_severity,
        procedure_code, billed_amount, expected_cost,
        round(try_divide(billed_amount, expected_cost), 2) AS billing_ratio, claim_date
-FROM costly
-LEFT JOIN {providers} USING (provider_id)
+FROM salted
+LEFT JOIN roster USING (provider_id, salt)
 LEFT JOIN {diagnoses} USING (diagnosis_code)
 LEFT JOIN {procedure_costs} USING (procedure_code)
 """

@@ -11,6 +11,7 @@ from claimwright.claims.cleaning import current_rows
 from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import stacked
 from claimwright.schemas import CLAIMS, LOAD_TIME
+from claimwright.sources import filesystem
 from claimwright.sources.changelog import ChangeLogTable
 from claimwright.sources.deliveries import delivered_lines
 from claimwright.sources.tables import read_table
@@ -32,7 +33,7 @@ def upsert_claim_deliveries(
 
     The first run seeds the stored table from the raw claims. After that only new claims and
     strictly later versions are written, so merging the same files twice changes nothing. Rows
-    without a claim id cannot be matched and go to `quarantine`.
+    without a claim id cannot be matched and are added to `quarantine`, once per delivered line.
     """
     workspace = workspace or Workspace(spark)
     table = stored_claims(workspace)
@@ -46,7 +47,7 @@ def upsert_claim_deliveries(
     def read_delivered() -> DataFrame:
         lines = materialize(delivered_lines(spark, data_dir, CLAIMS))
         unmatched = stacked({"stored": raw, "delivered": lines}, "origin").where(~has_id)
-        workspace.save_folder("quarantine", unmatched)
+        _add_to_quarantine(workspace, unmatched)
         return materialize(current_rows(lines.where(has_id), CLAIMS))
 
     stored, delivered = concurrently(spark, [open_stored, read_delivered])
@@ -57,6 +58,18 @@ def upsert_claim_deliveries(
     return changes.unionByName(unchanged.withColumn("merge_action", F.lit("unchanged")))
 
 
+def _add_to_quarantine(workspace: Workspace, rows: DataFrame) -> None:
+    """Append the rows that the quarantine lacks, counting copies.
+
+    Rows carry their file's name and arrival. So a replay adds nothing, a new delivery removes
+    nothing, and a write that broke off is completed.
+    """
+    spark, folder = workspace.spark, workspace.path("quarantine")
+    if filesystem.exists(spark, folder):
+        rows = rows.exceptAll(spark.read.load(folder, workspace.file_format, rows.schema))
+    rows.write.save(folder, workspace.file_format, mode="append")
+
+
 def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered rows that are new or newer. A small delivery never shuffles the stored side."""
     stored_at = F.col("stored_at")

@@ -33,7 +33,7 @@ from claimwright.operators.joins import enrich
 from claimwright.schemas import DATASETS, LOAD_TIME, Dataset
 from claimwright.sources import filesystem
 from claimwright.sources.archives import source_file_name, unpack
-from claimwright.sources.tables import read_table
+from claimwright.sources.tables import read_table, stream_table
 
 LANDING = "landing_files"
 
@@ -55,6 +55,10 @@ def _typed(fields: DataFrame, dataset: Dataset) -> DataFrame:
 def read_typed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """A folder of CSV files under the declared schema, with `source_file` and `modified_at`."""
     files = spark.read.csv(folder, _as_text(dataset), header=True, **CSV_DIALECT)
+    return _typed_with_origin(files, dataset)
+
+
+def _typed_with_origin(files: DataFrame, dataset: Dataset) -> DataFrame:
     fields = files.select(
         "*",
         source_file_name().alias("source_file"),
@@ -156,3 +160,18 @@ def delivered_lines(spark: SparkSession, data_dir: str, dataset: Dataset) -> Dat
     if filesystem.exists(spark, f"{data_dir}/{LANDING}"):
         return Landing.open(spark, data_dir).timed_lines(dataset)
     return parse_file_rows(read_table(spark, data_dir, LANDING), dataset)
+
+
+def arriving_lines(
+    spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None
+) -> DataFrame:
+    """`delivered_lines` as a stream, which takes each file once, however old it is on arrival."""
+    if not filesystem.exists(spark, f"{data_dir}/{LANDING}"):
+        return parse_file_rows(stream_table(spark, data_dir, LANDING, files_per_batch), dataset)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder = Landing.open(spark, data_dir).folder(dataset)
+    files = reader.csv(folder, _as_text(dataset), header=True, **CSV_DIALECT)
+    arrival = F.col("modified_at").alias(LOAD_TIME)
+    return _typed_with_origin(files, dataset).select(*dataset.columns, arrival, "source_file")

@@ -18,7 +18,7 @@ from claimwright.plans.serving import find_model
 from claimwright.schemas import CLAIMS, COSTS, DEPLOYED_RUN, LOAD_TIME, PRECHECK_TABLE
 from claimwright.sources import filesystem
 from claimwright.sources.changelog import ChangeLogTable
-from claimwright.sources.deliveries import LANDING, parse_file_rows
+from claimwright.sources.deliveries import arriving_lines
 from claimwright.sources.tables import read_table, stream_table
 from claimwright.sources.workspace import Workspace
 from claimwright.streaming.runner import append_to_folder, catch_up
@@ -39,7 +39,7 @@ def stream_ingest_claim_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the lines of each arriving claim file to the raw layer, once."""
-    lines = parse_file_rows(stream_table(spark, data_dir, LANDING, files_per_batch), CLAIMS)
+    lines = arriving_lines(spark, data_dir, CLAIMS, files_per_batch)
     return append_to_folder(lines, workspace or Workspace(spark), "streamed_claims")
 
 

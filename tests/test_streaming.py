@@ -1,11 +1,14 @@
 """Streams must reach the batch result whatever the arrival order, batch size or restarts."""
 
+import os
+
 import pytest
 
 from claimwright.errors import MissingInputError
 from claimwright.plans import reporting_sql
 from claimwright.streaming import jobs, jobs_sql
-from tests.support import assert_same, load, query, write_tables
+from tests.odd_data import FILES
+from tests.support import assert_same, hour, load, query, write_tables
 
 STREAMS = [
     (jobs.stream_ingest_claim_files, "landing_files", jobs_sql.STREAMED_CLAIMS),
@@ -36,6 +39,19 @@ def test_stream_resumes_after_a_crash(spark, odd_dir, workspace, tmp_path, job,
     assert_same(job(spark, data_dir, workspace), query(data_dir, sql))
 
 
+def test_claim_files_stream_from_a_real_folder(spark, odd_dir, workspace, tmp_path):
+    folder = tmp_path / "data/landing_files/claims"
+    folder.mkdir(parents=True)
+    name, _, received, text = FILES[0]
+    for own_name, own_hour in ((name, received), ("long overdue.csv", -9000)):
+        (folder / own_name).write_text(text)
+        os.utime(folder / own_name, (hour(own_hour).timestamp(),) * 2)
+        streamed = jobs.stream_ingest_claim_files(spark, str(tmp_path / "data"), workspace)
+    expected = query(odd_dir, f"FROM ({jobs_sql.STREAMED_CLAIMS}) WHERE source_file = '{name}'")
+    assert_same(streamed.where(streamed.source_file == name), expected)
+    assert streamed.count() == 2 * len(expected)
+
+
 def test_scoring_stream_needs_its_model(spark, odd_dir):
     with pytest.raises(MissingInputError, match="retired"):
         jobs.stream_score_claims(spark, odd_dir, run_id="retired")
