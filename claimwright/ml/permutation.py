@@ -20,7 +20,7 @@ from claimwright.operators.execution import materialize
 from claimwright.operators.shaping import small_table
 from claimwright.schemas import FEATURES
 
-BACKGROUND_POOL = 1024
+SCORE_CELLS = 4096
 SCORING_BATCH_ROWS = 60_000
 
 
@@ -60,12 +60,23 @@ def model_attributions(
 
 
 def _backgrounds(model: Classifier, claims: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Claims at evenly spaced ranks of the model's score, out of a bounded random pool."""
+    """Claims at evenly spaced quantiles of the whole table's scores.
+
+    Scores are counted per narrow cell, and each cell offers one of its claims, chosen by hash.
+    """
+    cell = F.floor(F.col("denial_probability") * SCORE_CELLS)
+    # Claims that score alike can differ in their features, so each cell is dealt out further.
     draw = keyed_uniform("claim_id", "background", seed)
-    pool = model.score(claims.orderBy(draw, "claim_id").limit(BACKGROUND_POOL))
-    ranked = sorted(pool.select("denial_probability", *FEATURES).collect())
-    picks = [ranked[(2 * walk + 1) * len(ranked) // (2 * count)] for walk in range(count) if ranked]
-    return np.array([pick[1:] for pick in picks], dtype=float)
+    offer = F.min(F.struct(draw, *FEATURES))
+    cells = model.score(claims).groupBy(cell, F.floor(draw * count)).agg(F.count("*"), offer)
+    cells = cells.toDF("cell", "part", "claims", "offer").toArrow()
+    if not cells.num_rows:
+        return np.zeros((0, len(FEATURES)))
+    cells = cells.sort_by([("cell", "ascending"), ("part", "ascending")])
+    reached = cells["claims"].to_numpy().cumsum()
+    picks = np.searchsorted(reached, (np.arange(count) + 0.5) / count * reached[-1])
+    offers = cells["offer"].take(picks).to_pylist()
+    return np.array([[offer[name] for name in FEATURES] for offer in offers], dtype=float)
 
 
 def _plan_walks(backgrounds: np.ndarray, seed: int) -> Steps:
