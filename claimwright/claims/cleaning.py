@@ -129,29 +129,48 @@ def pre_risk_score(claims: DataFrame) -> DataFrame:
     return claims.withColumn("pre_risk_score", total_points(rules))
 
 
-def imputed_claims(tidy: DataFrame) -> DataFrame:
-    """`clean_claims` without its two region columns, and so without a join to the providers."""
+def imputed_claims(tidy: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """`clean_claims` without its two region columns, and so without a join to the providers.
+
+    Missing amounts are filled from the claims' own `amount_medians`, unless others are given.
+    """
+    tidy = reusable(tidy.drop("was_negative"))
+    medians = amount_medians(tidy) if medians is None else medians
     return (
-        reusable(tidy.drop("was_negative"))
-        .transform(flag_gaps)
-        .transform(cleaning.impute_group_median, ["billed_amount"], by="procedure_code")
-        .transform(cleaning.fill_sentinel, LOOKUP_KEYS, UNKNOWN_CODE)
+        flag_gaps(tidy)
+        .transform(cleaning.fill_with_medians, "billed_amount", "procedure_code", medians)
+        .transform(with_known_keys)
         .transform(pre_risk_score)
     )
 
 
-def recover_region(claims: DataFrame, providers: DataFrame) -> DataFrame:
+def amount_medians(tidy: DataFrame) -> DataFrame:
+    return cleaning.group_medians(tidy, "billed_amount", by="procedure_code")
+
+
+def with_known_keys(claims: DataFrame) -> DataFrame:
+    """Give missing lookup keys their placeholder.
+
+    On stored tidy claims, this is a view of the trusted claims' keys that takes no join to read.
+    """
+    return cleaning.fill_sentinel(claims, LOOKUP_KEYS, UNKNOWN_CODE)
+
+
+def recover_region(
+    claims: DataFrame, providers: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
     """A claim without a procedure has no price region, so its provider's town stands in."""
     towns = providers.select("provider_id", F.col("location").alias("provider_location"))
     fallback = F.coalesce("provider_location", F.lit(UNKNOWN_NAME))
-    return enrich(claims, towns, "provider_id").withColumn(
+    return enrich(claims, towns, "provider_id", counts=keys).withColumn(
         "recovered_region", F.when(F.col("is_proc_missing"), fallback)
     )
 
 
 def clean_claims(tidy: DataFrame, providers: DataFrame) -> DataFrame:
     """The trusted claims, from `tidy_claims` and the trusted providers."""
-    claims = recover_region(imputed_claims(tidy), providers)
+    tidy = reusable(tidy)
+    claims = recover_region(imputed_claims(tidy), providers, with_known_keys(tidy))
     return claims.select(*claims.drop("pre_risk_score").columns, "pre_risk_score")
 
 

@@ -7,6 +7,7 @@ have the diagnosis UNKNOWN, and a window would send them to one task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 from operator import or_
 from typing import Literal, NamedTuple
@@ -14,6 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.claims.cleaning import LOOKUP_KEYS
 from claimwright.claims.labels import LABELLED_COLUMNS, billing_ratio
 from claimwright.errors import DataQualityError
 from claimwright.functions.numbers import money_mean, round_half_up
@@ -41,50 +43,65 @@ LOOKUP_COLUMNS = (
 
 
 class ClaimStar(NamedTuple):
-    """Labelled claims with their prices, and the two lookups that are still to be joined."""
+    """Labelled claims with their prices, and the two lookups that are still to be joined.
+
+    `keys` has each claim's id, date and lookup keys, and is cheap to read. All counting is done on
+    it, so the claims themselves are computed only when the result is.
+    """
 
     claims: DataFrame
+    keys: DataFrame
     specialties: DataFrame
     conditions: DataFrame
+    prices: DataFrame
 
     @classmethod
     def of(
-        cls, labelled: DataFrame, providers: DataFrame, diagnoses: DataFrame, costs: DataFrame
+        cls,
+        labelled: DataFrame,
+        providers: DataFrame,
+        diagnoses: DataFrame,
+        costs: DataFrame,
+        keys: DataFrame | None = None,
     ) -> ClaimStar:
+        if keys is None:
+            keys = labelled = reusable(labelled)
         prices = costs.selectExpr(
             "procedure_code", "average_cost", "expected_cost", "region AS proc_region"
         )
         return cls(
-            enrich(labelled, prices, "procedure_code"),
+            enrich(labelled, prices, "procedure_code", counts=keys),
+            keys,
             providers.selectExpr("provider_id", "specialty AS provider_specialty"),
             diagnoses.selectExpr(
                 "diagnosis_code", "category AS diag_category", "severity AS diag_severity"
             ),
+            prices,
         )
 
     def base(self) -> DataFrame:
         """Each claim with all of its lookups. A lookup without a match leaves nulls."""
         return (
-            self.claims.transform(enrich, self.specialties, "provider_id")
-            .transform(enrich, self.conditions, "diagnosis_code")
+            self.claims.transform(enrich, self.specialties, "provider_id", counts=self.keys)
+            .transform(enrich, self.conditions, "diagnosis_code", counts=self.keys)
             .select(*LABELLED_COLUMNS, *LOOKUP_COLUMNS)
         )
 
+    def volumes(self, how: str = "left") -> list[DataFrame]:
+        """The claims' totals per provider and per diagnosis, each joined to its lookup."""
+        lookups = {"provider_id": self.specialties, "diagnosis_code": self.conditions}
+        return [_volumes(self.keys, key).join(table, key, how) for key, table in lookups.items()]
+
     def features(self, book: DataFrame | None = None) -> DataFrame:
         """`model_features` of the base, but with the lookups joined to counts and not to claims."""
-        claims = reusable(self.claims)
-        lookups = {"provider_id": self.specialties, "diagnosis_code": self.conditions}
-        volumes = (_volumes(claims, key).join(table, key, "left") for key, table in lookups.items())
-        return _assemble(claims, *volumes, book)
+        return _assemble(self.claims, *self.volumes(), book)
 
     def code_book(self) -> DataFrame:
         """The codes of all attribute values in the base, found without building it."""
-        claims = reusable(self.claims)
-        counted = [
-            with_copies(claims, "provider_id").join(self.specialties, "provider_id"),
-            with_copies(claims, "diagnosis_code").join(self.conditions, "diagnosis_code"),
-            with_copies(claims, "proc_region"),
-        ]
+        lookups = self.specialties, self.conditions, self.prices
+        counted = (
+            with_copies(self.keys, key).join(table, key) for key, table in zip(LOOKUP_KEYS, lookups)
+        )
         return code_book(union_all(counted), list(MISSING_CODES), "copies")
 
 
@@ -115,14 +132,16 @@ def integrity_features(claims: DataFrame) -> DataFrame:
     )
 
 
-def _claim_count() -> Column:
-    """Identified claims as a 32-bit feature, which stays at its maximum rather than overflow."""
-    return F.least(F.count("claim_id"), F.lit(2**31 - 1)).cast("int")
+def count_feature(count: Column) -> Column:
+    """A count as the 32-bit feature that the models take. One that doesn't fit is an error."""
+    message = F.format_string("A count of %d claims does not fit a 32-bit feature", count)
+    return F.when(count > 2**31 - 1, F.raise_error(message)).otherwise(count).cast("int")
 
 
 def _volumes(claims: DataFrame, *by: str) -> DataFrame:
-    """Per group, the number of identified claims and the date of the newest claim."""
-    return claims.groupBy(*by).agg(*named(volume=_claim_count(), newest=F.max("claim_date")))
+    """Per group: its `count` of rows, its identified claims, and the date of the newest claim."""
+    totals = named(count=F.count("*"), volume=F.count("claim_id"), newest=F.max("claim_date"))
+    return claims.groupBy(*by).agg(*totals)
 
 
 def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
@@ -131,7 +150,7 @@ def provider_records(base: DataFrame, denied_value: int = DENIED) -> DataFrame:
     records = base.groupBy("provider_id").agg(
         *named(
             identified=F.count("claim_id"),
-            provider_claim_count=_claim_count(),
+            provider_claim_count=count_feature(F.count("claim_id")),
             provider_denial_rate=round_half_up(denials / F.count("*"), 4),
             provider_avg_billed=round_half_up(money_mean(F.col("billed_amount")), 4),
         )
@@ -178,40 +197,49 @@ def model_features(base: DataFrame, book: DataFrame | None = None) -> DataFrame:
     return _assemble(base, providers, diagnoses, book)
 
 
-def _assemble(
-    claims: DataFrame, providers: DataFrame, diagnoses: DataFrame, book: DataFrame | None
-) -> DataFrame:
-    """Work out each feature once per provider or diagnosis, and hand it to their claims."""
+def key_features(
+    providers: DataFrame, diagnoses: DataFrame, book: DataFrame | None
+) -> list[DataFrame]:
+    """From their volumes, the features that depend only on the provider or on the diagnosis.
 
-    def encoded(volumes: DataFrame, column: str) -> DataFrame:
+    Both tables keep each key's `count` of rows and `newest` date.
+    """
+
+    def derive(volumes: DataFrame, column: str, volume: str) -> DataFrame:
         coded = ordinal_encode(materialize(volumes), column, MISSING_CODES[column], book)
+        coded = coded.withColumn(volume, count_feature(F.col("volume"))).drop(column, "volume")
         # Columns known to be filled let later checks for nulls run ahead of the joins.
-        return materialize(coded).fillna(0, ["volume", f"{column}_enc"])
+        return materialize(coded).fillna(0)
 
-    attributes = [(providers, "provider_specialty"), (diagnoses, "diag_category")]
-    providers, diagnoses = concurrently(
-        claims.sparkSession, (partial(encoded, *attribute) for attribute in attributes)
-    )
+    diagnoses = severity_feature(diagnoses).drop("diag_severity")
+    steps = [
+        partial(derive, providers, "provider_specialty", "provider_claim_count"),
+        partial(derive, diagnoses, "diag_category", "diag_claim_count"),
+    ]
+    return concurrently(providers.sparkSession, steps)
+
+
+def own_features(claims: DataFrame, newest: date | None) -> DataFrame:
+    """Add the features that follow from a priced claim itself, and its age on the day `newest`."""
+    aged = claims.withColumn("claim_age_days", F.datediff(F.lit(newest), "claim_date"))
+    return integrity_features(cost_features(aged))
+
+
+def _assemble(
+    claims: DataFrame, providers: DataFrame, diagnoses: DataFrame, book: DataFrame | None
+) -> DataFrame:
+    """Work out each feature once per provider or diagnosis, and hand it to their claims."""
+    providers, diagnoses = key_features(providers, diagnoses, book)
     [newest] = diagnoses.agg(F.max("newest")).first()
-    per_provider = providers.selectExpr(
-        "provider_id", "volume AS provider_claim_count", "provider_specialty_enc"
-    )
-    per_diagnosis = severity_feature(diagnoses).selectExpr(
-        "diagnosis_code", "volume AS diag_claim_count", "diag_category_enc", "severity_score"
-    )
-    return (
-        claims.transform(enrich, per_provider, "provider_id", how="inner", null_safe=True)
-        .transform(enrich, per_diagnosis, "diagnosis_code", how="inner", null_safe=True)
-        .transform(cost_features)
-        .transform(integrity_features)
-        .withColumn("claim_age_days", F.datediff(F.lit(newest), "claim_date"))
-        .select("claim_id", *FEATURES, LABEL)
-    )
+    for key, table in {"provider_id": providers, "diagnosis_code": diagnoses}.items():
+        lookup = table.drop("count", "newest")
+        claims = enrich(claims, lookup, key, "inner", null_safe=True, counts=table)
+    return own_features(claims, newest).select("claim_id", *FEATURES, LABEL)
 
 
 def feature_gaps(features: DataFrame) -> DataFrame:
     """One row per `claim_id` and `column_name` of a feature or label that is null."""
-    checked = [*FEATURES, LABEL]
+    checked = [name for name in (*FEATURES, LABEL) if name in features.columns]
     has_gap = reduce(or_, (F.col(name).isNull() for name in checked))
     names = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in checked)))
     return features.where(has_gap).select("claim_id", F.explode(names).alias("column_name"))

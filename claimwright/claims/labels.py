@@ -52,12 +52,16 @@ def threshold_label(
     return F.when(score >= threshold, denied_value).otherwise(1 - denied_value)
 
 
-def risk_scores(claims: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add overbilling points to cleaned claims, then the final score, its tier and `rule_flag`."""
+def risk_scores(claims: DataFrame, costs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Add overbilling points to cleaned claims, then the final score, its tier and `rule_flag`.
+
+    `keys` may hold the claims' lookup keys in a form that is cheaper to count.
+    """
+    benchmarks = costs.select("procedure_code", "expected_cost")
     ratio, score = F.col("billing_ratio"), F.col("final_risk_score")
     points = first_match(((ratio > limit, p) for limit, p in OVERBILLING_POINTS.items()), 0)
     return (
-        enrich(claims, costs.select("procedure_code", "expected_cost"), "procedure_code")
+        enrich(claims, benchmarks, "procedure_code", counts=keys)
         .withColumn("billing_ratio", billing_ratio())
         .withColumn("billing_points", points)
         .withColumn("final_risk_score", F.col("pre_risk_score") + F.col("billing_points"))
@@ -72,10 +76,14 @@ def flip_labels(frame: DataFrame, key: str, rate: float = LABEL_NOISE, seed: int
 
 
 def labelled_claims(
-    claims: DataFrame, costs: DataFrame, noise: float = LABEL_NOISE, seed: int = 42
+    claims: DataFrame,
+    costs: DataFrame,
+    noise: float = LABEL_NOISE,
+    seed: int = 42,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Label cleaned claims. The noise keeps a model from merely memorising the rules."""
-    labelled = risk_scores(claims, costs).withColumnRenamed("rule_flag", LABEL)
+    labelled = risk_scores(claims, costs, keys).withColumnRenamed("rule_flag", LABEL)
     if noise:
         labelled = flip_labels(labelled, "claim_id", noise, seed)
     return labelled.select(*LABELLED_COLUMNS)

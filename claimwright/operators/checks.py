@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +25,32 @@ def require_rows(frame: DataFrame, table: str) -> None:
         raise DataQualityError(f"{table} is empty")
 
 
+def null_counts(columns: Sequence[str]) -> Column:
+    """An aggregate that maps each of the columns to its number of nulls."""
+    counts = (F.count_if(F.col(name).isNull()) for name in columns)
+    return F.map_from_arrays(F.lit(list(columns)), F.array(*counts))
+
+
+def report_nulls(counts: Mapping[str, int], table: str, warn_only: bool = False) -> None:
+    """Raise or warn if any of the `null_counts` is above zero."""
+    found = ", ".join(f"{name} ({count})" for name, count in sorted(counts.items()) if count)
+    if found and warn_only:
+        log.warning("%s has nulls in %s", table, found)
+    elif found:
+        raise DataQualityError(f"{table} has nulls in {found}")
+
+
 def check_no_nulls(
     frame: DataFrame, columns: Sequence[str], table: str, warn_only: bool = False
 ) -> None:
     """Raise or warn if any of the columns holds a null. A missing column always raises."""
     require_columns(frame, columns, table)
-    counts = frame.agg(*(F.count_if(F.col(name).isNull()) for name in columns)).first()
-    found = ", ".join(f"{name} ({count})" for name, count in zip(columns, counts) if count)
-    if found and warn_only:
-        log.warning("%s has nulls in %s", table, found)
-    elif found:
-        raise DataQualityError(f"{table} has nulls in {found}")
+    report_nulls(frame.agg(null_counts(columns)).first()[0], table, warn_only)
 
 
-def reconcile_write(written: DataFrame, expected_rows: int, table: str) -> None:
-    """Raise unless a table that was just written reads back with the expected row count."""
-    found = written.count()
+def reconcile_write(written: DataFrame | int, expected_rows: int, table: str) -> None:
+    """Raise unless a table that was just written, or its count, has the expected rows."""
+    found = written if isinstance(written, int) else written.count()
     if found != expected_rows:
         raise DataQualityError(f"{table}: expected {expected_rows} rows but read back {found}")
     log.info("%s: %d rows written and read back", table, found)

@@ -13,7 +13,7 @@ from claimwright.functions.numbers import round_half_up
 from claimwright.functions.parsing import parse
 from claimwright.functions.rules import first_match
 from claimwright.functions.text import clean_code, clean_name
-from claimwright.operators.execution import concurrently, measured, reusable
+from claimwright.operators.execution import concurrently, materialize, reusable
 from claimwright.operators.joins import enrich
 from claimwright.operators.quantiles import approximate_quantile, exact_quantile
 
@@ -74,30 +74,37 @@ def flag_sentinel(frame: DataFrame, flags: Mapping[str, str], sentinel: str) ->
     )
 
 
-def impute_group_median(
-    frame: DataFrame, columns: Sequence[str], by: str, exact: bool = True, decimals: int = 2
-) -> DataFrame:
-    """Fill nulls with the group's lower median, or else the table's, and round all values.
+def group_medians(frame: DataFrame, column: str, by: str, exact: bool = True) -> DataFrame:
+    """The lower `median` of each group and, where `is_overall`, of the table, from the same scans.
 
     Null is a group of its own. Unless `exact`, the medians come from sketches.
     """
-    frame = reusable(frame)
+    twice = frame.select(by, column, F.explode(F.lit([False, True])).alias("is_overall"))
+    twice = twice.withColumn(by, F.when(~F.col("is_overall"), F.col(by)))
     quantile = exact_quantile if exact else approximate_quantile
+    medians = quantile(twice, column, 0.5, ["is_overall", by])
+    return materialize(medians.withColumnRenamed(column, "median"))
 
-    def group_medians(name: str) -> DataFrame:
-        return measured(quantile(frame, name, 0.5, [by]).withColumnRenamed(name, "_median"))
-
-    def table_median(name: str) -> Column:
-        found = quantile(frame, name, 0.5).collect()
-        return F.lit(found[0][name] if found else None)
-
-    steps = (partial(step, name) for name in columns for step in (group_medians, table_median))
-    medians = concurrently(frame.sparkSession, steps)
-    filled = frame
-    for name, of_group, of_table in zip(columns, medians[::2], medians[1::2]):
-        filled = (
-            enrich(filled, of_group, by, null_safe=True)
-            .withColumn(name, round_half_up(F.coalesce(name, "_median", of_table), decimals))
-            .drop("_median")
-        )
-    return filled
+
+def fill_with_medians(
+    frame: DataFrame, column: str, by: str, medians: DataFrame, decimals: int = 2
+) -> DataFrame:
+    """Fill nulls with their group's row of `group_medians`, or else the overall one, and round."""
+    overall = [F.lit(row.median) for row in medians.where("is_overall").collect()]
+    of_groups = medians.where(~F.col("is_overall")).select(by, F.col("median").alias("_median"))
+    return (
+        enrich(frame, of_groups, by, null_safe=True)
+        .withColumn(column, round_half_up(F.coalesce(column, "_median", *overall), decimals))
+        .drop("_median")
+    )
+
+
+def impute_group_median(
+    frame: DataFrame, columns: Sequence[str], by: str, exact: bool = True, decimals: int = 2
+) -> DataFrame:
+    """Fill nulls with the group's lower median, or else the table's, and round all values."""
+    frame = reusable(frame)
+    steps = (partial(group_medians, frame, name, by, exact) for name in columns)
+    for name, medians in zip(columns, concurrently(frame.sparkSession, steps)):
+        frame = fill_with_medians(frame, name, by, medians, decimals)
+    return frame

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,6 +75,17 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             filesystem.remove_folder(spark, folder)
 
 
+def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job that returns a table it has written: remove its stages when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with temporary_stages(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def reusable(frame: DataFrame) -> DataFrame:
     """A frame that is cheap to read more than once: stored if computing it takes a shuffle."""
     plan = frame._jdf.queryExecution().executedPlan().toString()

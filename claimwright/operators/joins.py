@@ -41,9 +41,10 @@ def enrich(
     match only with `null_safe`. A lookup within the session's broadcast threshold is broadcast.
     A larger one is joined by shuffle, with the hot keys of the facts split over many tasks.
 
-    Finding those keys takes a pass over the facts, unless `counts` has the facts' keys with their
-    `count`. A hot key is split by input partition, which also parts exact copies of a row, or by
-    the facts' column `salt_by`. Either way a lost task deals its rows the same way again.
+    Finding those keys takes a pass over the facts, and storing them if they are costly, unless
+    `counts` is a cheaper frame with the same keys: a row for each fact, or each key's `count`. A
+    hot key is split by input partition, which also parts exact copies of a row, or by the facts'
+    column `salt_by`. Either way a lost task deals its rows the same way again.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
@@ -54,7 +55,9 @@ def enrich(
     elif counts is not None or not facts.isStreaming:
         if counts is None:
             facts = reusable(facts)
-            counts = facts.select(*keys, F.lit(1).alias("count"))
+            counts = facts.select(*keys)
+        if "count" not in counts.columns:
+            counts = counts.withColumn("count", F.lit(1))
         spreader = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
         facts, lookup = _salt_hot_keys(facts, lookup, keys, counts, spreader)
         keys["_salt"] = "_lookup_salt"

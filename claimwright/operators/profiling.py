@@ -208,9 +208,12 @@ def code_format_offenders(frame: DataFrame, key: str, columns: Sequence[str]) ->
 
 
 def label_balance(
-    frame: DataFrame, label: str, denied_value: int, band: tuple[float, float]
+    frame: DataFrame, label: str, denied_value: int, band: tuple[float, float], **others: Column
 ) -> DataFrame:
-    """Class sizes of a 0/1 label, and whether the percent of denials leaves the expected band."""
+    """Class sizes of a 0/1 label, and whether the percent of denials leaves the expected band.
+
+    `others` are further aggregates to take from the same scan.
+    """
     denied = F.count_if(F.col(label) == denied_value)
     approved = F.count_if(F.col(label) == 1 - denied_value)
     rate = percent(denied, F.count("*"), 2)
@@ -223,6 +226,7 @@ def label_balance(
             denial_rate=rate,
             rate_warning=~rate.between(*band),
             imbalance=round_half_up(imbalance, 2),
+            **others,
         )
     )
 

@@ -7,13 +7,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwright.claims import wide
 from claimwright.operators import checks, keys, profiling
-from claimwright.operators.execution import concurrently, materialize
+from claimwright.operators.execution import concurrently, materialize, releases_stages
 from claimwright.operators.lineage import stamp_clean_folder
 from claimwright.schemas import LABEL, RECORDED_DENIED
-from claimwright.sources.tables import read_raw_tables
+from claimwright.sources.tables import ClaimTables, read_raw_tables
 from claimwright.sources.workspace import Workspace
 
 __all__ = ["wide_claims", "wide_join_audit", "wide_decision_report", "wide_layer_report"]
@@ -33,6 +34,7 @@ EXPECTED_FILLED = (
 )
 
 
+@releases_stages
 def wide_claims(
     spark: SparkSession,
     data_dir: str,
@@ -43,28 +45,27 @@ def wide_claims(
 
     The lookups are used as delivered, so a repeated key multiplies its claims; the job warns of it.
     """
-    workspace = workspace or Workspace(spark)
-    raw = read_raw_tables(spark, data_dir)
+    return store_wide_claims(workspace or Workspace(spark), read_raw_tables(spark, data_dir), as_of)
+
+
+def store_wide_claims(workspace: Workspace, raw: ClaimTables, as_of: date) -> DataFrame:
+    """Overwrite the wide table, check it in one scan of what was written, and return it."""
     prepared = materialize(wide.prepare_claims(raw.claims))
     decided = wide.wide_claims(prepared, raw, as_of)
     checks.require_columns(decided, wide.COLUMNS, WIDE_FOLDER)
     written, steps, unparsed_dates = concurrently(
-        spark,
+        workspace.spark,
         [
             partial(workspace.save_folder, WIDE_FOLDER, stamp_clean_folder(decided), [LABEL]),
             keys.join_audit(prepared, wide.lookups(raw)).collect,
             prepared.where("is_date_unparsed").count,
         ],
     )
-    balance, *_ = concurrently(
-        spark,
-        [
-            profiling.label_balance(written, LABEL, RECORDED_DENIED, wide.TARGET_DENIAL_PCT).first,
-            partial(checks.reconcile_write, written, steps[-1].rows_after, WIDE_FOLDER),
-            partial(checks.check_no_nulls, written, EXPECTED_FILLED, WIDE_FOLDER, warn_only=True),
-        ],
-    )
-
+    totals = {"rows": F.count("*"), "nulls": checks.null_counts(EXPECTED_FILLED)}
+    band = wide.TARGET_DENIAL_PCT
+    balance = profiling.label_balance(written, LABEL, RECORDED_DENIED, band, **totals).first()
+    checks.reconcile_write(balance.rows, steps[-1].rows_after, WIDE_FOLDER)
+    checks.report_nulls(balance.nulls, WIDE_FOLDER, warn_only=True)
     if unparsed_dates:
         log.warning("%d claims have a date that could not be parsed", unparsed_dates)
     for step in steps:

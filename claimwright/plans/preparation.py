@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.claims import cleaning, features, labels
 from claimwright.operators import profiling
-from claimwright.operators.execution import concurrently, materialize
+from claimwright.operators.execution import concurrently, materialize, releases_stages
 from claimwright.operators.shaping import small_table
 from claimwright.schemas import CLAIMS, COSTS, DENIED, DIAGNOSES, FEATURES, LABEL, PROVIDERS
 from claimwright.sources.tables import ClaimTables, read_tables
@@ -31,8 +31,15 @@ LABELLED_TABLE = "labelled_claims"
 BASE_TABLE = "claim_base"
 FEATURE_TABLE = "claim_features"
 
+
+def _claims_and_keys(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The imputed claims and their keys, both from the one copy of the claims that is stored."""
+    tidy = materialize(cleaning.tidy_claims(raw))
+    return cleaning.imputed_claims(tidy), cleaning.with_known_keys(tidy)
+
+
 CLEANERS = {
-    CLAIMS.table: lambda raw: cleaning.imputed_claims(cleaning.tidy_claims(raw)),
+    CLAIMS.table: _claims_and_keys,
     PROVIDERS.table: lambda raw: materialize(cleaning.clean_providers(raw)),
     DIAGNOSES.table: lambda raw: materialize(cleaning.clean_diagnoses(raw)),
     COSTS.table: lambda raw: materialize(cleaning.clean_costs(raw)),
@@ -48,9 +55,9 @@ def claim_star(
     spark: SparkSession, data_dir: str, noise: float = labels.LABEL_NOISE
 ) -> features.ClaimStar:
     """Clean the four raw tables and label the claims."""
-    claims, providers, diagnoses, costs = _cleaned(spark, data_dir, *ClaimTables._fields)
-    labelled = labels.labelled_claims(claims, costs, noise)
-    return features.ClaimStar.of(labelled, providers, diagnoses, costs)
+    (claims, keys), providers, diagnoses, costs = _cleaned(spark, data_dir, *ClaimTables._fields)
+    labelled = labels.labelled_claims(claims, costs, noise, keys=keys)
+    return features.ClaimStar.of(labelled, providers, diagnoses, costs, keys)
 
 
 def store_labels(workspace: Workspace, claims: DataFrame, costs: DataFrame) -> DataFrame:
@@ -78,7 +85,8 @@ def store_features(workspace: Workspace, candidates: DataFrame) -> DataFrame:
 
 def final_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each cleaned claim's gaps and overbilling add up to its score, tier and decision."""
-    return labels.risk_scores(*_cleaned(spark, data_dir, CLAIMS.table, COSTS.table)).select(
+    (claims, keys), costs = _cleaned(spark, data_dir, CLAIMS.table, COSTS.table)
+    return labels.risk_scores(claims, costs, keys).select(
         "claim_id",
         "billed_amount",
         "expected_cost",
@@ -96,20 +104,23 @@ def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.score_distribution(final_risk_scores(spark, data_dir))
 
 
+@releases_stages
 def label_claims(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Write the cleaned claims with a training label: the rule decision, 2% of it flipped."""
-    claims, costs = _cleaned(spark, data_dir, CLAIMS.table, COSTS.table)
+    (claims, _), costs = _cleaned(spark, data_dir, CLAIMS.table, COSTS.table)
     return store_labels(workspace or Workspace(spark), claims, costs)
 
 
+@releases_stages
 def claim_base(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write the labelled claims joined to their trusted lookups, for features and analysis."""
     base = claim_star(spark, data_dir).base()
     return (workspace or Workspace(spark)).save_table(BASE_TABLE, base)
 
 
+@releases_stages
 def claim_features(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

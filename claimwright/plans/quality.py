@@ -116,10 +116,14 @@ def audit_raw_claims(
     A missing table or an empty load stops the job. Lesser findings are logged as warnings with
     examples, and stored in full under `reports/audit`.
     """
-    raw = read_raw_tables(spark, data_dir)
-    claims = raw.claims
+    return audit(workspace or Workspace(spark), read_raw_tables(spark, data_dir))
+
+
+def audit(workspace: Workspace, raw: ClaimTables) -> DataFrame:
+    """`audit_raw_claims` for tables that are already open."""
+    spark, claims = workspace.spark, raw.claims
     require_rows(claims, CLAIMS.table)
-    findings = (workspace or Workspace(spark)).reports(
+    findings = workspace.reports(
         "audit",
         table_shapes=profiling.table_shape(raw._asdict()),
         sparse_columns=profiling.null_profile(claims, CLAIMS.columns).where("status = 'HIGH'"),

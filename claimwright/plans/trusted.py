@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.claims import cleaning
 from claimwright.operators import keys, profiling
 from claimwright.operators.cleaning import normalize_codes
-from claimwright.operators.execution import concurrently, materialize, measured
+from claimwright.operators.execution import concurrently, materialize, measured, releases_stages
 from claimwright.operators.lineage import CLEAN_TABLE_STAMP, stamp_clean_table
 from claimwright.operators.shaping import stacked
 from claimwright.schemas import CLAIMS, COSTS, DATASETS, DIAGNOSES, PROVIDERS, UNKNOWN_CODE, Dataset
@@ -44,6 +44,7 @@ def store_clean_layer(workspace: Workspace, raw: ClaimTables) -> tuple[DataFrame
     return tidy, ClaimTables(claims, providers, diagnoses, costs)
 
 
+@releases_stages
 def build_clean_layer(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -84,6 +85,7 @@ def clean_diagnoses(
     return _store(workspace or Workspace(spark), DIAGNOSES, cleaned)
 
 
+@releases_stages
 def clean_costs(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -92,6 +94,7 @@ def clean_costs(
     return _store(workspace or Workspace(spark), COSTS, cleaned)
 
 
+@releases_stages
 def clean_claims(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
