@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from claimwright.ml import reasons
 from claimwright.ml.reasons import Wording
 from claimwright.ml.scoring import denied_only
-from claimwright.operators.execution import concurrently, spread
+from claimwright.operators.execution import concurrently, releases_stages, spread
 from claimwright.operators.lineage import PROCESSED_AT, stamp_processed
 from claimwright.operators.ranking import top_k
 from claimwright.operators.shaping import named, stacked
 from claimwright.plans.explanation import explained_denials, read_wording
 from claimwright.plans.serving import model_and_claims
-from claimwright.retrieval import letters, lexical, vectors
+from claimwright.retrieval import encoded, letters, lexical, vectors
 from claimwright.retrieval.cells import CellIndex
 from claimwright.retrieval.chunking import chunk_documents
 from claimwright.retrieval.encoders import Encoder, HashingEncoder, SentenceEncoder
@@ -34,6 +34,7 @@ __all__ = [
     "retrieval_quality",
     "build_policy_index",
     "search_policy_index",
+    "letters_from_policy_index",
     "embed_policies_pretrained",
     "nearest_passages",
     "nearest_passages_approx",
@@ -63,11 +64,21 @@ def store_word_index(workspace: Workspace, data_dir: str) -> DataFrame:
     return workspace.save_table(WORD_INDEX_TABLE, index)
 
 
+def _store_index(workspace: Workspace, data_dir: str, encoder: Encoder | None) -> DataFrame:
+    if encoder is None:
+        return store_word_index(workspace, data_dir)
+    return build_policy_index(workspace.spark, data_dir, workspace, encoder)
+
+
 def store_letters(
-    workspace: Workspace, explanations: DataFrame, wording: Wording, index: DataFrame
+    workspace: Workspace,
+    explanations: DataFrame,
+    wording: Wording,
+    index: DataFrame,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Overwrite the letter table, and report the letters of the surest denials."""
-    backed = letters.attach_policies(explanations, letters.best_policies(wording, index))
+    backed = letters.attach_policies(explanations, letters.best_policies(wording, index, encoder))
     stored = workspace.save_table(LETTER_TABLE, stamp_processed(letters.write_letters(backed)))
     denials = denied_only(stored).select("claim_id", "denial_probability", "full_explanation")
     surest = top_k(denials, [F.desc("denial_probability"), "claim_id"], SAMPLE_LETTERS)
@@ -94,38 +105,45 @@ def retrieve_policies_for_reasons(
     return queries.join(lexical.search(queries, index, k), "query").drop("query")
 
 
+@releases_stages
 def policy_letters(
     spark: SparkSession,
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
     source: str = PRECHECK_TABLE,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Write a letter for every claim of `source`. A denial quotes a policy for each reason."""
+    """Write a letter for every claim of `source`. A denial quotes a policy for each reason.
+
+    Passages are matched by word counts, or by the vectors of an `encoder`.
+    """
     workspace = workspace or Workspace(spark)
     index, wording, (model, claims) = concurrently(
         spark,
         [
-            partial(store_word_index, workspace, data_dir),
+            partial(_store_index, workspace, data_dir, encoder),
             partial(read_wording, spark, data_dir),
             partial(model_and_claims, spark, data_dir, workspace, run_id, source),
         ],
     )
     attributed = reasons.attributed_decisions(model, spread(claims, "claim_id"))
-    return store_letters(workspace, reasons.explain(attributed, wording), wording, index)
+    return store_letters(workspace, reasons.explain(attributed, wording), wording, index, encoder)
 
 
-def _backed_denials(workspace: Workspace, data_dir: str, run_id: str) -> DataFrame:
+def _backed_denials(
+    workspace: Workspace, data_dir: str, run_id: str, encoder: Encoder | None
+) -> DataFrame:
     spark = workspace.spark
     wording = read_wording(spark, data_dir)
-    denials, policies = concurrently(
+    denials, index = concurrently(
         spark,
         [
             partial(explained_denials, spark, data_dir, workspace, run_id, wording),
-            lambda: letters.best_policies(wording, store_word_index(workspace, data_dir)),
+            partial(_store_index, workspace, data_dir, encoder),
         ],
     )
-    return letters.attach_policies(denials, policies)
+    return letters.attach_policies(denials, letters.best_policies(wording, index, encoder))
 
 
 def policy_source_share(
@@ -133,9 +151,10 @@ def policy_source_share(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Show which documents the denial letters lean on for their first reason."""
-    denials = _backed_denials(workspace or Workspace(spark), data_dir, run_id)
+    denials = _backed_denials(workspace or Workspace(spark), data_dir, run_id, encoder)
     return letters.policy_source_share(denials)
 
 
@@ -144,9 +163,10 @@ def retrieval_quality(
     data_dir: str,
     workspace: Workspace | None = None,
     run_id: str = DEPLOYED_RUN,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Check that the passages quoted in denial letters resemble the reasons that they support."""
-    denials = _backed_denials(workspace or Workspace(spark), data_dir, run_id)
+    denials = _backed_denials(workspace or Workspace(spark), data_dir, run_id, encoder)
     return letters.retrieval_quality(denials)
 
 
@@ -170,16 +190,34 @@ def search_policy_index(
     encoder: Encoder = HashingEncoder(),
     k: int = 2,
 ) -> DataFrame:
-    """Find the passages whose embeddings come closest to each sentence of the reason catalog."""
+    """Find the passages that come closest to each reason sentence in the encoded index."""
     index = build_policy_index(spark, data_dir, workspace, encoder)
     queries = _reason_queries(spark, data_dir)
-    sentences = queries.select(F.col("query").alias("question_id")).distinct()
-    questions = encoder.embed(sentences, "question_id")
-    passages = index.withColumnRenamed("chunk_id", "passage_id")
-    matches = vectors.nearest(questions, passages, k, encoder.dimensions).withColumnsRenamed(
-        {"question_id": "query", "passage_id": "chunk_id"}
+    matches = encoded.search(queries, index, encoder, k)
+    return queries.join(matches, "query").drop("query", "chunk_text")
+
+
+@releases_stages
+def letters_from_policy_index(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
+    source: str = PRECHECK_TABLE,
+    encoder: Encoder = HashingEncoder(),
+) -> DataFrame:
+    """Write every claim's letter from the encoded index, so that the encoder picks the passages.
+
+    Which documents are quoted and how well they match goes to `reports/letters`.
+    """
+    workspace = workspace or Workspace(spark)
+    written = policy_letters(spark, data_dir, workspace, run_id, source, encoder)
+    workspace.reports(
+        "letters",
+        policy_source_share=letters.policy_source_share(written),
+        retrieval_quality=letters.retrieval_quality(written),
     )
-    return queries.join(matches, "query").drop("query")
+    return written
 
 
 def embed_policies_pretrained(
@@ -212,10 +250,10 @@ def nearest_passages(spark: SparkSession, data_dir: str, k: int = 2) -> DataFram
 def nearest_passages_approx(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, k: int = 2
 ) -> DataFrame:
-    """Index the library, then answer each question from a few of the index's cells.
+    """Answer each question from the nearby cells of an index of the library.
 
-    Later questions can reuse the stored index through `CellIndex.open`.
+    The index stays in the workspace, and is built anew only when the library has changed.
     """
     questions, passages = read_tables(spark, data_dir, "question_vectors", "passage_vectors")
-    index = CellIndex.build(workspace or Workspace(spark), PASSAGE_INDEX_FOLDER, passages)
+    index = CellIndex.open_or_build(workspace or Workspace(spark), PASSAGE_INDEX_FOLDER, passages)
     return index.search(questions, k)

@@ -1,7 +1,8 @@
 """Approximate search through a stored index of passages, grouped by their nearest centroid.
 
 A question visits only the cells whose centroids are closest to it (Sivic and Zisserman, 2003).
-There are about as many cells as passages per cell, so the share visited falls as the library grows.
+There are about as many cells as passages per cell. A growing library splits each theme over more
+and more cells, so a question visits all that are nearly as close as its best, however many.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.errors import DataQualityError
 from claimwright.operators.execution import materialize
 from claimwright.operators.joins import enrich
 from claimwright.operators.shaping import with_copies
 from claimwright.retrieval import vectors
 from claimwright.retrieval.encoders import DIMENSIONS
+from claimwright.sources import filesystem
 from claimwright.sources.workspace import Workspace
 
-# The centroids travel to every task: at most 50 MB at 384 dimensions.
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 256
+# The centroids travel to every task. At 384 dimensions this allows for 400 billion passages.
+MAX_CENTROID_BYTES = 1024**3
 REFINEMENTS = 2
-PROBES = 8
+MIN_PROBES = 8
+# A cell is visited if it lies within this share of the way from the best cell to the median one.
+MARGIN = 0.3
 # A question keeps visiting cells until it has seen this many passages, or all of them.
 MIN_CANDIDATES = 128
 
@@ -47,11 +51,8 @@ def _nearest_cell(centroids: pa.Table) -> Column:
     return nearest("embedding")
 
 
-def _fit_centroids(passages: DataFrame, rows: int) -> pa.Table:
-    """Spherical k-means from pseudo-random seeds. A large library is fitted on a sample."""
-    count = min(MAX_CELLS, math.isqrt(rows) + 1)
-    if rows > count * TRAINING_ROWS_PER_CELL:
-        passages = materialize(passages.sample(count * TRAINING_ROWS_PER_CELL / rows, seed=42))
+def _fit_centroids(passages: DataFrame, count: int) -> pa.Table:
+    """Spherical k-means over all passages, from pseudo-random seeds."""
     seeds = passages.orderBy(F.xxhash64("passage_id")).limit(count).select("embedding").toArrow()
     centroids = seeds.append_column("cell", pa.array(np.arange(seeds.num_rows, dtype=np.int32)))
     directions = Normalizer(inputCol="vector", outputCol="direction").transform(
@@ -78,7 +79,10 @@ class CellIndex(NamedTuple):
     ) -> CellIndex:
         """Index every usable passage, and store the index in the workspace's folder `name`."""
         stored = vectors.usable(passages, dimensions).select(*vectors.PASSAGE_COLUMNS)
-        centroids = _fit_centroids(stored, passages.count())
+        count = math.isqrt(passages.count()) + 1
+        if 4 * dimensions * count > MAX_CENTROID_BYTES:
+            raise DataQualityError(f"{count} centroids are too many to broadcast")
+        centroids = _fit_centroids(stored, count)
         assigned = stored.withColumn("cell", _nearest_cell(centroids))
         # Files clustered by cell let a search skip the others. Rebalancing splits crowded cells.
         clustered = assigned.hint("rebalance", "cell").sortWithinPartitions("cell")
@@ -91,11 +95,23 @@ class CellIndex(NamedTuple):
     def open(cls, workspace: Workspace, name: str) -> CellIndex:
         return cls(workspace.folder(f"{name}/passages"), workspace.folder(f"{name}/cells"))
 
+    @classmethod
+    def open_or_build(cls, workspace: Workspace, name: str, passages: DataFrame) -> CellIndex:
+        """The stored index of a table, if that was built from the same versions of its files."""
+        files = passages.select(
+            *(f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+        )
+        version = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+        folder = f"{name}/{version or 'empty'}"
+        if filesystem.is_committed(workspace.spark, workspace.path(folder, "cells")):
+            return cls.open(workspace, folder)
+        return cls.build(workspace, folder, passages)
+
     def search(
         self,
         questions: DataFrame,
         k: int = 2,
-        probes: int = PROBES,
+        margin: float = MARGIN,
         dimensions: int = DIMENSIONS,
         question_block: int = vectors.QUESTION_BLOCK,
         passage_block: int = vectors.PASSAGE_BLOCK,
@@ -104,7 +120,7 @@ class CellIndex(NamedTuple):
 
         A crowded or much-visited cell is cut into tiles, so no task ever holds all of it.
         """
-        visited = F.explode(self._cells_to_visit(probes, max(k, MIN_CANDIDATES)))
+        visited = F.explode(self._cells_to_visit(margin, max(k, MIN_CANDIDATES)))
         asked = vectors.usable(questions, dimensions).select("question_id", "embedding")
         visits = materialize(asked.withColumn("cell", visited))
         layout = materialize(
@@ -121,7 +137,7 @@ class CellIndex(NamedTuple):
         sides = (enrich(side, layout, "cell", how="inner") for side in (visits, passages))
         return vectors.search_tiles(*sides, k, within=["cell"])
 
-    def _cells_to_visit(self, probes: int, candidates: int) -> Column:
+    def _cells_to_visit(self, margin: float, candidates: int) -> Column:
         table = self.cells.toArrow()
 
         @F.arrow_udf("array<int>")
@@ -132,9 +148,11 @@ class CellIndex(NamedTuple):
             centres, visits = vectors.unit_matrix(table["embedding"]).T, []
             for first in range(0, len(embeddings), vectors.PRODUCT_ROWS):
                 block = vectors.unit_matrix(embeddings.slice(first, vectors.PRODUCT_ROWS))
-                for order in np.argsort(-(block @ centres), axis=1):
+                for cosines in block @ centres:
+                    order, best = np.argsort(-cosines), cosines.max()
+                    near = np.count_nonzero(cosines >= best - margin * (best - np.median(cosines)))
                     enough = np.searchsorted(sizes[order].cumsum(), candidates) + 1
-                    visits.append(cells[order[: max(probes, enough)]])
+                    visits.append(cells[order[: max(MIN_PROBES, near, enough)]])
             return pa.array(visits, pa.list_(pa.int32()))
 
         return closest("embedding")

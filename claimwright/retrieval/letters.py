@@ -12,7 +12,8 @@ from claimwright.operators.execution import materialize
 from claimwright.operators.joins import enrich
 from claimwright.operators.profiling import value_counts
 from claimwright.operators.shaping import aggregate_rows, named, small_table
-from claimwright.retrieval import lexical
+from claimwright.retrieval import encoded, lexical
+from claimwright.retrieval.encoders import Encoder
 
 # What the policy columns hold where no passage is attached.
 NO_SOURCE = "N/A"
@@ -23,11 +24,16 @@ QUOTED_CHARACTERS = 350
 GOOD_SIMILARITY = 0.5
 
 
-def best_policies(wording: Wording, index: DataFrame) -> DataFrame:
-    """The best passage for each reason sentence. There are 24, however many claims cite them."""
+def best_policies(wording: Wording, index: DataFrame, encoder: Encoder | None = None) -> DataFrame:
+    """The best passage for each reason sentence. There are 24, however many claims cite them.
+
+    The index holds word counts, or else the embeddings of the given encoder.
+    """
     texts = ([text] for text in [*wording.denial, *wording.approval])
     queries = small_table(index.sparkSession, texts, "query string")
-    return materialize(lexical.search(queries, index, k=1))
+    if encoder is None:
+        return materialize(lexical.search(queries, index, k=1))
+    return materialize(encoded.search(queries, index, encoder, k=1))
 
 
 def attach_policies(explanations: DataFrame, policies: DataFrame) -> DataFrame:

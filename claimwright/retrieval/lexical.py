@@ -1,8 +1,12 @@
-"""Exact search by the cosine of word counts, as a join on words."""
+"""Exact search by the cosine of word counts, worked out within each passage's row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import ratio_or_zero, round_half_up
@@ -10,10 +14,12 @@ from claimwright.functions.text import is_blank, words
 from claimwright.operators.execution import materialize
 from claimwright.operators.joins import enrich
 from claimwright.operators.ranking import top_k_per_group
-from claimwright.operators.shaping import named
+from claimwright.operators.shaping import named, union_all
 
-# A posting that every query shares with a few passages. No real word is empty.
-FALLBACK_WORD = ""
+# So many queries travel with one scan of the passages.
+QUERY_BLOCK = 256
+QUERY_LAYOUT = "array<struct<query: string, query_counts: map<string, int>, query_norm: double>>"
+MATCH_COLUMNS = ("query", "match_rank", "chunk_id", "source_doc", "chunk_text", "similarity")
 
 
 def with_word_counts(frame: DataFrame, column: str) -> DataFrame:
@@ -41,38 +47,56 @@ def with_word_counts(frame: DataFrame, column: str) -> DataFrame:
 
 
 def word_index(chunks: DataFrame) -> DataFrame:
-    """The searchable form of the passages. `search` reads it three times, so store it first."""
+    """The searchable form of the passages. `search` reads it twice, so store it first."""
     return with_word_counts(chunks.select("chunk_id", "source_doc", "chunk_text"), "chunk_text")
 
 
+def distinct_queries(queries: DataFrame) -> DataFrame:
+    """Each `query` text that isn't blank, once, with its `query_counts` and `query_norm`."""
+    texts = queries.select("query").where(~is_blank(F.col("query"))).distinct()
+    counts = named(query_counts=F.map_from_entries("word_counts"), query_norm=F.col("squared_norm"))
+    return with_word_counts(texts, "query").select("query", *counts)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Score rows that hold a query and a passage, and keep each query's `k` best."""
+
+    def add_product(total: Column, entry: Column) -> Column:
+        in_query = F.coalesce(F.col("query_counts")[entry["word"]], F.lit(0))
+        return total + entry["uses"].cast("double") * in_query
+
+    dot = F.aggregate("word_counts", F.lit(0.0), add_product)
+    cosine = ratio_or_zero(dot, F.sqrt(F.col("squared_norm") * F.col("query_norm")))
+    scored = (
+        pairs.withColumn("similarity", (1 + cosine) / 2)
+        .withColumn("similarity", round_half_up(F.col("similarity"), 4))
+        .drop("word_counts", "squared_norm", "query_counts", "query_norm")
+    )
+    return top_k_per_group(scored, ["query"], [F.desc("similarity"), "chunk_id"], k, "match_rank")
+
+
+def _search_block(block: Sequence[Row], index: DataFrame, k: int) -> DataFrame:
+    asked = F.from_json(F.lit(json.dumps([row.asDict() for row in block])), QUERY_LAYOUT)
+    vocabulary = sorted({word for row in block for word in row.query_counts})
+    shared = F.filter("word_counts", lambda entry: entry["word"].isin(vocabulary))
+    passages = index.select("chunk_id", "squared_norm", shared.alias("word_counts"))
+    return _best(passages.select("*", F.inline(asked)), k)
+
+
 def search(queries: DataFrame, index: DataFrame, k: int = 2) -> DataFrame:
     """The `k` best passages for each distinct `query` text that isn't blank.
 
-    `similarity` is (1 + cosine) / 2 to 4 decimals, and ties go to the lowest `chunk_id`. Only
-    passages that share a word with a query are scored. All others tie at 0.5, where only the `k`
-    lowest ids can win, so those join every query through one more posting of weight zero.
+    `similarity` is (1 + cosine) / 2 to 4 decimals, and ties go to the lowest `chunk_id`. The
+    queries come to the passages in blocks, and a task passes on only its `k` best for each.
     """
-    texts = queries.select("query").where(~is_blank(F.col("query"))).distinct()
-    fallback = F.struct(*named(word=F.lit(FALLBACK_WORD), uses=F.lit(0)))
-    terms = with_word_counts(texts, "query").select(
-        "query",
-        F.col("squared_norm").alias("query_norm"),
-        F.inline(F.array_append("word_counts", fallback)).alias("word", "query_uses"),
-    )
-    first_ids = index.select("chunk_id", "squared_norm").orderBy("chunk_id").limit(k)
-    postings = index.select("chunk_id", "squared_norm", F.inline("word_counts")).unionByName(
-        first_ids.select("*", F.inline(F.array(fallback)))
-    )
+    blocks = batched(distinct_queries(queries).toLocalIterator(), QUERY_BLOCK)
+    found = [materialize(_search_block(block, index, k)) for block in blocks]
+    best = union_all(found or [_search_block([], index.limit(0), k)])
+    return enrich(index, best, "chunk_id", how="inner").select(*MATCH_COLUMNS)
 
-    dot = F.sum(F.col("uses").cast("long") * F.col("query_uses"))
-    lengths = F.sqrt(F.max("squared_norm") * F.max("query_norm"))
-    cosine = ratio_or_zero(dot, lengths)
-    scored = (
-        enrich(postings, materialize(terms), "word", how="inner")
-        .groupBy("query", "chunk_id")
-        .agg(round_half_up((1 + cosine) / 2, 4).alias("similarity"))
-    )
-    best = top_k_per_group(scored, ["query"], [F.desc("similarity"), "chunk_id"], k, "match_rank")
-    return enrich(index, materialize(best), "chunk_id", how="inner").select(
-        "query", "match_rank", "chunk_id", "source_doc", "chunk_text", "similarity"
-    )
+
+def rerank(candidates: DataFrame, k: int) -> DataFrame:
+    """Like `search`, among given pairs of a `query` and a passage with its `chunk_text`."""
+    pairs = with_word_counts(candidates.drop("match_rank"), "chunk_text")
+    queries = materialize(distinct_queries(candidates))
+    return _best(enrich(pairs, queries, "query", how="inner"), k).select(*MATCH_COLUMNS)

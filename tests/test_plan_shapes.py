@@ -3,8 +3,18 @@
 import re
 
 import pytest
-
-from claimwright.plans import decisions, explanation, policies, quality, reporting, serving, trusted
+from pyspark.sql import DataFrameWriter
+
+from claimwright.plans import (
+    decisions,
+    explanation,
+    policies,
+    preparation,
+    quality,
+    reporting,
+    serving,
+    trusted,
+)
 from tests.support import as_if_large, physical_plan
 
 SQL_ONLY_JOBS = (
@@ -53,3 +63,38 @@ def test_attributions_are_worked_out_once(spark, small_dir):
 @pytest.mark.parametrize("job", [policies.nearest_passages, explanation.most_confident_decisions])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
+
+
+@pytest.fixture
+def stages(monkeypatch):
+    """The frames that get stored as intermediate results."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        stored.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return stored
+
+
+@pytest.mark.parametrize("job", [trusted.clean_claims, preparation.claim_features])
+def test_large_claims_are_stored_only_once(spark, odd_dir, stages, job):
+    with as_if_large(spark):
+        job(spark, odd_dir)
+    assert sum("claim_id" in stage.columns for stage in stages) == 1
+
+
+def test_word_matches_are_cut_before_any_shuffle(spark, small_dir, stages):
+    policies.retrieve_policies_for_reasons(spark, small_dir)
+    [plan] = (physical_plan(stage) for stage in stages if "similarity" in stage.columns)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert re.search(r"WindowGroupLimit.*Partial", plan[plan.index("Exchange") :])
+
+
+def test_the_high_cost_view_splits_busy_providers(spark, odd_dir, workspace):
+    reporting.publish_report_views(spark, odd_dir, workspace)
+    with as_if_large(spark):
+        plan = physical_plan(spark.table(workspace.catalog_name("vw_high_cost_claims")))
+    [keys] = re.findall(r"SortMergeJoin \[(provider_id.*?)\]", plan)
+    assert "salt" in keys

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,9 +14,19 @@ from claimwright.retrieval import letters, vectors
 from claimwright.retrieval.cells import CellIndex
 from claimwright.retrieval.chunking import Packer
 from claimwright.retrieval.encoders import HashingEncoder, SentenceEncoder
+from claimwright.schemas import FEATURES
 from claimwright.sources.tables import read_tables
 from tests import brute_force
-from tests.support import as_if_large, assert_same, column, load, query, rows, scale_dir
+from tests.support import (
+    as_if_large,
+    assert_same,
+    column,
+    load,
+    query,
+    rows,
+    scale_dir,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -141,15 +152,28 @@ def test_hashing_ignores_form_and_survives_cancelling_words(spark):
     np.testing.assert_allclose(np.linalg.norm(embeddings[4:], axis=1), 1, atol=1e-6)
 
 
-def test_index_search_finds_the_closest_embeddings(spark, odd_dir, workspace):
+def test_index_search_scores_by_true_word_counts(spark, odd_dir, workspace):
     found = policies.search_policy_index(spark, odd_dir, workspace)
     assert found.where("feature = 'billing_ratio'").isEmpty()
     best = found.where("feature = 'cost_diff' AND wording = 'approval'").orderBy("match_rank")
     assert column(best, "source_doc") == ["copy.txt", "rules.txt"]
-    sentence = small_table(spark, [["The charge matches the tariff."]], "text string")
-    asked = HashingEncoder().embed(sentence, "text").first().embedding
-    stored = np.array(column(workspace.table(policies.VECTOR_INDEX_TABLE), "embedding"))
-    assert column(best, "similarity") == [round((1 + (stored @ asked).max()) / 2, 4)] * 2
+    stored = workspace.table(policies.VECTOR_INDEX_TABLE).collect()
+    exact = brute_force.best_chunks("The charge matches the tariff.", stored, 2)
+    assert column(best, "similarity") == [match[-1] for match in exact]
+
+
+def test_index_search_equals_the_exact_search_in_a_large_library(spark):
+    exact = policies.retrieve_policies_for_reasons(spark, scale_dir("sf0.1"), k=1)
+    found = policies.search_policy_index(spark, scale_dir("sf0.1"), k=1)
+    assert_same(found, exact.drop("chunk_text"))
+
+
+def test_letters_from_the_hashed_index_equal_those_by_words(spark, data_dir, written, workspace):
+    found = policies.letters_from_policy_index(spark, data_dir, workspace)
+    assert rows(found) == sorted(map(tuple, written))
+    assert "processed_at" in workspace.table(policies.LETTER_TABLE).columns
+    for summary in (letters.policy_source_share, letters.retrieval_quality):
+        assert_same(workspace.folder(f"reports/letters/{summary.__name__}"), summary(found))
 
 
 def _field(number: int, value: int | bytes) -> bytes:
@@ -165,10 +189,13 @@ def _field(number: int, value: int | bytes) -> bytes:
 
 @pytest.fixture
 def sentence_model(tmp_path):
-    """A made-up model for the test: a single lookup that gives each token a one-hot vector."""
+    """A made-up model for the test: a single lookup that gives each token a one-hot vector.
+
+    It takes 'fee' to mean the same as 'charge'.
+    """
     tokenizers = pytest.importorskip("tokenizers")
     pytest.importorskip("onnxruntime")
-    vocabulary = {"[CLS]": 0, "[UNK]": 1, "charge": 2, "tariff": 3}
+    vocabulary = {"[CLS]": 0, "[UNK]": 1, "charge": 2, "tariff": 3, "fee": 4}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     template = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 0)])
@@ -179,8 +206,8 @@ def sentence_model(tmp_path):
     def slot(name: bytes, element_type: int) -> bytes:
         return _field(1, name) + _field(2, _field(1, _field(1, element_type)))
 
-    weights = np.eye(4, 384, dtype=np.float32).tobytes()
-    table = _field(1, 4) + _field(1, 384) + _field(2, 1) + _field(8, b"table") + _field(9, weights)
+    weights = np.eye(4, 384, dtype=np.float32)[[0, 1, 2, 3, 2]].tobytes()
+    table = _field(1, 5) + _field(1, 384) + _field(2, 1) + _field(8, b"table") + _field(9, weights)
     inputs = _field(1, b"table") + _field(1, b"input_ids")
     lookup = inputs + _field(2, b"out") + _field(4, b"Gather")
     slots = _field(11, slot(b"input_ids", 7)) + _field(12, slot(b"out", 1))
@@ -208,6 +235,23 @@ def test_pretrained_job_encodes_passages_and_reasons(spark, odd_dir, sentence_mo
     assert {len(embedding) for embedding in column(encoded, "embedding")} == {384}
 
 
+def test_a_sentence_model_quotes_a_passage_without_a_shared_word(
+    spark, odd_dir, sentence_model, tmp_path
+):
+    wording = dict.fromkeys(["denial_text", "approval_text"], ["charge"] * len(FEATURES))
+    texts = {"file_name": ["a.txt", "b.txt"], "policy_text": ["tariff tariff charge", "fee"]}
+    data_dir = write_tables(
+        tmp_path / "data",
+        **{name: load(odd_dir, name) for name in ("precheck_claims", "model_trees")},
+        reason_catalog=pa.table({"feature": FEATURES, **wording}),
+        policy_documents=pa.table(texts),
+    )
+    encoder = SentenceEncoder(sentence_model)
+    found = policies.letters_from_policy_index(spark, data_dir, encoder=encoder)
+    denials = found.where("predicted_status = 'DENIED'")
+    assert rows(denials.select("policy_1_text", "policy_1_similarity").distinct()) == [("fee", 1)]
+
+
 def vector_tables(spark, data_dir):
     return read_tables(spark, data_dir, "question_vectors", "passage_vectors")
 
@@ -233,6 +277,28 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, scale):
     assert np.mean([row.similarity >= second_best[row.question_id] for row in found]) > 0.95
 
 
+def test_the_search_widens_when_a_theme_has_many_cells(spark, workspace, tmp_path, monkeypatch):
+    random = np.random.default_rng(3)
+    themes = random.normal(size=(3, 384))
+
+    def table(key, count):
+        points = themes[np.arange(count) % 3] + random.normal(size=(count, 384))
+        columns = [range(count), ["circular"] * count, list(points.astype(np.float32))]
+        return pa.table(columns, [key, "source_doc", "embedding"])
+
+    library = {"passage_vectors": table("passage_id", 15_000)}
+    data_dir = write_tables(tmp_path / "data", question_vectors=table("question_id", 60), **library)
+    exact = rows(policies.nearest_passages(spark, data_dir))
+    found = rows(policies.nearest_passages_approx(spark, data_dir, workspace))
+    assert len(set(found) & set(exact)) >= 0.95 * len(exact)
+
+    monkeypatch.setattr(CellIndex, "build", None)
+    assert rows(policies.nearest_passages_approx(spark, data_dir, workspace)) == found
+    monkeypatch.undo()
+    write_tables(tmp_path / "data", passage_vectors=table("passage_id", 1))
+    assert policies.nearest_passages_approx(spark, data_dir, workspace).count() == 60
+
+
 def test_searches_cope_with_nothing_usable(spark, odd_dir, workspace):
     questions, passages = vector_tables(spark, odd_dir)
     unusable = passages.where(F.col("passage_id") <= 4)
