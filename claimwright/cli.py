@@ -25,6 +25,7 @@ from claimwright.plans import (
     trusted,
     upsert,
 )
+from claimwright.retrieval.encoders import SentenceEncoder
 from claimwright.session import build_session
 from claimwright.sources.workspace import Workspace
 from claimwright.streaming import jobs as streams
@@ -53,9 +54,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 OPTIONS = {
     "as_of": date.fromisoformat,
     "bins": int,
+    "encoder": SentenceEncoder,
     "files_per_batch": int,
     "k": int,
     "model_dir": str,
+    "refresh": lambda answer: answer == "yes",
     "run_id": str,
     "source": str,
     "start_at": str,

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from claimwright.errors import MissingInputError
 from claimwright.ml import metrics
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 RECORD_LAYOUT = (
     "run_id string, model_type string, parameters map<string, string>, metrics map<string, double>"
 )
+# In place of a run id, this word stands for the run that was last selected.
+SELECTED_RUN = "selected"
+SELECTION_TABLE = "selected_run"
 MODEL_TYPES = {kind.__name__: kind for kind in (BoostedModel, GroveModel, MllibModel)}
 
 
@@ -79,6 +82,18 @@ def keep_run(
     return Run(run_id, results)
 
 
+def select_run(workspace: Workspace, name: str, run_id: str, roc_auc: float | None) -> None:
+    """Record which run later jobs should use. Runs that were selected before stay loadable."""
+    layout = "model string, run_id string, roc_auc double"
+    record = small_table(workspace.spark, [(name, run_id, roc_auc)], layout)
+    workspace.save_table(SELECTION_TABLE, record)
+
+
+def selected_run(workspace: Workspace) -> Row:
+    """The `model`, `run_id` and `roc_auc` of the last selection, which must exist."""
+    return workspace.table(SELECTION_TABLE).first()
+
+
 def has_run(workspace: Workspace, run_id: str) -> bool:
     return filesystem.is_committed(workspace.spark, workspace.path("runs", run_id, "record"))
 

@@ -1,4 +1,4 @@
-"""From delivered files to features or letters, in stages that can be run and restarted singly.
+"""From delivered files to features, letters or rule decisions, in stages that can be restarted.
 
 Stages share nothing but the workspace: each reads its predecessors' tables and overwrites its own.
 """
@@ -7,30 +7,38 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimwright.claims import features
-from claimwright.ml.boosting import BoostSettings, fit_boosted
+from claimwright.claims import features, wide
+from claimwright.ml.boosting import BoostSettings
 from claimwright.ml.examples import split_examples, subset
-from claimwright.ml.runs import load_run
+from claimwright.ml.gradient_trees import fit_boosted
+from claimwright.ml.runs import keep_run, load_run, select_run, selected_run
 from claimwright.operators.checks import reconcile_write
-from claimwright.operators.execution import concurrently
-from claimwright.operators.lineage import PROCESSED_AT
-from claimwright.operators.shaping import small_table
-from claimwright.plans import explanation, policies, preparation, training, trusted
-from claimwright.schemas import DATASETS, Dataset
+from claimwright.operators.execution import concurrently, releases_stages, temporary_stages
+from claimwright.operators.lineage import PROCESSED_AT, stamp_raw_folder
+from claimwright.plans import (
+    decisions,
+    explanation,
+    policies,
+    preparation,
+    quality,
+    training,
+    trusted,
+)
+from claimwright.schemas import DATASETS, LOAD_TIME, Dataset
 from claimwright.sources.deliveries import Landing
 from claimwright.sources.tables import ClaimTables
 from claimwright.sources.workspace import Workspace
 
-__all__ = ["files_to_features", "files_to_letters"]
+__all__ = ["files_to_features", "files_to_letters", "files_to_wide_claims"]
 
 log = logging.getLogger(__name__)
 
-CURRENT_RUN_TABLE = "current_run"
-
 
 def _tables(workspace: Workspace, *names: str) -> list[DataFrame]:
     return concurrently(workspace.spark, (partial(workspace.table, name) for name in names))
@@ -73,14 +81,13 @@ def _train(workspace: Workspace, data_dir: str) -> None:
     settings = BoostSettings()
     model = fit_boosted(subset(split, "train"), settings)
     tested = model.score(subset(split, "test"))
-    run_id, _ = training.keep_run(workspace, "boosted", model, asdict(settings), tested)
-    current = small_table(workspace.spark, [[run_id]], "run_id string")
-    workspace.save_table(CURRENT_RUN_TABLE, current)
+    run = keep_run(workspace, "boosted", model, asdict(settings), tested)
+    select_run(workspace, "boosted", run.run_id, run.metrics["roc_auc"])
 
 
 def _explain(workspace: Workspace, data_dir: str) -> None:
-    current, claims = _tables(workspace, CURRENT_RUN_TABLE, preparation.FEATURE_TABLE)
-    model = load_run(workspace, current.first().run_id)
+    claims = workspace.table(preparation.FEATURE_TABLE)
+    model = load_run(workspace, selected_run(workspace).run_id)
     wording = explanation.read_wording(workspace.spark, data_dir)
     explanation.store_explanations(workspace, model, claims, wording)
 
@@ -111,7 +118,8 @@ def run_stages(workspace: Workspace, data_dir: str, first: str, last: str) -> No
         raise ValueError(f"Cannot run from {first} to {last}; the stages are {', '.join(order)}")
     for stage in order[order.index(first) : order.index(last) + 1]:
         log.info("Starting stage %s", stage)
-        STAGES[stage](workspace, data_dir)
+        with temporary_stages(workspace.spark):
+            STAGES[stage](workspace, data_dir)
 
 
 def files_to_features(
@@ -130,3 +138,49 @@ def files_to_letters(
     workspace = workspace or Workspace(spark)
     run_stages(workspace, data_dir, start_at, "letters")
     return workspace.table(policies.LETTER_TABLE).drop(PROCESSED_AT)
+
+
+def _load_raw_folders(workspace: Workspace, data_dir: str) -> None:
+    landing = Landing.open(workspace.spark, data_dir)
+
+    def load(dataset: Dataset) -> None:
+        name = f"raw/{dataset.folder}"
+        lines = landing.timed_lines(dataset).withColumnRenamed(LOAD_TIME, "received_at")
+        stamped = stamp_raw_folder(lines, F.col("source_file"), dataset.is_phi)
+        reconcile_write(workspace.save_folder(name, stamped), landing.lines(dataset).count(), name)
+
+    concurrently(workspace.spark, (partial(load, dataset) for dataset in DATASETS))
+
+
+def _raw_folders(workspace: Workspace) -> ClaimTables:
+    def read(dataset: Dataset) -> DataFrame:
+        arrival = F.col("received_at").alias(LOAD_TIME)
+        return workspace.folder(f"raw/{dataset.folder}").select(*dataset.columns, arrival)
+
+    return ClaimTables(*map(read, DATASETS))
+
+
+@releases_stages
+def files_to_wide_claims(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    start_at: str = "raw",
+    as_of: date = wide.REPORTING_DAY,
+) -> DataFrame:
+    """Take the delivered CSV files through raw folders and the audit to the wide table.
+
+    The stages are 'raw', 'audit' and 'wide'. The audit only warns, unless there are no claims. Its
+    summary and that of the written table go to `reports/audit_summary` and `reports/wide_layer`.
+    """
+    workspace = workspace or Workspace(spark)
+    if start_at not in ("raw", "audit", "wide"):
+        raise ValueError(f"Cannot start at {start_at}; the stages are raw, audit, wide")
+    if start_at == "raw":
+        _load_raw_folders(workspace, data_dir)
+    raw = _raw_folders(workspace)
+    if start_at != "wide":
+        workspace.report("audit_summary", quality.audit(workspace, raw))
+    written = decisions.store_wide_claims(workspace, raw, as_of)
+    workspace.report("wide_layer", wide.layer_report(written))
+    return written

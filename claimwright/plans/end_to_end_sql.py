@@ -1,5 +1,6 @@
-"""The way from files to features as one DuckDB query. Tests compare the job with it."""
+"""The ways from files to finished tables as DuckDB queries. Tests compare the jobs with these."""
 
+from claimwright.plans.decisions_sql import WIDE_CLAIMS
 from claimwright.plans.ingest_sql import delivered
 from claimwright.plans.preparation_sql import CLAIM_FEATURES
 from claimwright.schemas import DATASETS
@@ -10,3 +11,4 @@ DELIVERED_TABLES = ",\n".join(
 )
 
 DELIVERED_CLAIM_FEATURES = f"WITH {DELIVERED_TABLES} SELECT * FROM ({CLAIM_FEATURES})"
+DELIVERED_WIDE_CLAIMS = f"WITH {DELIVERED_TABLES} SELECT * FROM ({WIDE_CLAIMS})"

@@ -7,22 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.claims import features
+from claimwright.claims import cleaning, features
+from claimwright.claims.statistics import ClaimStatistics
 from claimwright.functions.numbers import round_half_up
 from claimwright.ml import examples, metrics, trees
-from claimwright.ml.runs import has_run, load_run
+from claimwright.ml.runs import SELECTED_RUN, has_run, load_run, selected_run
 from claimwright.ml.scoring import DECISION_COLUMNS, Classifier, score_claims
 from claimwright.operators.checks import require_columns
 from claimwright.operators.execution import concurrently, materialize
 from claimwright.operators.shaping import small_table, union_all
 from claimwright.plans.preparation import claim_star
-from claimwright.schemas import DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PRECHECK_TABLE
-from claimwright.sources.tables import find_table, read_table, read_tables
+from claimwright.schemas import CLAIMS, DEPLOYED_RUN, FEATURES, LABEL, MODEL_TABLE, PRECHECK_TABLE
+from claimwright.sources.deliveries import delivered_lines
+from claimwright.sources.tables import find_table, read_raw_tables, read_table, read_tables
 from claimwright.sources.workspace import Workspace
 
 __all__ = [
     "score_new_claims",
     "score_raw_claims",
+    "score_delivered_claims",
     "compare_stored_models",
     "model_confusion_matrix",
     "model_class_report",
@@ -33,7 +36,12 @@ __all__ = [
 def find_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None, run_id: str
 ) -> Classifier:
-    """The model of a training run in the workspace, or else the stored model with that run id."""
+    """The model of a training run in the workspace, or else the stored model with that run id.
+
+    The run id 'selected' stands for the winner of the workspace's last training job.
+    """
+    if workspace and run_id == SELECTED_RUN:
+        return load_run(workspace, selected_run(workspace).run_id)
     if workspace and has_run(workspace, run_id):
         return load_run(workspace, run_id)
     return trees.load_model(read_table(spark, data_dir, MODEL_TABLE), run_id)
@@ -86,6 +94,29 @@ def score_raw_claims(
     return decisions.select("claim_id", *DECISION_COLUMNS)
 
 
+def score_delivered_claims(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    run_id: str = DEPLOYED_RUN,
+    refresh: bool = False,
+) -> DataFrame:
+    """Decide newly delivered claims, with features prepared by the stored claims' statistics.
+
+    Those are saved in the workspace by the first run, and again on `refresh`; other runs never
+    read the stored claims. Claims that lack a feature go to `reports/unscored_deliveries`.
+    """
+    workspace = workspace or Workspace(spark)
+    model = find_model(spark, data_dir, workspace, run_id)
+    if refresh or not ClaimStatistics.exist_in(workspace):
+        ClaimStatistics.save(workspace, read_raw_tables(spark, data_dir))
+    delivered = materialize(cleaning.tidy_claims(delivered_lines(spark, data_dir, CLAIMS)))
+    candidates = ClaimStatistics.load(workspace).features(delivered)
+    workspace.report("unscored_deliveries", features.feature_gaps(candidates))
+    decisions = score_claims(model, candidates.dropna(subset=FEATURES))
+    return decisions.select("claim_id", *FEATURES, *DECISION_COLUMNS)
+
+
 def _scored_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled claims as each run scores them. A row of nulls keeps a run without claims."""
     stored, claims = read_tables(spark, data_dir, MODEL_TABLE, PRECHECK_TABLE)

@@ -95,6 +95,7 @@ STATEMENTS = {
     jobs.stream_monthly_trend: reporting_sql.MONTHLY_TREND_WITH_GAPS,
     jobs.stream_score_claims: jobs_sql.ANSWERED_PRECHECKS,
     end_to_end.files_to_features: end_to_end_sql.DELIVERED_CLAIM_FEATURES,
+    end_to_end.files_to_wide_claims: end_to_end_sql.DELIVERED_WIDE_CLAIMS,
 }
 
 # Jobs that between them take every path that is reserved for large tables.

@@ -3,10 +3,13 @@
 import bisect
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimwright import cli
+from claimwright.claims.features import count_feature
 from claimwright.claims.views import VIEWS
 from claimwright.errors import DataQualityError, MissingInputError
 from claimwright.plans import (
@@ -16,13 +19,16 @@ from claimwright.plans import (
     quality,
     reporting,
     reporting_sql,
+    serving,
     trusted,
     trusted_sql,
     upsert,
 )
 from claimwright.schemas import CLAIMS
+from claimwright.session import shared_folder
 from claimwright.sources.tables import ClaimTables
-from tests.support import assert_same, column, load, query, raw_table, rows, write_tables
+from tests.odd_data import CLAIM_HEADER
+from tests.support import assert_same, column, hour, load, query, raw_table, rows, write_tables
 
 
 def report_names(workspace, job):
@@ -222,6 +228,71 @@ def test_merging_the_same_files_again_changes_nothing(spark, odd_dir, workspace)
     assert sorted(origins) == ["delivered", "delivered", "stored", "stored"]
 
 
+def delivery(name, *lines):
+    text = "\n".join([CLAIM_HEADER, *lines])
+    file = {"file_name": name, "dataset": "claims", "received_at": hour(20), "csv_text": text}
+    return pa.Table.from_pylist([file])
+
+
+def test_the_quarantine_keeps_each_deliverys_rows_once(spark, odd_dir, workspace, tmp_path):
+    first, second = delivery("a.csv", "A1,M1", ",M1"), delivery("b.csv", "B1", ",M1", ",M2", ",M2")
+    for number, files in enumerate([first, second, second]):
+        tables = {"claims": load(odd_dir, "claims"), "landing_files": files}
+        data_dir = write_tables(tmp_path / str(number), **tables)
+        merged = upsert.upsert_claim_deliveries(spark, data_dir, workspace)
+    assert {"A1", "B1"} <= set(column(merged, "claim_id"))
+    assert rows(workspace.folder("quarantine").groupBy("source_file", "patient_id").count()) == [
+        (None, "M9", 2),
+        ("a.csv", "M1", 1),
+        ("b.csv", "M1", 1),
+        ("b.csv", "M2", 2),
+    ]
+
+
+def test_deliveries_are_scored_from_saved_statistics(spark, odd_dir, workspace, tmp_path):
+    stored = {row[0]: row[1:-1] for row in rows(preparation.claim_features(spark, odd_dir))}
+    serving.score_delivered_claims(spark, odd_dir, workspace)
+    files = delivery(
+        "later.csv",
+        " c3,M3,P2,D3,T1,150.01,2025-02-28",
+        "C14,M7,p5,D5,T6,,2025-06-15",
+        "X1,M1,P7,D77,T1,,2026-01-10",
+        "X2,M1,P1,D1,T1,5,soon",
+    )
+    later = write_tables(tmp_path, landing_files=files, model_trees=load(odd_dir, "model_trees"))
+    scored = rows(serving.score_delivered_claims(spark, later, workspace))
+    # The stored amounts of T1 are 110, 150, 150.01, 200 and 200.01, and its benchmark is 100.
+    unseen = pytest.approx((1.5001, 50.01, 1, 0, 0, 2, 0, 0, 1, 0, 0, -10))
+    assert [row[1:13] for row in scored] == [stored["C14"], stored["C3"], unseen]
+    assert rows(workspace.folder("reports/unscored_deliveries")) == [("X2", "claim_age_days")]
+    with pytest.raises(MissingInputError, match="retired"):
+        serving.score_delivered_claims(spark, later, workspace, "retired")
+
+
+def test_a_count_that_overflows_its_feature_is_an_error(spark):
+    counts = spark.range(2**31 - 1, 2**31 + 1, numPartitions=2).select(count_feature(F.col("id")))
+    assert counts.first()[0] == 2**31 - 1
+    with pytest.raises(PySparkException, match="2147483648 claims"):
+        counts.collect()
+
+
+def test_jobs_that_write_a_table_leave_no_stages(spark, odd_dir):
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "claimwright")
+    before = set(scratch.glob("stage-*"))
+    assert trusted.clean_claims(spark, odd_dir).count() == 16
+    assert set(scratch.glob("stage-*")) == before
+
+
+def test_the_wide_track_reports_and_restarts(spark, odd_dir, workspace):
+    with pytest.raises(MissingInputError, match="raw/claims"):
+        end_to_end.files_to_wide_claims(spark, odd_dir, workspace, start_at="audit")
+    written = end_to_end.files_to_wide_claims(spark, odd_dir, workspace).toArrow()
+    assert workspace.folder("reports/audit_summary").first().total_claims == 12
+    assert workspace.folder("reports/wide_layer").first().total_rows == len(written) == 9
+    assert set(column(workspace.folder("raw/claims"), "_is_phi")) == {True}
+    assert_same(end_to_end.files_to_wide_claims(spark, "gone", workspace, "wide"), written)
+
+
 def test_stages_name_what_they_miss_and_can_be_restarted(spark, odd_dir, workspace):
     with pytest.raises(MissingInputError, match="clean_claims"):
         end_to_end.files_to_features(spark, odd_dir, workspace, start_at="labels")

@@ -1,21 +1,24 @@
 import itertools
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimwright.errors import DataQualityError, MissingInputError
-from claimwright.ml import groves, metrics, passes, tuning
+from claimwright.ml import gradient_trees, groves, metrics, passes, tuning
 from claimwright.ml.binning import NO_FOLD
 from claimwright.ml.boosting import Booster, BoostSettings, Fit, boost
 from claimwright.ml.examples import ClassSizes, split_examples, subset
 from claimwright.ml.groves import forest_outcomes, refit_forest
-from claimwright.ml.mllib import ForestSettings, fit_forest, fit_logistic
+from claimwright.ml.mllib import DEEPEST, ForestSettings, fit_forest, fit_logistic
 from claimwright.ml.passes import training_set
-from claimwright.ml.runs import load_run, run_record, save_run
-from claimwright.plans import end_to_end, policies, preparation, selection, training
+from claimwright.ml.runs import load_run, run_record, save_run, select_run
+from claimwright.operators.execution import concurrently
+from claimwright.plans import end_to_end, policies, preparation, selection, serving, training
 from claimwright.schemas import FEATURES, LABEL
 from claimwright.sources.tables import read_table
 from tests.support import assert_same, column, load, rows, write_tables
@@ -193,7 +196,7 @@ def test_partitioning_does_not_change_the_models(data, partitioned_data, monkeyp
     fits = [Fit(BoostSettings(12, 3), 0), Fit(BoostSettings(6, 5, row_share=0.6))]
     forest = ForestSettings(12, None, 2)
     boosted, grown = boost(data, fits), refit_forest(data, forest)
-    for name, value in {"MAX_TASK_ROWS": 250, "FAN_IN": 2, "MAX_COLLECTED": 1}.items():
+    for name, value in {"MAX_TASK_ROWS": 250, "FAN_IN": 2}.items():
         monkeypatch.setattr(passes, name, value)
     for whole, parts in zip(boosted, boost(partitioned_data, fits)):
         assert whole.model() == parts.model() and np.array_equal(whole.losses, parts.losses)
@@ -225,6 +228,50 @@ def test_growing_wide_levels_over_several_passes_gives_the_same_forest(data, mon
     assert all(map(np.array_equal, at_once.groves, refit_forest(data, settings).groves))
 
 
+def test_unlimited_trees_stop_only_where_no_split_helps(data, monkeypatch):
+    tried, request = {}, groves.Grove.request
+
+    def recording(grove):
+        *_, first, features = asked = request(grove)
+        tried.update(enumerate(features.T, start=first))
+        return asked
+
+    monkeypatch.setattr(groves.Grove, "request", recording)
+    grove = groves.Grove(0, ForestSettings(10, None, min_leaf=2), NO_FOLD, weights=(1, 1))
+    data.train([grove])
+    [block] = data.blocks.collect()
+    draws = np.searchsorted(groves.POISSON_LIMITS, block.draws(grove.worker.salts[:, None]))
+    at, claims = (index.repeat(draws.ravel()) for index in np.indices(draws.shape))
+    for _ in range(DEEPEST):
+        at = groves._step(grove.nodes, at, claims, block.bins)
+    assert 10 < grove.nodes["depth"].max() < DEEPEST
+    for leaf in np.unique(at):
+        labels, ranks = block.labels[claims[at == leaf]], block.bins[:, claims[at == leaf]]
+        for left in (own <= cut for own in ranks[tried[leaf]] for cut in set(own)):
+            is_allowed = min(left.sum(), (~left).sum()) >= 2
+            assert not is_allowed or labels[left].mean() == pytest.approx(labels.mean())
+
+
+def test_a_forest_that_cannot_be_broadcast_is_an_error(data, monkeypatch):
+    monkeypatch.setattr(groves, "MAX_FOREST_BYTES", 5000)
+    with pytest.raises(DataQualityError, match="limit max_depth"):
+        refit_forest(data, ForestSettings(20, None))
+
+
+def test_deep_boosting_against_spark_ml_and_its_converted_trees(spark, split, data):
+    settings, held = BoostSettings(30, 6, 0.1), split.where("fold = 0")
+    stock = gradient_trees.fit_classifier(split.where("fold > 0"), settings)
+    vectors = gradient_trees.with_vectors(held).withColumn("weight", F.lit(1.0))
+    [shared] = boost(data, [Fit(settings, held_out=0)])
+    assert shared.losses.min() <= min(stock.evaluateEachIteration(vectors)) / 2
+
+    expected = stock.transform(vectors).withColumn("stock", vector_to_array("probability")[0])
+    scored = gradient_trees.as_boosted_model(spark, stock).score(expected)
+    np.testing.assert_allclose(*zip(*scored.select("stock", "denial_probability").collect()))
+    with pytest.raises(ValueError, match="Only the searches"):
+        gradient_trees.fit_boosted(held, BoostSettings(l1=0.5))
+
+
 def test_sharing_a_fit_does_not_change_a_candidate(data):
     forests = [ForestSettings(15, 3), ForestSettings(20, None), ForestSettings(30, 5)]
     assert tuning.search_forest(data, forests)[0] == tuning.search_forest(data, forests[:1])[0]
@@ -276,16 +323,23 @@ def test_default_candidates():
     assert grid == sorted(set(grid)) and len(grid) == 36
 
 
-@pytest.mark.parametrize(
-    ("job", "candidates", "least_f1"),
-    [
-        (selection.grid_search_boosted, 36, 0.9),
-        (selection.random_search_forest, 20, 0.6),
-        (selection.random_search_boosted, 30, 0.6),
-    ],
-)
-def test_searches_select_their_first_best_candidate(spark, small_dir, job, candidates, least_f1):
-    trials = job(spark, small_dir).toPandas().set_index("candidate").sort_index()
+SEARCHES = [
+    (selection.grid_search_boosted, 36, 0.9),
+    (selection.random_search_forest, 20, 0.6),
+    (selection.random_search_boosted, 30, 0.6),
+]
+
+
+@pytest.fixture(scope="module")
+def searched(spark, small_dir):
+    """Each search's result. On few claims they mostly wait, so they run side by side."""
+    jobs = [job for job, *_ in SEARCHES]
+    return dict(zip(jobs, concurrently(spark, (partial(job, spark, small_dir) for job in jobs))))
+
+
+@pytest.mark.parametrize(("job", "candidates", "least_f1"), SEARCHES)
+def test_searches_select_their_first_best_candidate(searched, job, candidates, least_f1):
+    trials = searched[job].toPandas().set_index("candidate").sort_index()
     assert trials.index.tolist() == list(range(1, candidates + 1))
     assert trials.index[trials.selected].tolist() == [trials.cv_f1.idxmax()]
     assert trials.cv_f1.max() > least_f1
@@ -311,6 +365,26 @@ def test_model_selection_keeps_three_runs_and_uses_the_best(spark, small_dir, wo
     assert workspace.table("open_claim_decisions").count() == open_claims
 
 
+def test_later_jobs_find_the_selected_run(spark, small_dir, split, workspace):
+    with pytest.raises(MissingInputError, match="selected_run"):
+        serving.score_new_claims(spark, small_dir, workspace, "selected")
+    candidates = [ForestSettings(10, 4)], [BoostSettings(10, learning_rate=0.3)]
+    deployed = selection.deploy_selected_model(spark, small_dir, workspace, *candidates)
+    decided = deployed.toPandas()
+    [(run_id, roc_auc)] = set(zip(decided.run_id, decided.roc_auc))
+    assert len(decided) == len(prechecks(small_dir))
+    assert (decided.subset.isna() == decided[LABEL].isna()).all()
+    assert area_under_curve(decided[decided.subset == "test"]) == pytest.approx(roc_auc, abs=1e-4)
+    scored = serving.score_new_claims(spark, small_dir, workspace, "selected")
+    assert_same(scored, deployed.select(*scored.columns))
+
+    newer = save_run(workspace, "forest", fit_forest(split, ForestSettings(1, 1)), {}, {})
+    select_run(workspace, "forest", newer, 0.5)
+    letters = policies.policy_letters(spark, small_dir, workspace, "selected")
+    assert len(set(column(letters, "denial_probability"))) == 2
+    assert_same(serving.score_new_claims(spark, small_dir, workspace, run_id), scored)
+
+
 def test_raw_claims_lead_through_model_selection_to_letters(spark, small_dir, workspace):
     labelled = preparation.claim_features(spark, small_dir, workspace)
     labels = dict(labelled.select("claim_id", LABEL).collect())
