@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,8 @@ from tokenizers import Tokenizer
 from claimwright.llm import arrays
 from claimwright.llm.words import spaced_bytes
 
-MAX_REMEMBERED_BYTES = 24 * 1024 * 1024
-WORDS_PER_LINE = 128
-# Stands between the words of a line, so that its token shows where each word's ids end.
-MARKER = "`"
+MAX_REMEMBERED_BYTES = 40 * 1024 * 1024
+WORDS_PER_STEP = 20_000
 WHITE_SPACE = b" \t\n\r"
 # Signs that are split off the end of a word, so that it need not be encoded again with each.
 CLOSING_SIGNS = b'.,;:!?")#$%&*'
@@ -28,16 +27,18 @@ KINDS = {
     **dict.fromkeys(WHITE_SPACE, BLANK),
 }
 KIND_OF_BYTE = bytes(KINDS.get(byte, OTHER) for byte in range(256))
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 ID_LISTS = pa.list_(pa.int32())
-PROBE = " One, two.  Three;\tit's 4.5:\r\nÉté!? x...y \n"
+PROBE = " One, TWO.  Three;\tit's 4.5:\r\nÉté!? x...y \n"
 
 
 class WordEncoder:
     """Encodes texts as a tokenizer file does, without adding special tokens.
 
     Many tokenizers drop white space and never join a letter with a sign after it. For those, texts
-    are cut at such places and the ids of the words are remembered, which is several times as fast.
-    A probe text shows whether that is safe; any other tokenizer gets the whole texts.
+    are cut at such places and the ids of the words are remembered. A word of Latin letters goes
+    straight to the tokenizer's model, spelled as its normalizer and pre-tokenizer spell each
+    letter. Probe texts show whether all that is safe; any other tokenizer gets the whole texts.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -45,10 +46,11 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
+        self._spelling = {ord(letter): self._spell(letter) for letter in LATIN_LETTERS}
         self._forget()
-        [self._marker] = self._ask([MARKER])
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probes = pa.array([PROBE, *(f"a{token.content}." for token in added)], pa.binary())
+        probes = [PROBE, LATIN_LETTERS, *(f"a{token.content}. {token.content}" for token in added)]
+        probes = pa.array(probes, pa.binary())
         self._by_words = self._encode_by_words(probes).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -56,28 +58,30 @@ class WordEncoder:
         return self._encode_by_words(texts) if self._by_words else self._encode_whole(texts)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
-    def _ask(self, texts: list[str]) -> list[list[int]]:
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _spell(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        pieces = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(piece for piece, _ in pieces)
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-        return pa.array(self._ask(decoded), ID_LISTS)
-
-    def _encode_line(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids. Asked about as one line, words cost half as much as one by one."""
-        line = f" {MARKER} ".encode().join([*words.to_pylist(), b""]).decode(errors="replace")
-        ids = np.array(self._ask([line])[0], np.int32)
-        is_marker = np.isin(ids, self._marker)
-        if len(self._marker) != 1 or is_marker.sum() != len(words):
-            return self._encode_whole(words)
-        ends = np.flatnonzero(is_marker) - np.arange(len(words))
-        return arrays.list_array(ids[~is_marker], np.append(0, ends))
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.ListArray:
+        decoded = b" ".join(words.to_pylist()).decode(errors="replace")
+        is_latin = pc.match_substring_regex(pa.array(decoded.split(" ")), f"^[{LATIN_LETTERS}]+$")
+        is_latin = is_latin.to_numpy(zero_copy_only=False)
+        spelled = compress(decoded.translate(self._spelling).split(" "), is_latin.tolist())
+        tokenize = self._tokenizer.model.tokenize
+        latin = pa.array([[token.id for token in tokenize(word)] for word in spelled], ID_LISTS)
+        both = pa.concat_arrays([self._encode_whole(words.filter(~is_latin)), latin])
+        return both.take(is_latin.argsort(stable=True).argsort())
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
@@ -86,9 +90,9 @@ class WordEncoder:
         # The remembered words come first and so keep their numbers.
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
         known, self._words = len(self._words), encoded.dictionary
-        firsts = range(known, len(self._words), WORDS_PER_LINE)
-        lines = (self._words[first : first + WORDS_PER_LINE] for first in firsts)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_line, lines)])
+        firsts = range(known, len(self._words), WORDS_PER_STEP)
+        steps = (self._words[first : first + WORDS_PER_STEP] for first in firsts)
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new_words, steps)])
         return arrays.join_lists(self._ids.take(encoded.indices[known:]), bounds)
 
 

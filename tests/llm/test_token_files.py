@@ -13,7 +13,7 @@ from claimwright.llm.word_encoder import WordEncoder
 from tests.llm import corpus
 from tests.support import load, rows
 
-PARTS = [*"aAJΣİ \n\t.,!?*`'s1é東\u030c\xa0\x1c", "'ll", "<|endoftext|>"]
+PARTS = [*"aAJΣİ \n\t.,!?*`'s1éÉßµª×東\u030c\xa0\x1c", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
