@@ -34,7 +34,7 @@ from claimwright.sources import filesystem
 
 SEQUENCES_PER_BATCH = 256
 # Text per shard. Large shards let the encoder meet each word often.
-SHARD_BYTES = 96 * 1024 * 1024
+SHARD_BYTES = 64 * 1024 * 1024
 SLICE_BYTES = 6 * 1024 * 1024
 ENDING = pa.struct([("doc_id", pa.int64()), ("end", pa.int32())])
 SHARD_COLUMNS = "shard long, file string, sequences long, tokens long"
@@ -135,6 +135,7 @@ def write_token_files(
         for doc_ids, texts in (batch.columns for batch in batches):
             for rows in arrays.row_ranges(texts, SLICE_BYTES):
                 ids = encoder.encode(texts[rows])
+                pa.default_memory_pool().release_unused()
                 lengths = ids.value_lengths().to_numpy()
                 tokens = ids.flatten().to_numpy().astype(id_type)
                 tokens = np.insert(tokens, np.cumsum(lengths), end_id)
