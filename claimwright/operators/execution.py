@@ -46,14 +46,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which an enclosing `temporary_stages` will remove."""
+    folder = scratch_folder(spark, "stage")
+    _open_stages.get([]).append(folder)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from those files.
 
     The result outlives any executor, has a known size, and is read column by column.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "stage")
-    _open_stages.get([]).append(folder)
+    folder = stage_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
