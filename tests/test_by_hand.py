@@ -166,6 +166,158 @@ EXPECTED = [
             ("weighted", 0.6, 0.6, 0.6, 25),
         ],
     ),
+    (
+        serving.model_confusion_matrix,
+        "actual_flag predicted_flag claim_count",
+        [(0, 0, 10), (0, 1, 5), (1, 0, 5), (1, 1, 5)],
+    ),
+    (
+        serving.compare_stored_models,
+        "*",
+        [("production", 25, 0.6, 0.6667, 0.6667, 0.6667, 0.5833, True)],
+    ),
+    (serving.model_feature_importance, "*", [("production", "billing_ratio", 1, 3, 1, 1)]),
+    (
+        serving.score_new_claims,
+        "predicted_status risk_level denial_probability",
+        [("APPROVED", "LOW", 0.268941421)] * 10 + [("DENIED", "MEDIUM", 0.5)] * 20,
+    ),
+    (
+        reporting.claims_per_provider,
+        "*",
+        [
+            (None, None, None, None, 2, -10, -20),
+            ("P1", "Dr One", "Skin", "Hill", 2, 150.2, 300.4),
+            ("P2", "Dr Two", None, "Dale", 2, 20.1, 20.1),
+            ("P2", "Dr Two", "bones", "Dale", 2, 20.1, 20.1),
+            ("P9", None, None, None, 0, 200_000, 200_000),
+            ("p1", None, None, None, 1, 300, 300),
+        ],
+    ),
+    (
+        reporting.claims_per_diagnosis,
+        "*",
+        [
+            (None, None, None, 1, 300),
+            (" d1", None, None, 1, None),
+            ("D1", "Rash", "Low", 4, 40_056.08),
+            ("D2", None, "critical", 1, 20.1),
+        ],
+    ),
+    (
+        reporting.claims_by_region,
+        "*",
+        [
+            (None, 3, 50_070, 0, 200_280, None),
+            (" WEST", 1, 20.1, 20, 20.1, 0.5),
+            ("East", 1, 20.1, 10, 20.1, 101),
+            ("west", 3, 150.2, 100, 300.4, 50.2),
+        ],
+    ),
+    (reporting.claims_by_category, "*", [("Rash", "Low", 4, 40_056.08)]),
+    (reporting.claims_by_severity, "*", [("Low", 4, 40_056.08), ("critical", 1, 20.1)]),
+    (
+        reporting.monthly_trend,
+        "*",
+        [("2025-01", 1, 150), ("2025-02", 1, 150), ("2025-03", 2, 200_320)],
+    ),
+    (
+        reporting.raw_risk_distribution,
+        "*",
+        [
+            ("High", "Missing Bill", 1),
+            ("High", "Overpriced", 2),
+            ("Low", "Normal", 3),
+            ("Medium", "Missing Identity", 2),
+        ],
+    ),
+    (reporting.imputation_readiness, "*", [(1, 1, 0, 100)]),
+    (
+        reporting.claims_with_provider,
+        "claim_id doctor_name specialty",
+        [
+            (None, None, None),
+            ("A", "Dr One", "Skin"),
+            ("B", "Dr One", "Skin"),
+            ("C", "Dr Two", None),
+            ("C", "Dr Two", "bones"),
+            ("D", "Dr Two", None),
+            ("D", "Dr Two", "bones"),
+            ("E", None, None),
+            ("F", None, None),
+            ("F", None, None),
+        ],
+    ),
+    (reporting.refresh_dashboard, "*", [(8, 4, 4, 200_601, 28_657, 1, 12.5, 87.5)]),
+    (
+        quality.key_uniqueness,
+        "*",
+        [
+            ("claims", "claim_id", 8, 9, 1, 6, 2, 1, 6),
+            ("diagnoses", "diagnosis_code", 2, 4, 0, 2, 0, 0, 2),
+            ("procedure_costs", "procedure_code", 5, 5, 0, 4, 1, 1, 4),
+            ("providers", "provider_id", 3, 5, 0, 2, 1, 1, 2),
+        ],
+    ),
+    (
+        quality.null_profile,
+        "*",
+        [
+            ("billed_amount", 1, 12.5, "HIGH", "IMPUTE"),
+            ("claim_date", 2, 25, "HIGH", "ESCALATE"),
+            ("claim_id", 1, 12.5, "HIGH", "IMPUTE"),
+            ("denial_flag", 2, 25, "HIGH", "ESCALATE"),
+            ("diagnosis_code", 1, 12.5, "HIGH", "IMPUTE"),
+            ("patient_id", 0, 0, "OK", "DROP"),
+            ("procedure_code", 2, 25, "HIGH", "ESCALATE"),
+            ("provider_id", 2, 25, "HIGH", "ESCALATE"),
+        ],
+    ),
+    (quality.duplicate_claim_rows, "claim_id billed_amount duplicate_count", [("F", -10, 2)] * 2),
+    (
+        quality.billed_histogram,
+        "bin claim_count",
+        [(1, 6), *((number, 0) for number in range(2, 100)), (100, 1)],
+    ),
+    (
+        quality.join_coverage,
+        "*",
+        [("diagnosis_code", 4, 2, 50), ("procedure_code", 5, 2, 60), ("provider_id", 5, 3, 40)],
+    ),
+    (
+        trusted.clean_providers,
+        "*",
+        [("P1", "Dr One", "Skin", "Hill"), ("P2", "Dr Two", "Bones", "Dale")],
+    ),
+    (trusted.imputation_summary, "*", [(7, 2, 1, 1, 1, 2, 1, 1, 1)]),
+    (trusted.procedure_key_overlap, "*", [(1, 6, 3, 3)]),
+    (
+        preparation.risk_score_distribution,
+        "*",
+        [
+            ("final", 0, "None", 3, 42.9),
+            ("final", 2, "Low", 1, 14.3),
+            ("final", 5, "High", 1, 14.3),
+            ("final", 6, "High", 1, 14.3),
+            ("final", 9, "Critical", 1, 14.3),
+            ("pre", 0, None, 4, 57.1),
+            ("pre", 2, None, 1, 14.3),
+            ("pre", 3, None, 1, 14.3),
+            ("pre", 9, None, 1, 14.3),
+        ],
+    ),
+    (
+        preparation.category_codes,
+        "*",
+        [
+            ("diag_category", "Rash", 0, 5),
+            ("diag_category", "Unknown", 1, 1),
+            ("proc_region", "Unknown", 0, 1),
+            ("proc_region", "West", 1, 5),
+            ("provider_specialty", "Bones", 0, 2),
+            ("provider_specialty", "Skin", 1, 3),
+        ],
+    ),
 ]
 
 
@@ -173,7 +325,8 @@ EXPECTED = [
 def data_dir(tmp_path_factory):
     # One stump, whose margin of exactly 0 denies the claims with a billing ratio from 2.
     split = {"feature": "billing_ratio", "threshold": 2.0, "left_node": 1, "right_node": 2}
-    stump = [{"node": 0, **split}, {"node": 1, "leaf_value": 1.0}, {"node": 2, "leaf_value": 0.0}]
+    leaves = [{"node": 1, "leaf_value": 1.0}, {"node": 2, "leaf_value": 0.0}]
+    stump = [{"node": 0, **split, "gain": 3.0}, *leaves]
     prechecks = {
         "claim_id": [f"Q{number}" for number in range(30)],
         **dict.fromkeys(FEATURES, [2, 3, 2, 1, 1, 2] * 5),
