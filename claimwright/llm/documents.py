@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from claimwright.llm.arrays import SLICE_BYTES, row_ranges
+from claimwright.llm.row_lookup import JoinKind, join_in_place
 from claimwright.operators.execution import materialize, spread
-from claimwright.operators.joins import enrich
 
 # Keys are a few numbers each, so this many make a broadcast of about 150 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -76,16 +76,16 @@ def keep_cores_busy(docs: DataFrame) -> DataFrame:
 
 
 def match_keys(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str] = ROW_KEY, how: str = "inner"
+    rows: DataFrame, keys: DataFrame, on: Sequence[str] = ROW_KEY, how: JoinKind = "inner"
 ) -> DataFrame:
-    """Join rows that carry texts to a narrow table of keys, with null matching null.
+    """Join rows that carry texts to a narrow table of distinct keys, with null matching null.
 
-    Up to `MAX_BROADCAST_KEYS` keys go to the texts, which then stay where they are. More than
-    that are joined by a salted shuffle.
+    The texts stay where they are. Up to `MAX_BROADCAST_KEYS` keys are broadcast to them. Of more
+    than that, each task reads only those that its own rows match.
     """
     keys = materialize(keys)
     if keys.count() > MAX_BROADCAST_KEYS:
-        return enrich(rows, keys, on, how, null_safe=True)
+        return join_in_place(rows, keys, on, how)
     names = {name: f"_key_{name}" for name in on}
     matches = [F.col(own).eqNullSafe(F.col(other)) for own, other in names.items()]
     keys = F.broadcast(keys.withColumnsRenamed(names))
