@@ -5,7 +5,9 @@
 3. A bucket's members are verified against its most central member only, and the links are closed
    into components. That settles a group of near copies with about one check per member.
 4. Where members of a bucket are left in different components, an exact prefix filter finds the
-   links between them. No bucket is capped, and none is expanded into all of its pairs.
+   links between them. It gives each bag a few partners first, and more in each further step until
+   none is left out. Components that a step has joined are not compared again, so two large groups
+   with many links between them cost a few checks per member. No bucket is capped.
 
 Every link is verified on the whole bags. A pair is missed only if it shares no band, which at the
 threshold happens three times in a million with the default settings.
@@ -31,6 +33,8 @@ from claimwright.operators.shaping import named
 
 # Keeps rounding from pruning a pair that is exactly at the threshold.
 TOLERANCE = 1e-6
+# The partners per token that a bag meets in the prefix filter's first step, and their growth.
+FIRST_PARTNERS, PARTNER_GROWTH = 8, 32
 SKETCH = "fingerprint binary, size int, buckets array<long>"
 
 
@@ -111,9 +115,29 @@ def _components(texts: DataFrame, bags: DataFrame, similarity: Similarity) -> Da
     unsettled = materialize(_unsettled(followers, components))
     if unsettled.isEmpty():
         return components
-    pairs = _prefix_pairs(unsettled.hint("shuffle_hash").join(tokens, "node"), threshold)
-    links = materialize(_verified(materialize(pairs), tokens, threshold))
-    return components if links.isEmpty() else connected_components(components.union(links))
+    prefixes = _prefixes(unsettled.hint("shuffle_hash").join(tokens, "node"), threshold)
+    return _joined_by_prefixes(components, prefixes, tokens, threshold)
+
+
+def _joined_by_prefixes(
+    components: DataFrame, prefixes: DataFrame, tokens: DataFrame, threshold: float
+) -> DataFrame:
+    """Join the components that have a link, trying ever more partners until all were tried."""
+    partners = FIRST_PARTNERS
+    while True:
+        viable = _viable(prefixes, threshold)
+        outsiders = viable.agg(F.max("outsiders")).first()[0]
+        if not outsiders:
+            return components
+        pairs = materialize(_prefix_pairs(viable, threshold, partners))
+        links = materialize(_verified(pairs, tokens, threshold))
+        if not links.isEmpty():
+            components = connected_components(components.union(links))
+        if outsiders <= partners:
+            return components
+        prefixes = viable.select("node", "size", "token", "slack")
+        prefixes = materialize(_with_component(prefixes, components))
+        partners *= PARTNER_GROWTH
 
 
 def _bucket_members(bags: DataFrame) -> DataFrame:
@@ -171,55 +195,75 @@ def _spanning_components(entries: DataFrame, key: str) -> DataFrame:
     return counted.where("spans").drop("spans")
 
 
-def _prefix_pairs(bags: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of bags from different components that can reach the threshold.
+def _prefixes(bags: DataFrame, threshold: float) -> DataFrame:
+    """Each bag's tokens of which it must share one with any near duplicate in another component.
 
     Only tokens that span components can be part of such an overlap. With those ordered from rare to
     common, a pair overlaps in no more than the tokens from its first common one on (Xiao et al.,
     2008). `slack` is what they leave over after a bag's own part of the needed overlap, and has to
     cover the partner's part. Boilerplate comes last in the order and so pairs nothing by itself.
     """
-    share = _overlap_share(threshold)
-
-    def covers(slack: str, size: str) -> Column:
-        return F.col(slack) + TOLERANCE >= share * F.col(size)
-
     sized = bags.withColumn("size", F.size("tokens"))
     entries = sized.select("node", "component", "size", F.explode("tokens").alias("token"))
     mixed = materialize(_spanning_components(entries, "token"))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "token"))
-    prefixes = materialize(
+    return materialize(
         enrich(entries, mixed, "token", "inner", counts=mixed, salt_by="node")
         .withColumn("rest", rest)
         .where(F.col("rest") + TOLERANCE >= threshold * F.col("size"))
-        .withColumn("slack", F.col("rest") - share * F.col("size"))
+        .withColumn("slack", F.col("rest") - _overlap_share(threshold) * F.col("size"))
         .drop("count", "rest")
     )
 
+
+def _can_meet(size: str, slack: str, threshold: float) -> Column:
+    """Whether a bag and a partner of that size and slack each cover the other's part."""
+    share = _overlap_share(threshold)
+    covers_partner = F.col("slack") + TOLERANCE >= share * F.col(size)
+    return covers_partner & (F.col(slack) + TOLERANCE >= share * F.col("size"))
+
+
+def _viable(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The prefix tokens that may still link two components.
+
+    Each comes with its `largest` component, and the number of `outsiders` in the others.
+    """
     bounds = named(least_size=F.min("size"), most_slack=F.max("slack"))
     per_component = prefixes.groupBy("token", "component").agg(
         *named(count=F.count("*"), size=F.min("size"), slack=F.max("slack"))
     )
     largest = F.max(F.struct("count", "component"))["component"]
+    outsiders = F.sum("count") - F.max("count")
     per_token = per_component.groupBy("token").agg(
-        *bounds, *named(count=F.sum("count"), largest=largest, components=F.count("*"))
+        *bounds, *named(count=F.sum("count"), largest=largest, outsiders=outsiders)
     )
-    per_token = materialize(per_token.where(F.col("components") > 1))
+    per_token = materialize(per_token.where(F.col("outsiders") > 0))
     viable = enrich(prefixes, per_token, "token", "inner", counts=per_token, salt_by="node")
-    viable = materialize(viable.where(covers("slack", "least_size") & covers("most_slack", "size")))
+    viable = viable.where(_can_meet("least_size", "most_slack", threshold))
+    return materialize(viable.drop("count", "least_size", "most_slack"))
 
+
+def _prefix_pairs(viable: DataFrame, threshold: float, partners: int) -> DataFrame:
+    """Pairs from different components that share a token, within cells of `partners` outsiders.
+
+    A token with no more outsiders than that is one cell, and so gives all of its candidates.
+    """
+    # With a power of two for the cells, a bag meets the same partners under most of its tokens.
+    halvings = F.greatest(F.ceil(F.log2(F.col("outsiders") / partners)), F.lit(0))
+    dealt = viable.withColumn("cell", F.pmod(F.hash("node"), F.pow(2, halvings).cast("long")))
     # Every wanted pair has a bag outside the token's largest component, whose own never meet.
-    outsiders = viable.where(F.col("component") != F.col("largest")).selectExpr(
+    outsiders = dealt.where(F.col("component") != F.col("largest")).selectExpr(
         "token",
+        "cell",
         "node AS other",
         "component AS other_component",
         "size AS other_size",
         "slack AS other_slack",
     )
     return (
-        enrich(viable, outsiders, "token", "inner", counts=per_token, salt_by="node")
+        enrich(dealt, outsiders, ["token", "cell"], "inner", salt_by="node")
         .where(F.col("component") != F.col("other_component"))
-        .where(covers("slack", "other_size") & covers("other_slack", "size"))
+        .where(_can_meet("other_size", "other_slack", threshold))
         .select(*named(node=F.greatest("node", "other"), other=F.least("node", "other")))
         .distinct()
     )

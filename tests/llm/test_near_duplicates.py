@@ -94,14 +94,44 @@ def test_links_that_bypass_the_pivot_are_found(spark):
     assert rows(found.drop("digest")) == brute_force(records)
 
 
-def test_large_groups_and_boilerplate_take_few_checks(spark, monkeypatch):
-    checked, verified = [], near_duplicates._verified
+@pytest.fixture
+def checked(monkeypatch):
+    """The number of pairs in each verification."""
+    counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
-        checked.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def join_groups(spark, *groups):
+    """The components that the prefix filter makes of groups of token lists."""
+    records = [(1000 * g + n, 1000 * g, own) for g, lists in enumerate(groups) for n, own in lists]
+    bags = small_table(spark, records, "node long, component long, tokens array<long>")
+    components = bags.where("node != component").select("node", "component")
+    prefixes, tokens = near_duplicates._prefixes(bags, 0.8), bags.select("node", "tokens")
+    joined = near_duplicates._joined_by_prefixes(components, prefixes, tokens, 0.8)
+    return rows(joined.groupBy("component").count())
+
+
+def test_two_large_groups_with_many_links_take_few_checks(spark, checked):
+    one, other = ([(n, [*range(30), first + n]) for n in range(900)] for first in (1000, 2000))
+    assert join_groups(spark, one, other) == [(0, 1799)]
+    assert sum(checked) < 10 * 900
+
+
+def test_the_only_link_between_two_groups_is_found(spark, checked):
+    # Each bag lacks another 2 of 20 common tokens. Only bags that lack the same two are linked.
+    gaps = list(combinations(range(20), 2))
+    bags = [[*set(range(20)) - set(gap), 100 + n, 400 + n] for n, gap in enumerate(gaps + gaps[:1])]
+    assert join_groups(spark, enumerate(bags[:100]), enumerate(bags[100:])) == [(0, 190)]
+    assert len(checked) == 2
+
+
+def test_large_groups_and_boilerplate_take_few_checks(spark, checked):
     texts = [corpus.edited(corpus.prose("base", 300), n, 2) for n in range(1000)]
     texts += [corpus.prose("boilerplate", 150) + " " + corpus.prose(n, 30) for n in range(1000)]
     found = near_duplicates.near_duplicates(corpus.corpus(spark, enumerate(texts)))
