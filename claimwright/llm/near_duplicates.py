@@ -126,11 +126,16 @@ def _joined_by_prefixes(
     partners = FIRST_PARTNERS
     while True:
         viable = _viable(prefixes, threshold)
-        outsiders = viable.agg(F.max("outsiders")).first()[0]
+        outsiders, candidates = viable.agg(F.max("outsiders"), F.sum("outsiders")).first()
         if not outsiders:
             return components
+        # If all candidates together are within the step's allowance, it is the last one.
+        if candidates <= partners * prefixes.count():
+            partners = outsiders
         pairs = materialize(_prefix_pairs(viable, threshold, partners))
-        links = materialize(_verified(pairs, tokens, threshold))
+        paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        bags = documents.match_keys(tokens, paired, ["node"])
+        links = materialize(_verified(pairs, materialize(bags), threshold))
         if not links.isEmpty():
             components = connected_components(components.union(links))
         if outsiders <= partners:
