@@ -84,16 +84,25 @@ class WordEncoder:
         return both.take(is_latin.argsort(stable=True).argsort())
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        words, bounds = _split(texts)
+        encoded = words.dictionary_encode()
+        return arrays.join_lists(self._ids_of(encoded.dictionary).take(encoded.indices), bounds)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words, which are remembered from now on."""
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        words, bounds = _split(texts)
-        # The remembered words come first and so keep their numbers.
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known, self._words = len(self._words), encoded.dictionary
-        firsts = range(known, len(self._words), WORDS_PER_STEP)
-        steps = (self._words[first : first + WORDS_PER_STEP] for first in firsts)
+        # This way round, the hash table holds the few words at hand and stays in the CPU's cache.
+        places = pc.index_in(self._words, words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        firsts = range(0, len(new), WORDS_PER_STEP)
+        steps = [words.take(new[first : first + WORDS_PER_STEP]) for first in firsts]
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_new_words, steps)])
-        return arrays.join_lists(self._ids.take(encoded.indices[known:]), bounds)
+        self._words = pa.concat_arrays([self._words, *steps])
+        return self._ids.take(numbers)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
