@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import magnitude_cell, share_of
-from claimwright.operators.execution import is_tiny, measured
+from claimwright.operators.execution import can_broadcast, is_tiny, measured
 from claimwright.operators.joins import enrich
+from claimwright.operators.ranking import sum_before, total_before
 
 # An approximate quantile is off by at most one position in this many.
 SKETCH_ACCURACY = 10_000
@@ -33,8 +34,8 @@ def exact_quantile(
 
     Spark's own exact percentile holds a group's values in memory, so only tiny inputs use it. For
     the others, a first scan counts rows per narrow cell of magnitude and finds the cell that holds
-    the position, and a second counts the distinct values in that cell only. The windows thus see a
-    few hundred cells, and then the cent amounts of one cell, however many rows a group has.
+    the position, and a second counts the distinct values in that cell only. Those of a large table
+    are added up in parallel ranges, since all of its values could differ and yet share a cell.
     """
     values = frame.select(*by, column).where(F.col(column).isNotNull())
     if is_tiny(values):
@@ -45,17 +46,26 @@ def exact_quantile(
     size = F.sum("count").over(Window.partitionBy(*by))
     position = F.greatest(F.ceil(share_of(size, share)).cast("long"), F.lit(1))
     values = values.withColumn("_cell", magnitude_cell(F.col(column), CELL_WIDTH))
-    cells = measured(_holder(values.groupBy(*by, "_cell").count(), by, "_cell", position))
+    rows = F.col("count")
+    cells = values.groupBy(*by, "_cell").count()
+    cells = cells.withColumn("_before", sum_before(rows, by, ["_cell"]))
+    cells = measured(_holder(cells, position))
     inside = enrich(values, cells, [*by, "_cell"], how="inner", null_safe=True)
     counts = inside.groupBy(*by, "_position", column).count()
-    return _holder(counts, by, column, F.col("_position")).drop("_position")
+    if can_broadcast(values):
+        counts = counts.withColumn("_before", sum_before(rows, by, [column]))
+    else:
+        counts = total_before(counts, "_before", rows, by, [column])
+    return _holder(counts, F.col("_position")).drop("_position")
 
 
-def _holder(counts: DataFrame, by: Sequence[str], order: str, position: Column) -> DataFrame:
-    """Per group, the counted slice that holds `position`, and the position within that slice."""
-    rows_before = F.sum("count").over(Window.partitionBy(*by).orderBy(order)) - F.col("count")
+def _holder(slices: DataFrame, position: Column) -> DataFrame:
+    """Of slices with `count` rows after `_before` others, those that hold their group's `position`.
+
+    Each comes with the `_position` within it.
+    """
     return (
-        counts.withColumn("_position", position - rows_before)
+        slices.withColumn("_position", position - F.col("_before"))
         .where(F.col("_position").between(1, F.col("count")))
-        .drop("count")
+        .drop("count", "_before")
     )

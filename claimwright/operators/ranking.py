@@ -55,7 +55,7 @@ def total_before(
     if section is None:
         frame = frame if is_tiny(frame) else materialize(frame)
         if is_tiny(frame):
-            return frame.withColumn(name, _sum_before(weight, by, order_by))
+            return frame.withColumn(name, sum_before(weight, by, order_by))
         ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, *order_by)
         frame = materialize(ranged.withColumn("_section", F.spark_partition_id()))
     else:
@@ -63,15 +63,16 @@ def total_before(
 
     sections = [*by, "_section"]
     totals = frame.groupBy(*sections).agg(F.sum(weight).alias("_total"))
-    start = _sum_before(F.col("_total"), by, ["_section"])
+    start = sum_before(F.col("_total"), by, ["_section"])
     starts = totals.select(*sections, start.alias("_start"))
     return (
         enrich(frame, measured(starts), sections, null_safe=True)
-        .withColumn(name, F.col("_start") + _sum_before(weight, sections, order_by))
+        .withColumn(name, F.col("_start") + sum_before(weight, sections, order_by))
         .drop("_section", "_start")
     )
 
 
-def _sum_before(weight: Column, by: Sequence[str], order_by: Sequence[str]) -> Column:
+def sum_before(weight: Column, by: Sequence[str], order_by: Sequence[str]) -> Column:
+    """`total_before` as a plain window, for groups that are known to fit one task."""
     so_far = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(so_far) - weight
