@@ -111,8 +111,13 @@ def _salt_hot_keys(
 
 
 def enrich_with_defaults(facts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Apply the lookups in turn. Absent and null values take the lookup's defaults."""
-    for lookup in lookups:
-        table = lookup.table.select(lookup.key, *lookup.defaults)
-        facts = enrich(facts, table, lookup.key).fillna(dict(lookup.defaults))
-    return facts
+    """Apply the lookups in turn. Absent and null values take the lookup's defaults.
+
+    All hot keys are found in the facts as given, so no half-enriched copy of them is stored.
+    """
+    tables = [lookup.table.select(lookup.key, *lookup.defaults) for lookup in lookups]
+    enriched = facts = facts if all(map(can_broadcast, tables)) else reusable(facts)
+    for lookup, table in zip(lookups, tables):
+        enriched = enrich(enriched, table, lookup.key, counts=facts.select(lookup.key))
+        enriched = enriched.fillna(dict(lookup.defaults))
+    return enriched

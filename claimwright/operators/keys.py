@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.numbers import percent, sum_or_zero
@@ -74,6 +74,20 @@ def key_overlap(facts: DataFrame, lookup: DataFrame, key: str, sentinel: str) ->
     )
 
 
+def fan_out(facts: DataFrame, lookups: Sequence[Lookup], **totals: Column) -> DataFrame:
+    """One row whose `rows` lists the count of some stored facts, and the count after each lookup.
+
+    Only repeated keys change it, so only they are joined. The few of even a large lookup can be
+    broadcast, and the facts stay where they are. Further `totals` come from the same scan.
+    """
+    joined, copies = facts, [F.lit(1).cast("long")]
+    for step, (_, table, key, _) in enumerate(lookups):
+        repeated = measured(duplicate_keys(table, key)).toDF(key, f"_matches_{step}")
+        joined = enrich(joined, repeated, key, counts=facts.select(key))
+        copies.append(copies[-1] * F.coalesce(f"_matches_{step}", F.lit(1)))
+    return joined.agg(*named(rows=F.array(*map(sum_or_zero, copies)), **totals))
+
+
 def join_audit(facts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """What each step of `enrich_with_defaults` does to the row count.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,25 +54,20 @@ def store_wide_claims(workspace: Workspace, raw: ClaimTables, as_of: date) -> Da
     prepared = materialize(wide.prepare_claims(raw.claims))
     decided = wide.wide_claims(prepared, raw, as_of)
     checks.require_columns(decided, wide.COLUMNS, WIDE_FOLDER)
-    written, steps, unparsed_dates = concurrently(
-        workspace.spark,
-        [
-            partial(workspace.save_folder, WIDE_FOLDER, stamp_clean_folder(decided), [LABEL]),
-            keys.join_audit(prepared, wide.lookups(raw)).collect,
-            prepared.where("is_date_unparsed").count,
-        ],
-    )
+    lookups = wide.lookups(raw)
+    expected = keys.fan_out(prepared, lookups, unparsed_dates=F.count_if("is_date_unparsed"))
+    write = partial(workspace.save_folder, WIDE_FOLDER, stamp_clean_folder(decided), [LABEL])
+    written, (row_counts, unparsed_dates) = concurrently(workspace.spark, [write, expected.first])
     totals = {"rows": F.count("*"), "nulls": checks.null_counts(EXPECTED_FILLED)}
     band = wide.TARGET_DENIAL_PCT
     balance = profiling.label_balance(written, LABEL, RECORDED_DENIED, band, **totals).first()
-    checks.reconcile_write(balance.rows, steps[-1].rows_after, WIDE_FOLDER)
+    checks.reconcile_write(balance.rows, row_counts[-1], WIDE_FOLDER)
     checks.report_nulls(balance.nulls, WIDE_FOLDER, warn_only=True)
     if unparsed_dates:
         log.warning("%d claims have a date that could not be parsed", unparsed_dates)
-    for step in steps:
-        if step.fanned_out:
-            message = "Repeated keys in %s turned %d rows into %d"
-            log.warning(message, step.lookup_table, step.rows_before, step.rows_after)
+    for lookup, (before, after) in zip(lookups, pairwise(row_counts)):
+        if before != after:
+            log.warning("Repeated keys in %s turned %d rows into %d", lookup.name, before, after)
     if balance.rate_warning:
         message = "The denial rate of %.2f%% is outside %d%% to %d%%"
         log.warning(message, balance.denial_rate, *wide.TARGET_DENIAL_PCT)

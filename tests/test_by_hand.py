@@ -146,6 +146,31 @@ EXPECTED = [
             ("E", 3, 1, 2, 1, 6),
         ],
     ),
+    (
+        decisions.wide_decision_report,
+        "*",
+        [
+            (0, "LOW", "NONE", 5, 0, 0, 40_068.12, 18.18, True),
+            (0, "MEDIUM", "R03_MISSING_BILLED_AMOUNT", 2, 0, 0, 0, 18.18, True),
+            (0, "MEDIUM", "R04_EXTREME_OVERBILLING", 2, 0, 0, 20.1, 18.18, True),
+            (1, "HIGH", "R01_MISSING_DIAGNOSIS", 1, 1, 0, 300, 18.18, True),
+            (1, "HIGH", "R02_MISSING_PROCEDURE", 1, 0, 1, 0, 18.18, True),
+        ],
+    ),
+    (decisions.wide_layer_report, "*", [(11, 2, 18.18, 5, 3, 4, 1, 1, 18_243.71)]),
+    (
+        quality.unlisted_keys,
+        "key_column key_value row_count",
+        [
+            ("diagnosis_code", None, 1),
+            ("diagnosis_code", " d1", 1),
+            ("procedure_code", None, 2),
+            ("procedure_code", "t1", 1),
+            ("provider_id", None, 2),
+            ("provider_id", "P9", 1),
+            ("provider_id", "p1", 1),
+        ],
+    ),
     (
         decisions.wide_join_audit,
         "*",

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 from contextlib import nullcontext
 from fractions import Fraction
@@ -12,7 +13,8 @@ from claimwright.operators import checks, lineage, profiling
 from claimwright.operators.cleaning import impute_group_median
 from claimwright.operators.dedup import dedup_by_key, dedup_latest
 from claimwright.operators.encoding import code_book, ordinal_encode
-from claimwright.operators.joins import enrich
+from claimwright.operators.joins import Lookup, enrich
+from claimwright.operators.keys import fan_out
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.operators.ranking import preview, top_k, total_before
 from claimwright.operators.sampling import stratified_folds, stratified_split
@@ -77,6 +79,26 @@ def test_exact_quantile_matches_sorting(spark, any_size, share):
     assert dict(exact_quantile(frame, "value", share, ["name"]).collect()) == expected
 
 
+def test_distinct_values_of_one_cell_are_added_up_in_parallel(spark):
+    frame = spark.range(50_000).select((1000 + F.col("id") / 2**20).alias("value"))
+    with as_if_large(spark):
+        median = exact_quantile(frame, "value", 0.5)
+        assert re.search(r"Window .*\[_section#\d+\], \[value#", physical_plan(median))
+        assert rows(median) == [(1000 + 24_999 / 2**20,)]
+
+
+def test_fan_out_counts_the_rows_that_the_lookups_make(spark, any_size):
+    codes = [("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), ("c", None)]
+    facts = small_table(spark, codes, "first string, second string")
+    listed = {"first": ["a", "a", "b", None, None], "second": ["x", "x", "x", "y"]}
+    lookups = [
+        Lookup(key, small_table(spark, zip(values), f"{key} string"), key, {})
+        for key, values in listed.items()
+    ]
+    assert rows(fan_out(facts, lookups, coded=F.count("first"))) == [([5, 7, 15], 4)]
+    assert rows(fan_out(facts.limit(0), lookups)) == [([0, 0, 0],)]
+
+
 @pytest.mark.parametrize("exact", [True, False])
 def test_imputation_falls_back_from_group_to_table(spark, exact):
     values = [("A", 10.0), ("A", 20.0), ("A", None), (None, 100.0), (None, None), ("B", None)]

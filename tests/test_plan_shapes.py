@@ -78,7 +78,9 @@ def stages(monkeypatch):
     return stored
 
 
-@pytest.mark.parametrize("job", [trusted.clean_claims, preparation.claim_features])
+@pytest.mark.parametrize(
+    "job", [trusted.clean_claims, preparation.claim_features, decisions.wide_claims]
+)
 def test_large_claims_are_stored_only_once(spark, odd_dir, stages, job):
     with as_if_large(spark):
         job(spark, odd_dir)
