@@ -7,6 +7,7 @@ windows. Documents are never shuffled, and words are compared exactly, not by ha
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ SEPARATOR, FIRST_WORD = 1, 2
 
 SPANS = "array<struct<first_word: long, words: long, start: long, end: long>>"
 FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>, clean_text string"
+REMAINDER = "clean_text string, is_usable boolean"
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,18 @@ class Phrases:
             spans[row], clean_texts[row] = _cut(words, row, ranges)
         return [words.counts, spans, self._add_items(item_ids, owners, found), clean_texts]
 
+    def remove(self, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> list:
+        """The `REMAINDER` of a shard: what `search` leaves of each text, and if that `is_clean`."""
+        *_, clean_texts = self.search(texts, spans, item_ids)
+        return [clean_texts, *self.is_clean(pa.array(clean_texts, pa.binary()).fill_null(b""))]
+
+    def is_clean(self, texts: pa.Array) -> list[np.ndarray]:
+        """Whether each text has words, but none of the windows."""
+        words = Words.of(texts)
+        is_clean = words.counts > 0
+        is_clean[words.owners[self._occurrences(words)[1]]] = False
+        return [is_clean]
+
     def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a window, as its row and the number of its first word."""
         encoded = words.to_arrow().dictionary_encode()
@@ -135,6 +149,22 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(block == number) for number in range(count)]
 
 
+def _scan(docs: DataFrame, compute: Callable, returns: str, *inputs: Column | str) -> DataFrame:
+    return with_fields(docs, per_text(compute, returns, *inputs, slice_bytes=SHARD_BYTES))
+
+
+def _searched(
+    docs: DataFrame, blocks: list[DataFrame], window: int
+) -> tuple[DataFrame, list[Column]]:
+    """The documents after a stored pass per block, and the columns of their spans and items."""
+    earlier = [F.array().cast(SPANS), F.array().cast("array<string>")]
+    for items in blocks:
+        search = Phrases.of(items.toArrow(), window).search
+        docs = materialize(_scan(docs, search, FINDINGS, "text", *earlier))
+        earlier = [F.col("spans"), F.col("item_ids")]
+    return docs, earlier
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -157,12 +187,9 @@ def find_contamination(
     about `block_bytes` of the benchmark are broadcast at a time; a larger one takes a pass over
     the corpus per block, with the same result.
     """
-    earlier = [F.array().cast(SPANS), F.array().cast("array<string>")]
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = Phrases.of(items.toArrow(), window)
-        found = per_text(phrases.search, FINDINGS, "text", *earlier, slice_bytes=SHARD_BYTES)
-        docs = with_fields(materialize(docs) if number else docs, found)
-        earlier = [F.col("spans"), F.col("item_ids")]
+    *others, last = _blocks(benchmark, block_bytes)
+    docs, earlier = _searched(docs, others, window)
+    docs = _scan(docs, Phrases.of(last.toArrow(), window).search, FINDINGS, "text", *earlier)
     return docs.withColumn("n_hit", F.aggregate("spans.words", F.lit(0).cast("long"), _plus))
 
 
@@ -171,19 +198,29 @@ def _plus(total: Column, words: Column) -> Column:
 
 
 def remove_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, length: str | None = None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    length: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut the benchmark's passages out of the texts. All other rows and columns stay as they are.
 
     A cut document is dropped if no word is left, or if the ends that now meet form a new window.
     If the documents have the column that `length` names, it gets a cut text's new length.
     """
-    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, window)
-    cut = found.select("row", F.col("clean_text").alias("text"))
-    is_usable = F.col("text").isNull() | ((F.col("n_words") > 0) & (F.col("n_hit") == 0))
-    kept = find_contamination(cut, benchmark, window).where(is_usable)
-    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
+    *others, last = _blocks(benchmark, block_bytes)
+    rows, earlier = _searched(docs.select("text", F.struct("*").alias("row")), others, window)
+    stays = F.col("clean_text").isNull() | F.col("is_usable")
+    # One function cuts and checks, since two in a row would hold two Python workers per task.
+    remove = Phrases.of(last.toArrow(), window).remove
+    kept = _scan(rows, remove, REMAINDER, "text", *earlier).where(stays)
+    for items in others:
+        is_clean = Phrases.of(items.toArrow(), window).is_clean
+        kept = materialize(kept.select("row", "clean_text"))
+        kept = _scan(kept, is_clean, "is_usable boolean", "clean_text").where(stays)
+    row = F.col("row").withField("text", F.coalesce("clean_text", "row.text"))
     if length in docs.columns:
-        new_length = F.length("text").cast(docs.schema[length].dataType)
+        new_length = F.length("clean_text").cast(docs.schema[length].dataType)
         row = row.withField(length, F.coalesce(new_length, F.col("row")[length]))
     return kept.select(row.alias("row")).select("row.*")

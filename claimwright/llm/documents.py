@@ -58,6 +58,8 @@ def per_text(
                 results = compute(*(column[rows] for column in columns))
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on, and would keep what Arrow has freed from the next operator.
+        pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from evaluating the function again for each use of a field.
     return F.arrow_udf(apply, schema).asNondeterministic()(F.struct(text_bytes(text), *others))

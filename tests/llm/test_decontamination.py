@@ -96,3 +96,15 @@ def test_documents_are_searched_once_and_not_shuffled(spark, medium_dir):
     found = find_contamination(docs, corpus.benchmark(spark, [(1, "a")])).where("n_hit > 0")
     assert physical_plan(found).count("ArrowEvalPython") == 1
     assert "Exchange" not in physical_plan(found)
+
+
+@pytest.mark.parametrize("block_bytes", [60, 10_000])
+def test_removal_checks_joined_ends_against_every_block_with_one_worker(spark, block_bytes):
+    items = [corpus.prose(number, 10) for number in range(3)]
+    halves = [(" ".join(item.split()[:5]), " ".join(item.split()[5:])) for item in items]
+    nested = [f"{opening} {item} {closing}" for opening, closing in halves for item in items]
+    docs = corpus.corpus(spark, enumerate([None, f"Before {items[0]} after", items[1], *nested]))
+    benchmark = corpus.benchmark(spark, enumerate(items))
+    kept = remove_contamination(docs, benchmark, block_bytes=block_bytes)
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+    assert rows(kept) == [(0, None), (1, "Before  after")]
