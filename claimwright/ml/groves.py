@@ -28,6 +28,7 @@ from claimwright.ml.examples import SEED
 from claimwright.ml.grove_files import GroveFiles
 from claimwright.ml.passes import CACHE_INTERVAL, TrainingSet
 from claimwright.ml.scoring import importance_table, over_features, with_prediction
+from claimwright.ml.tallies import Tally, combined
 from claimwright.schemas import FEATURES
 from claimwright.sources import filesystem
 
@@ -132,6 +133,12 @@ def _votes(
     return votes / np.array([[trees] for trees, _ in sizes])
 
 
+def _bootstrap(block: Block, salt: np.uint64) -> np.ndarray:
+    """How often a tree draws each claim."""
+    exceeded = block.draws(salt).astype(np.uint32) > POISSON_LIMITS[:, None]
+    return exceeded.view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def _counts(sample: Sample, first: int, tried: np.ndarray, block: Block) -> np.ndarray:
     """Counts by tried feature, bin rank, class and node, for the nodes from `first` on."""
     width = np.int32(tried.shape[1])
@@ -147,6 +154,19 @@ def _counts(sample: Sample, first: int, tried: np.ndarray, block: Block) -> np.n
     return counts.reshape(-1, MAX_BINS, 2, width)
 
 
+def _full_trees(nodes: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per tree, the nodes above the level of node `first`, and those on it.
+
+    A leaf higher up takes the places of the descendants that it lacks.
+    """
+    splits, level = np.zeros((GROVE_TREES, 0), int), np.arange(GROVE_TREES)[:, None]
+    for _ in range(nodes["depth"][first]):
+        left = nodes["left"][level]
+        splits = np.hstack([splits, level])
+        level = np.dstack([left, left + (left != level)]).reshape(GROVE_TREES, -1)
+    return splits, level
+
+
 class CountWorker(NamedTuple):
     """One grove's work in a pass: class counts per bin at some of its nodes, and their splits.
 
@@ -165,10 +185,9 @@ class CountWorker(NamedTuple):
         """Each tree's bootstrap sample, at its root."""
         is_fitted = block.folds != self.held_out
         for root, salt in enumerate(self.salts):
-            exceeded = block.draws(salt).astype(np.uint32) > POISSON_LIMITS[:, None]
-            rows = np.flatnonzero(exceeded[0] & is_fitted)
-            draws = exceeded.view(np.uint8).sum(axis=0, dtype=np.uint8).take(rows)
-            yield Sample(rows.astype("i4"), np.full(len(rows), root, "i4"), draws)
+            draws = _bootstrap(block, salt) * is_fitted.view(np.uint8)
+            rows = np.flatnonzero(draws > 0)
+            yield Sample(rows.astype("i4"), np.full(len(rows), root, "i4"), draws.take(rows))
 
     def advance(self, request: tuple, carried: list | None, block: Block) -> list | None:
         if self.is_shallow:
@@ -186,20 +205,32 @@ class CountWorker(NamedTuple):
 
     def sums(self, request: tuple, carried: list | None, block: Block) -> list[np.ndarray]:
         """The `_counts` of all trees. On a level, the nodes of a tree lie side by side."""
-        *_, first, tried = request
+        _, nodes, first, tried = request
         counts = np.zeros((len(tried), MAX_BINS, 2, tried.shape[1]), np.int64)
-        for sample in carried or self._from_roots(request, block):
-            asked = sample.where((sample.at >= first) & (sample.at < first + tried.shape[1]))
+        if self.is_shallow:
+            for root, (splits, level) in enumerate(zip(*_full_trees(nodes, first))):
+                slots = np.flatnonzero((level >= first) & (level < first + tried.shape[1]))
+                if len(own := level[slots] - first):
+                    sums = self._level_counts(self.salts[root], nodes[splits], block)
+                    counts[..., own] = sums[slots, :, tried[:, own]].transpose(0, 3, 2, 1)
+            return [counts]
+        for sample in carried:
+            asked = sample.where(sample.at < first + tried.shape[1])
             if len(asked.rows):
                 own = slice(asked.at.min() - first, asked.at.max() - first + 1)
                 counts[..., own] = _counts(asked, first + own.start, tried[:, own], block)
         return [counts]
 
-    def _from_roots(self, request: tuple, block: Block) -> Iterator[Sample]:
-        _, nodes, first, _ = request
-        routes, depth = _routes(nodes), int(nodes["depth"][first])
-        for rows, at, draws in self.samples(block):
-            yield Sample(rows, _descend(routes, at, rows, block.bins, depth), draws)
+    def _level_counts(self, salt: np.uint64, splits: np.ndarray, block: Block) -> np.ndarray:
+        """Counts by node, class, feature and bin rank, on the level below a full tree."""
+        sizes = [len(splits) + 1, 2]
+        tally = Tally(block.bundles, math.prod(sizes), np.int32)
+        for rows, piece in block.pieces:
+            if (is_fitted := piece.folds != self.held_out).any():
+                at = piece.nodes_reached(splits["feature"], splits["cut"])
+                draws = _bootstrap(piece, salt) * is_fitted.view(np.uint8)
+                tally.add(rows, combined([at, piece.labels], sizes), draws.astype(np.int32))
+        return tally.by_feature(len(FEATURES), MAX_BINS).reshape(*sizes, len(FEATURES), MAX_BINS)
 
     def decide(self, request: tuple, counts: np.ndarray) -> tuple:
         """The nodes that a split makes purer, its feature, cut and gain, and the sides' shares."""
