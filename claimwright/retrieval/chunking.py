@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Paragraph, line, sentence and word boundaries, from the most to the least preferred.
 SEPARATORS = ("\n\n", "\n", ". ", " ")
+# Passages are handed back once they have so many characters, however large a batch of texts is.
+SLICE_CHARACTERS = 500_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,17 @@ class Packer:
             start, carried = end, passage.split()[max(size - self.overlap, 0) :]
 
 
+def passage_slices(texts: pa.Array, packer: Packer) -> Iterator[pa.Array]:
+    """Each text's list of passages, for a few texts at a time."""
+    cut, characters = [], 0
+    for number, text in enumerate(texts, start=1):
+        cut.append(list(packer.passages(text.as_py() or "")))
+        characters += sum(map(len, cut[-1]))
+        if characters >= SLICE_CHARACTERS or number == len(texts):
+            yield pa.array(cut, pa.list_(pa.string()))
+            cut, characters = [], 0
+
+
 def chunk_documents(documents: DataFrame, packer: Packer = Packer()) -> DataFrame:
     """One row per passage of each (`source_doc`, `text`), numbered from 0 within its document.
 
@@ -68,9 +81,9 @@ def chunk_documents(documents: DataFrame, packer: Packer = Packer()) -> DataFram
     """
 
     @F.arrow_udf("array<string>")
-    def passages(texts: pa.Array) -> pa.Array:
-        cut = [list(packer.passages(text.as_py() or "")) for text in texts]
-        return pa.array(cut, pa.list_(pa.string()))
+    def passages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from passage_slices(texts, packer)
 
     text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), " {2,}", " ")
     chunks = documents.select(
