@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,11 @@ from claimwright.functions.numbers import percent, sum_or_zero
 from claimwright.functions.text import clean_code
 from claimwright.operators.execution import measured
 from claimwright.operators.joins import Lookup, enrich
-from claimwright.operators.profiling import distinct_with_null, null_count
 from claimwright.operators.shaping import aggregate_rows, named, stacked, with_copies
 
+# A task that counts distinct keys holds about this many at most.
+KEYS_PER_TASK = 500_000
+
 
 def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their `duplicate_count`. Null is one key."""
@@ -26,18 +29,35 @@ def duplicate_rows(frame: DataFrame, key: str) -> DataFrame:
 
 
 def key_uniqueness(frame: DataFrame, key: str) -> DataFrame:
-    """How far a key is from unique: as written, with null as a key, and once cleaned."""
-    rows = F.count("*")
-    return frame.agg(
+    """How far a key is from unique: as written, with null as a key, and once cleaned.
+
+    Keys are counted by as many tasks as the table's size calls for. Copies are first added up per
+    input partition, so that a much repeated key, or null, reaches no task in full.
+    """
+    tasks = max(1, math.ceil(frame.count() / KEYS_PER_TASK))
+    is_null = F.col("key").isNull()
+    per_clean_key = (
+        frame.select(F.col(key).alias("written"), F.spark_partition_id().alias("part"))
+        .repartition(tasks, "written", "part")
+        .transform(with_copies, "written", "part")
+        .select("written", "copies", clean_code("written").alias("key"))
+        .repartition(tasks, "key")
+        .groupBy("key", "written")
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("key")
+        .agg(*named(rows=F.sum("copies"), spellings=F.count("*")))
+    )
+    rows, distinct = sum_or_zero("rows"), sum_or_zero(F.when(~is_null, F.col("spellings")))
+    return per_clean_key.agg(
         *named(
             key_column=F.lit(key),
             row_count=rows,
             column_count=F.lit(len(frame.columns)),
-            null_keys=null_count(key),
-            distinct_keys=F.count_distinct(key),
-            surplus_rows=rows - F.count_distinct(key),
-            surplus_rows_null_as_key=rows - distinct_with_null(key),
-            distinct_clean_keys=F.count_distinct(clean_code(key)),
+            null_keys=sum_or_zero(F.when(is_null, F.col("rows"))),
+            distinct_keys=distinct,
+            surplus_rows=rows - distinct,
+            surplus_rows_null_as_key=rows - sum_or_zero("spellings"),
+            distinct_clean_keys=F.count("key"),
         )
     )
 

@@ -20,3 +20,15 @@ def test_a_large_batch_of_texts_is_cut_a_slice_at_a_time():
     assert max(own.nbytes for own in slices) < 1.1 * chunking.SLICE_CHARACTERS
     expected = [list(packer.passages(text or "")) for text in TEXTS]
     assert len(slices) > 3 and pa.concat_arrays(slices).to_pylist() == expected
+
+
+def test_distinct_keys_are_counted_by_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(keys, "KEYS_PER_TASK", 3)
+    written = ["a", "a", " A", "A ", "\ta", "", " ", None, None]
+    frame = small_table(spark, ([key] for key in written), "key string")
+    audit = keys.key_uniqueness(frame, "key")
+    plan = physical_plan(audit)
+    assert "Expand" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["3", "3"]
+    assert rows(audit) == [("key", 9, 1, 2, 6, 3, 2, 3)]
+    assert rows(keys.key_uniqueness(frame.limit(0), "key")) == [("key", 0, 1, 0, 0, 0, 0, 0)]
