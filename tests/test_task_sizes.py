@@ -32,3 +32,15 @@ def test_distinct_keys_are_counted_by_more_tasks_as_they_grow(spark, monkeypatch
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["3", "3"]
     assert rows(audit) == [("key", 9, 1, 2, 6, 3, 2, 3)]
     assert rows(keys.key_uniqueness(frame.limit(0), "key")) == [("key", 0, 1, 0, 0, 0, 0, 0)]
+
+
+def test_passages_stay_with_their_documents_across_slices(spark):
+    assert sum(len(text or "") for text in TEXTS) > 3 * chunking.SLICE_CHARACTERS
+    documents = [(f"{number}.txt", text) for number, text in enumerate(TEXTS)]
+    frame = small_table(spark, documents, "source_doc string, text string").coalesce(1)
+    expected = (
+        (f"{name}__chunk_{index}", name, index, passage)
+        for name, text in documents
+        for index, passage in enumerate(chunking.Packer().passages(text or ""))
+    )
+    assert rows(chunking.chunk_documents(frame)) == sorted(expected)
