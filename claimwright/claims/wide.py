@@ -73,11 +73,14 @@ def standardize_submissions(claims: DataFrame) -> DataFrame:
     )
 
 
-def prepare_claims(raw: DataFrame) -> DataFrame:
-    """The latest row per claim id as written, standardized and ready for the lookups."""
-    text = F.col("claim_date")
+def prepare_claims(raw: DataFrame, repeats_only: bool = False) -> DataFrame:
+    """The latest row per claim id as written, standardized and ready for the lookups.
+
+    `repeats_only` is that of `dedup_latest`, and has no effect on the rows.
+    """
+    text, versions = F.col("claim_date"), raw.select(*CLAIMS.columns, LOAD_TIME)
     return (
-        dedup_latest(raw.select(*CLAIMS.columns, LOAD_TIME), ["claim_id"], LOAD_TIME)
+        dedup_latest(versions, ["claim_id"], LOAD_TIME, repeats_only=repeats_only)
         .drop(LABEL, LOAD_TIME)
         .transform(standardize_submissions)
         .withColumn("is_date_unparsed", text.isNotNull() & iso_date(text).isNull())

@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.operators.execution import measured
+from claimwright.operators.execution import can_broadcast, materialize, measured
 from claimwright.operators.joins import enrich
 from claimwright.operators.shaping import named
 
+# Repeated keys are marked in so many 64-bit words, which bounds their broadcast for any table.
+MARK_WORDS = 2**20
+
 
 def dedup_by_key(
     frame: DataFrame, keys: Sequence[Column | str], order_by: Sequence[str] = (), **totals: Column
@@ -31,10 +34,39 @@ def dedup_by_key(
     return survivors.select(*(F.col("_survivor")[c].alias(c) for c in frame.columns), *totals)
 
 
+def _split_off_repeats(
+    frame: DataFrame, keys: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to occur once, and the others. A key's rows stay together.
+
+    Each repeated hash sets one bit. A single key that shares such a bit counts among the others.
+    """
+    key_hash = F.col("_hash")
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(MARK_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    hashed = frame.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy(key_hash).count().where(F.col("count") > 1)
+    marks = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("_marks")))
+    marked = hashed.select("*", word).join(F.broadcast(marks), "_word", "left")
+    is_single = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) == 0
+    return tuple(marked.where(side).select(*frame.columns) for side in (is_single, ~is_single))
+
+
 def dedup_latest(
-    frame: DataFrame, keys: Sequence[Column | str], time: str, keep_ties: bool = False
+    frame: DataFrame,
+    keys: Sequence[Column | str],
+    time: str,
+    keep_ties: bool = False,
+    repeats_only: bool = False,
 ) -> DataFrame:
-    """Keep each key's newest row. Of equally new rows the greatest stays, or all of them."""
+    """Keep each key's newest row. Of equally new rows the greatest stays, or all of them.
+
+    With `repeats_only`, the keys' hashes are counted first, and rows whose key occurs once are
+    neither sorted nor shuffled. That reads a large frame three times, so it suits stored tables.
+    """
+    if repeats_only and not can_broadcast(frame):
+        single, others = _split_off_repeats(frame, keys)
+        return single.unionByName(dedup_latest(others, keys, time, keep_ties))
     if not keep_ties:
         return dedup_by_key(frame, keys, order_by=[time])
     keyed = frame.withColumn("_key", F.struct(*keys))

@@ -51,7 +51,7 @@ def wide_claims(
 
 def store_wide_claims(workspace: Workspace, raw: ClaimTables, as_of: date) -> DataFrame:
     """Overwrite the wide table, check it in one scan of what was written, and return it."""
-    prepared = materialize(wide.prepare_claims(raw.claims))
+    prepared = materialize(wide.prepare_claims(raw.claims, repeats_only=True))
     decided = wide.wide_claims(prepared, raw, as_of)
     checks.require_columns(decided, wide.COLUMNS, WIDE_FOLDER)
     lookups = wide.lookups(raw)

@@ -44,3 +44,17 @@ def test_passages_stay_with_their_documents_across_slices(spark):
         for index, passage in enumerate(chunking.Packer().passages(text or ""))
     )
     assert rows(chunking.chunk_documents(frame)) == sorted(expected)
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_only_rows_of_marked_keys_are_deduplicated(spark, monkeypatch, words):
+    monkeypatch.setattr(dedup, "MARK_WORDS", words)
+    repeated = [("a", 1, 1), ("a", 2, 2), ("a", 3, 2), ("b", 1, 1), ("b", 1, 1)]
+    records = [*repeated, (None, 1, 2), (None, 2, 1), *((f"k{n}", n, 0) for n in range(200))]
+    frame = small_table(spark, records, "key string, value int, loaded int")
+    with as_if_large(spark):
+        _, others = dedup._split_off_repeats(frame, ["key"])
+        marked = set(column(others, "key"))
+        assert marked > {"a", "b", None} if words == 1 else marked == {"a", "b", None}
+        screened = dedup.dedup_latest(frame, ["key"], "loaded", repeats_only=True)
+        assert_same(screened, dedup.dedup_latest(frame, ["key"], "loaded"))
