@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -53,14 +54,16 @@ def _into_tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
 
 def _best_matches(questions: pa.Table, passages: pa.Table, k: int) -> pa.Table:
     """Each question's `k` best of the given passages, by rounded similarity and then lowest id."""
-    passages = passages.sort_by("passage_id")
     asked, count = unit_matrix(questions["embedding"]), passages.num_rows
+    # Only the ids are sorted, as sorting the passages would copy all of their embeddings.
+    by_id = pc.sort_indices(passages["passage_id"]).to_numpy()
+    places = by_id.argsort()
     # One integer orders the matches: similarity in ten-thousandths, then nearness to the first id.
     best = np.zeros((len(asked), 0), np.int64)
     for first in range(0, count, PRODUCT_ROWS):
         cosines = asked @ unit_matrix(passages["embedding"].slice(first, PRODUCT_ROWS)).T
         similarities = np.floor((1 + cosines) * 5_000 + 0.5).astype(np.int64)
-        nearness = count - 1 - first - np.arange(cosines.shape[1])
+        nearness = count - 1 - places[first : first + PRODUCT_ROWS]
         best = np.hstack([best, similarities * count + nearness])
         if best.shape[1] > k:
             best = np.partition(best, -k, axis=1)[:, -k:]
@@ -68,7 +71,7 @@ def _best_matches(questions: pa.Table, passages: pa.Table, k: int) -> pa.Table:
     question_ids = questions["question_id"].take(np.arange(len(asked)).repeat(best.shape[1]))
     return (
         passages.select(["passage_id", "source_doc"])
-        .take(count - 1 - nearness)
+        .take(by_id[count - 1 - nearness])
         .add_column(0, "question_id", question_ids)
         .append_column("similarity", pa.array(similarities / 10_000))
     )

@@ -2,12 +2,13 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from claimwright.operators import dedup, keys
 from claimwright.operators.shaping import small_table
-from claimwright.retrieval import chunking
+from claimwright.retrieval import chunking, vectors
 from tests.support import as_if_large, assert_same, column, physical_plan, rows
 
 # Policy texts made up for the tests, of some 2 million characters in all.
@@ -46,6 +47,25 @@ def test_passages_stay_with_their_documents_across_slices(spark):
     assert rows(chunking.chunk_documents(frame)) == sorted(expected)
 
 
+def test_a_batch_of_passages_is_searched_without_a_copy_of_its_embeddings(monkeypatch):
+    size, width, held, unit_matrix = 10_000, vectors.DIMENSIONS, [], vectors.unit_matrix
+    numbers = np.random.default_rng(0).permutation(size)
+    embeddings = pa.array(list(np.eye(width, dtype=np.float32)[numbers % width]))
+    ids = [f"{number:05}" for number in numbers]
+    passages = pa.table({"passage_id": ids, "source_doc": ids, "embedding": embeddings})
+    questions = pa.table({"question_id": ["q"], "embedding": [np.eye(width)[7]]})
+
+    def recording(part):
+        held.append(pa.total_allocated_bytes())
+        return unit_matrix(part)
+
+    monkeypatch.setattr(vectors, "unit_matrix", recording)
+    before = pa.total_allocated_bytes()
+    matches = vectors._best_matches(questions, passages, k=3)
+    assert max(held) - before < embeddings.nbytes / 10
+    assert sorted(matches["passage_id"].to_pylist()) == ["00007", "00391", "00775"]
+
+
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_only_rows_of_marked_keys_are_deduplicated(spark, monkeypatch, words):
     monkeypatch.setattr(dedup, "MARK_WORDS", words)
